@@ -1,0 +1,70 @@
+"""DuckDB over the same Parquet tables, and result comparison helpers."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+from feedlens.sources.tables import TABLE_NAMES
+
+
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLE_NAMES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat(sep=" ")
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=True))
+    return v
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def duck_rows(con, sql: str) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    return sorted(a, key=_key) == sorted(b, key=_key)
+
+
+def diff(a: list[tuple], b: list[tuple], n: int = 5) -> str:
+    sa, sb = sorted(a, key=_key), sorted(b, key=_key)
+    only_a = [r for r in sa if r not in sb][:n]
+    only_b = [r for r in sb if r not in sa][:n]
+    return f"{len(a)} vs {len(b)} rows; only spark {only_a}; only oracle {only_b}"
