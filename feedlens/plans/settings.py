@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from feedlens.session import apply_job_conf
+from feedlens.session import apply_job_conf, ship_package
 from feedlens.sources.tables import Tables
 
 # Instant the campaign reports are computed for (UTC).
@@ -34,4 +34,5 @@ CLASSIFY_DAYS = 28
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """Pin the session settings the jobs rely on and open a data folder."""
     apply_job_conf(spark)
+    ship_package(spark)
     return Tables(spark, data_dir)

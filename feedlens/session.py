@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,7 @@ def build_session(master: str | None = None, app_name: str = "feedlens",
         builder = builder.master(master)
     conf = dict(JOB_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -38,9 +40,34 @@ def build_session(master: str | None = None, app_name: str = "feedlens",
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     apply_job_conf(spark)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers (as ``--py-files`` would).
+
+    Needed by the pandas UDF; done once per Spark context.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="feedlens-code-"), "feedlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Pin the session settings the jobs depend on (UTC above all)."""
     for k, v in JOB_CONF.items():
