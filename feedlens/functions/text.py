@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# A word token: a maximal run of letters, decimal digits and '_'.
+TOKEN_PATTERN = r"[\p{L}\p{Nd}_]+"
 # Deleted outright: ASCII apostrophes, marks (M*) and symbols (S*).
 _DELETE = regex.compile(r"['\p{M}\p{S}]+")
 # Anything that is not a letter or number becomes one space per run.
@@ -37,6 +39,11 @@ def normalize_text(s: pd.Series) -> pd.Series:
     return s.map(normalize_one, na_action="ignore")
 
 
+def term_tokens(term: str) -> list[str]:
+    """Tokens of a search or tracking term, as :func:`word_tokens` cuts a text."""
+    return [t.lower() for t in regex.findall(TOKEN_PATTERN, term)]
+
+
 def word_tokens(col: Column) -> Column:
     """Maximal runs of Unicode letters, digits and '_', lower-cased."""
-    return F.regexp_extract_all(F.lower(col), F.lit(r"[\p{L}\p{Nd}_]+"), 0)
+    return F.transform(F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0), F.lower)

@@ -103,6 +103,11 @@ def status_validate(feed_lines: DataFrame) -> DataFrame:
                     "reason")
 
 
+def valid_lines(feed_lines: DataFrame) -> DataFrame:
+    """Feed lines that are complete statuses, parsed (``msg``), every delivery."""
+    return judge(parse_feed(feed_lines)).filter(F.col("reason").isNull())
+
+
 def raw_rows(parsed: DataFrame) -> DataFrame:
     """Every delivery with an integer id, as (arrival_seq, id, original line)."""
     return parsed.filter(has_id()).select("arrival_seq", F.col("msg.id").alias("id"),
@@ -123,8 +128,9 @@ def status_flatten(feed_lines: DataFrame) -> DataFrame:
 
 def first_deliveries(valid: DataFrame) -> DataFrame:
     """One row per status id: its delivery with the smallest arrival_seq."""
+    keep = [c for c in ("arrival_seq", "received_at", "line", "msg") if c in valid.columns]
     first = (valid.groupBy(F.col("msg.id").alias("_id"))
-             .agg(F.min_by(F.struct("arrival_seq", "received_at", "msg"), F.col("arrival_seq")).alias("d")))
+             .agg(F.min_by(F.struct(*keep), F.col("arrival_seq")).alias("d")))
     return first.select("d.*")
 
 
