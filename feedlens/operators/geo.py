@@ -152,3 +152,38 @@ ORDER BY pct DESC, tag, state
 
 TAG_STATE_SHARE_SQL = _TAG_STATE_SHARE_SQL.format(key="a.location")
 TAG_STATE_SHARE_KEYED_SQL = _TAG_STATE_SHARE_SQL.format(key="lower(trim(a.location, ' '))")
+
+_PENDING_CTE = """
+WITH pending AS (
+  SELECT DISTINCT lower(trim(location, ' ')) AS location FROM accounts
+  WHERE location IS NOT NULL
+    AND lower(trim(location, ' ')) NOT IN (SELECT location FROM place_names)
+), pairs AS (
+  SELECT location,
+         TRY_CAST(regexp_extract(location, '(-?[0-9]+(?:\\.[0-9]+)?) *[,/] *(-?[0-9]+(?:\\.[0-9]+)?)', 1) AS DOUBLE) AS lat,
+         TRY_CAST(regexp_extract(location, '(-?[0-9]+(?:\\.[0-9]+)?) *[,/] *(-?[0-9]+(?:\\.[0-9]+)?)', 2) AS DOUBLE) AS lon
+  FROM pending
+  WHERE regexp_matches(location, '(-?[0-9]+(?:\\.[0-9]+)?) *[,/] *(-?[0-9]+(?:\\.[0-9]+)?)')
+), coords AS (
+  SELECT * FROM pairs WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+), best AS (
+  SELECT * FROM gazetteer
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY importance DESC, place_id) = 1
+), geocoded AS (
+  SELECT p.location, b.importance, b.lat, b.lon, b.city, b.country, b.country_code, b.state
+  FROM pending p LEFT JOIN best b ON b.name = p.location
+  WHERE p.location NOT IN (SELECT location FROM coords)
+)
+"""
+
+LOCATIONS_COORDINATES_SQL = _PENDING_CTE + "SELECT location, lat, lon FROM coords"
+
+LOCATIONS_GEOCODE_SQL = _PENDING_CTE + "SELECT * FROM geocoded"
+
+LOCATIONS_REFRESH_SQL = _PENDING_CTE + """
+SELECT location, importance, lat, lon, city, country, country_code, state FROM place_names
+UNION ALL
+SELECT location, NULL, lat, lon, NULL, NULL, NULL, NULL FROM coords
+UNION ALL
+SELECT * FROM geocoded
+"""
