@@ -59,3 +59,12 @@ def vote_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = votes.poll_rules(t.sheet_rows)
     v = votes.vote_rows(t.posts, votes.collect_poll_rules(rules, S.POLL_EVENT))
     return votes.vote_snapshot(v, rules, S.POLL_EVENT, S.POLL_AS_OF, S.POLL_LENGTH, S.POLL_FREQ)
+
+
+def subscription_refresh_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the feed hour by hour in dragnet mode; returns the accepted statuses."""
+    from feedlens.operators.dragnet import replay_hourly
+    from feedlens.session import new_work_dir
+    t = open_tables(spark, data_dir)
+    return replay_hourly(spark, t.feed_lines, t.posts, t.accounts, t.post_mentions, t.list_members,
+                         t.sheet_rows, new_work_dir(spark, "dragnet"), lang=S.LANGUAGE)
