@@ -229,3 +229,28 @@ DRAGNET_CANDIDATES_SQL = f"""
 SELECT DISTINCT name, id FROM ({_FREQUENT_SIDES_SQL}) s
 ORDER BY id NULLS FIRST, name NULLS FIRST LIMIT 80000
 """
+
+
+# ---------------------------------------------------------------- latest statuses
+
+def latest_statuses(posts: DataFrame, accounts: DataFrame, n: int = 20) -> DataFrame:
+    """The newest statuses (by id, which grows with time), each with its author
+    nested as one ``user`` object (null fields when the author is not stored)."""
+    from feedlens.schemas import ACCOUNTS_COLUMNS, POSTS_COLUMNS
+    newest = posts.orderBy(F.col("id").desc()).limit(n)
+    a = accounts.select(*[F.col(c).alias(f"_u_{c}") for c in ACCOUNTS_COLUMNS])
+    joined = newest.join(a, newest["user_id"] == a["_u_id"], "left")
+    user = F.struct(*[F.col(f"_u_{c}").alias(c) for c in ACCOUNTS_COLUMNS])
+    return (joined.select(*[c for c in POSTS_COLUMNS if c != "user_id"], user.alias("user"))
+            .orderBy(F.col("id").desc()))
+
+
+def _latest_statuses_sql() -> str:
+    from feedlens.schemas import ACCOUNTS_COLUMNS
+    user = ", ".join(f"{c} := a.{c}" for c in ACCOUNTS_COLUMNS)
+    return (f"SELECT p.* EXCLUDE (user_id), struct_pack({user}) AS \"user\" "
+            "FROM (SELECT * FROM posts ORDER BY id DESC LIMIT 20) p "
+            "LEFT JOIN accounts a ON a.id = p.user_id ORDER BY p.id DESC")
+
+
+LATEST_STATUSES_SQL = _latest_statuses_sql()

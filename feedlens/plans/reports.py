@@ -163,3 +163,8 @@ def tag_state_share_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return geo.tag_state_share(t.posts, t.post_tags, t.accounts, t.place_names,
                                S.PARTY_CATEGORY, S.COUNTRY_CODE, normalize_key=True)
+
+
+def latest_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return reports.latest_statuses(t.posts, t.accounts, n=20)
