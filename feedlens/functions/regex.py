@@ -59,13 +59,8 @@ def by_regex(rules: list[Rule]) -> "OrderedDict[str, list[Rule]]":
     return grouped
 
 
-def rule_matches(rules: list[Rule], fields: list[Column], flags: str = "",
-                 guard: dict[str, Column] | None = None) -> Column:
-    """Array of struct(category, tag, regex) of the rules matching any field.
-
-    ``guard`` optionally maps a regex to an extra condition (such as an id
-    floor) that must hold for its rules to fire.
-    """
+def rule_matches(rules: list[Rule], fields: list[Column], flags: str = "") -> Column:
+    """Array of struct(category, tag, regex) of the rules matching any field."""
     pieces = []
     for regex, rs in by_regex(rules).items():
         pattern = flags + regex
@@ -73,8 +68,6 @@ def rule_matches(rules: list[Rule], fields: list[Column], flags: str = "",
         for f in fields:
             m = F.coalesce(f.rlike(pattern), F.lit(False))
             hit = m if hit is None else (hit | m)
-        if guard and regex in guard:
-            hit = hit & guard[regex]
         for r in rs:
             pieces.append(F.when(hit, F.struct(F.lit(r.category).alias("category"),
                                                F.lit(r.tag).alias("tag"),

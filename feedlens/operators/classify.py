@@ -25,13 +25,14 @@ from feedlens.functions.regex import (IGNORE_CASE_FLAGS, collect_rules, compiles
                                       rule_matches)
 from feedlens.functions.text import normalize_text
 from feedlens.functions.timefmt import ntz_literal, since_instant, utc_day
+from feedlens.session import spread
 
 TAG_COLUMNS = ["status_id", "tag", "category", "classified_at", "regex"]
 
 
 def window_posts(posts: DataFrame, as_of, lang: str | None = "de", days: int | None = 28) -> DataFrame:
     """Posts of one language created after ``as_of`` minus ``days`` (strict)."""
-    p = posts
+    p = spread(posts)
     if lang is not None:
         p = p.filter(F.col("lang") == lang)
     if days is not None:
@@ -39,14 +40,28 @@ def window_posts(posts: DataFrame, as_of, lang: str | None = "de", days: int | N
     return p
 
 
-def _with_authors(posts: DataFrame, accounts: DataFrame, how: str, carry=()) -> DataFrame:
-    a = accounts.select(F.col("id").alias("_aid"), "name", "screen_name")
-    p = posts.select("id", "user_id", "text", *carry)
-    return p.join(a, p["user_id"] == a["_aid"], how).select("id", "text", "name", "screen_name", *carry)
+def _rule_hits(posts: DataFrame, accounts: DataFrame, rules, how: str, flags: str,
+               prepare=None, carry=()) -> DataFrame:
+    """(id, hits, *carry): rules matching a post's text or its author's names.
 
-
-def _explode_matches(df: DataFrame, matches, carry=()) -> DataFrame:
-    return (df.select(F.col("id").alias("status_id"), F.explode(matches).alias("m"), *carry)
+    Author names belong to the account, so they are matched once per account
+    and the hits joined to the posts by ``user_id``; a prolific author's
+    names are not matched again for every post. ``prepare`` maps a string
+    column before matching (the normaliser for case-sensitive matching).
+    """
+    prep = prepare or (lambda c: c)
+    text_hits = posts.select("id", "user_id", *carry,
+                             rule_matches(rules, [prep(F.col("text"))], flags).alias("_t"))
+    author_hits = spread(accounts).select(
+        F.col("id").alias("_aid"),
+        rule_matches(rules, [prep(F.col("name")), prep(F.col("screen_name"))], flags).alias("_a"))
+    joined = text_hits.join(author_hits, text_hits["user_id"] == author_hits["_aid"], how)
+    empty = F.array().cast("array<struct<category:string,tag:string,regex:string>>")
+    return joined.select("id", *carry, F.array_union("_t", F.coalesce("_a", empty)).alias("hits"))
+
+
+def _explode_hits(df: DataFrame, carry=()) -> DataFrame:
+    return (df.select(F.col("id").alias("status_id"), F.explode("hits").alias("m"), *carry)
             .select("status_id", "m.category", "m.tag", "m.regex", *carry))
 
 
@@ -60,14 +75,14 @@ def classify_regex(posts: DataFrame, accounts: DataFrame, rules: DataFrame, as_o
     """
     rule_list = collect_rules(rules)
     p = window_posts(posts, as_of, lang, days)
-    guard = None
+    if marks and rule_list and all(r.regex in marks for r in rule_list):
+        p = p.filter(F.col("id") > F.lit(min(marks[r.regex] for r in rule_list)))
+    tagged = _explode_hits(_rule_hits(p, accounts, rule_list, "left", IGNORE_CASE_FLAGS, carry=carry), carry)
     if marks:
-        guard = {rx: F.col("id") > F.lit(m) for rx, m in marks.items()}
-        if rule_list and all(r.regex in marks for r in rule_list):
-            p = p.filter(F.col("id") > F.lit(min(marks[r.regex] for r in rule_list)))
-    joined = _with_authors(p, accounts, "left", carry)
-    fields = [F.col("text"), F.col("name"), F.col("screen_name")]
-    return _explode_matches(joined, rule_matches(rule_list, fields, IGNORE_CASE_FLAGS, guard), carry)
+        floors = F.create_map(*[x for rx, m in sorted(marks.items()) for x in (F.lit(rx), F.lit(m))])
+        floor = F.element_at(floors, F.col("regex"))
+        tagged = tagged.filter(floor.isNull() | (F.col("status_id") > floor))
+    return tagged
 
 
 def classify_normalized(posts: DataFrame, accounts: DataFrame, rules: DataFrame, as_of,
@@ -77,12 +92,9 @@ def classify_normalized(posts: DataFrame, accounts: DataFrame, rules: DataFrame,
     Posts without an account row are never tagged (inner join).
     """
     rule_list = collect_rules(rules)
-    joined = _with_authors(window_posts(posts, as_of, lang, days), accounts, "inner")
-    normed = joined.select("id", normalize_text("text").alias("text"),
-                           normalize_text("name").alias("name"),
-                           normalize_text("screen_name").alias("screen_name"))
-    fields = [F.col("text"), F.col("name"), F.col("screen_name")]
-    return _explode_matches(normed, rule_matches(rule_list, fields))
+    hits = _rule_hits(window_posts(posts, as_of, lang, days), accounts, rule_list, "inner", "",
+                      prepare=normalize_text)
+    return _explode_hits(hits)
 
 
 def search_rules(searches: DataFrame) -> DataFrame:

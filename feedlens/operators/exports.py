@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.schemas import ACCOUNTS_COLUMNS, POSTS_COLUMNS
+from feedlens.session import run_jobs
 
 
 @dataclass(frozen=True)
@@ -48,13 +49,14 @@ def count_written(spark: SparkSession, path: str, fmt: str, schema) -> int:
 def export_reports(spark: SparkSession, reports: list[Report], out_dir: str,
                    with_titles: bool = False) -> DataFrame:
     """Write every report under ``out_dir``; returns the manifest of files."""
-    rows = []
-    for r in reports:
+    def one(r: Report):
         df = r.build()
         path = os.path.join(out_dir, r.filename)
         write_report(df, path, r.fmt)
-        n = count_written(spark, path, r.fmt, df.schema)
-        rows.append((r.filename, r.fmt, r.title, r.description, n))
+        return (r.filename, r.fmt, r.title, r.description, count_written(spark, path, r.fmt, df.schema))
+
+    done = run_jobs({r.filename: (lambda r=r: one(r)) for r in reports})
+    rows = [done[r.filename] for r in reports]
     manifest = spark.createDataFrame(
         rows, "filename string, format string, title string, description string, rows bigint")
     manifest.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "_manifest.json"))

@@ -18,6 +18,7 @@ from feedlens.operators.ingest import (account_columns, hashtags_of, judge, ment
                                        new_authors, new_statuses, raw_rows, status_columns,
                                        urls_of)
 from feedlens.schemas import ACCOUNTS_DDL, POSTS_DDL
+from feedlens.session import run_jobs
 from feedlens.sources.feed import parse_feed
 from feedlens.sources.store import AppendStore
 
@@ -50,22 +51,23 @@ def ingest_batch(feed_lines: DataFrame, posts: DataFrame, accounts: DataFrame,
         "arrival_seq",
         F.when(F.col("reason") == "missing_field", F.col("msg.id")).alias("id"),
         F.lit(False).alias("valid"), "reason", "line")
-    written["rejects"] = store.append("rejects", rejects, batch_id)
-    written["raw"] = store.append("raw", raw_rows(staged), batch_id)
-
     valid = staged.filter(F.col("reason").isNull())
     known_posts = stored_with_appends(posts, store, "posts", POSTS_DDL, batch_id)
-    written["_accepted"] = store.append(
-        "_accepted", new_statuses(valid, known_posts).select("arrival_seq", "msg"), batch_id)
-    accepted = store.read_batch("_accepted", batch_id)
-
-    written["posts"] = store.append("posts", accepted.select(*status_columns()), batch_id)
-    written["urls"] = store.append("urls", urls_of(accepted), batch_id)
-    written["hashtags"] = store.append("hashtags", hashtags_of(accepted), batch_id)
-    written["mentions"] = store.append("mentions", mentions_of(accepted), batch_id)
-
     known_accounts = stored_with_appends(accounts, store, "accounts", ACCOUNTS_DDL, batch_id)
-    written["accounts"] = store.append("accounts", new_authors(valid, known_accounts), batch_id)
+    written.update(run_jobs({
+        "rejects": lambda: store.append("rejects", rejects, batch_id),
+        "raw": lambda: store.append("raw", raw_rows(staged), batch_id),
+        "_accepted": lambda: store.append(
+            "_accepted", new_statuses(valid, known_posts).select("arrival_seq", "msg"), batch_id),
+        "accounts": lambda: store.append("accounts", new_authors(valid, known_accounts), batch_id),
+    }))
+    accepted = store.read_batch("_accepted", batch_id)
+    written.update(run_jobs({
+        "posts": lambda: store.append("posts", accepted.select(*status_columns()), batch_id),
+        "urls": lambda: store.append("urls", urls_of(accepted), batch_id),
+        "hashtags": lambda: store.append("hashtags", hashtags_of(accepted), batch_id),
+        "mentions": lambda: store.append("mentions", mentions_of(accepted), batch_id),
+    }))
     return written
 
 

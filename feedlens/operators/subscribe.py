@@ -78,8 +78,8 @@ def matched_terms(tokens: Column, terms: list[str]) -> Column:
 
 def track_filter(valid: DataFrame, terms: list[str]) -> DataFrame:
     """(arrival_seq, id, matched_terms) for parsed valid lines matching a term."""
-    out = valid.select("arrival_seq", F.col("msg.id").alias("id"),
-                       matched_terms(status_tokens(), terms).alias("matched_terms"))
+    out = valid.withColumn("_toks", status_tokens()).select(
+        "arrival_seq", F.col("msg.id").alias("id"), matched_terms(F.col("_toks"), terms).alias("matched_terms"))
     return out.filter(F.size("matched_terms") > 0)
 
 
@@ -125,7 +125,8 @@ def subscription_flags(valid: DataFrame, terms: list[str], followed: DataFrame,
     """Lines with by_track and by_follow; only lines of the language (empty: any)."""
     v = valid if not lang else valid.filter(F.col("msg.lang") == lang)
     flagged = follow_flags(v, followed)
-    return (flagged.withColumn("by_track", F.size(matched_terms(status_tokens(), terms)) > 0)
+    return (flagged.withColumn("_toks", status_tokens())
+            .withColumn("by_track", F.size(matched_terms(F.col("_toks"), terms)) > 0).drop("_toks")
             .withColumn("by_follow", F.col("by_author") | F.col("by_retweet") | F.col("by_reply")))
 
 
@@ -176,7 +177,8 @@ def search_backfill(valid: DataFrame, searches: DataFrame, min_id: int, lang: st
         raise ValueError(f"more than {max_terms} search terms")
     first = first_deliveries(valid.filter((F.col("msg.id") >= F.lit(min_id))
                                           & (F.col("msg.lang") == lang)))
-    tokens = status_tokens()
+    first = first.withColumn("_toks", status_tokens())
+    tokens = F.col("_toks")
     if not pairs:
         hit = F.array().cast("array<string>")
     else:

@@ -9,7 +9,7 @@ from feedlens.operators import classify as ops
 from feedlens.plans import settings as S
 from feedlens.plans.settings import open_tables
 from feedlens.schemas import MARKS_DDL, TAGS_DDL
-from feedlens.session import new_work_dir
+from feedlens.session import new_work_dir, spread
 
 
 def classify_regex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def classify_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
-    return t.posts.select("id", normalize_text("text").alias("norm"))
+    return spread(t.posts).select("id", normalize_text("text").alias("norm"))
 
 
 def tag_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every feedlens job relies on: UTC days, adaptive execution with
 # skew splitting, and Arrow for the one vectorised UDF.
@@ -74,6 +76,24 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over all cores when the input has fewer partitions than cores.
+
+    A small table in one unsplittable file (one Parquet row group) scans as a
+    single partition, which would run CPU-heavy work (JSON parsing, rule
+    matching, text normalisation) in one task. Inputs that already have at
+    least as many partitions as cores pass through untouched, so large tables
+    pay no extra shuffle; so do streams (their micro-batches are spread when
+    a ``foreachBatch`` sink parses them).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
@@ -92,3 +112,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def run_jobs(jobs: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs (such as writes of separate tables) concurrently.
+
+    Each callable is submitted from its own driver thread, so the scheduler
+    can fill idle cores with tasks of the other jobs. Results by key; the
+    first failure is raised.
+    """
+    if len(jobs) <= 1:
+        return {k: f() for k, f in jobs.items()}
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {k: pool.submit(f) for k, f in jobs.items()}
+        return {k: fut.result() for k, fut in futures.items()}

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.timefmt import wire_timestamp
+from feedlens.session import spread
 from feedlens.schemas import CORRUPT_COLUMN, MESSAGE_DDL
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
@@ -26,8 +27,15 @@ MISSING_FIELD = "missing_field"
 
 
 def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the typed message ``msg`` to every line; lines are never dropped."""
-    return lines.withColumn("msg", F.from_json(F.col(line_col), MESSAGE_DDL, _JSON_OPTIONS))
+    """Add the typed message ``msg`` to every line; lines are never dropped.
+
+    The parse runs inside a generator (one element per line) so that it is
+    evaluated once: a filter on ``msg`` cannot be pushed below a generator,
+    whereas a plain projection would be inlined into the filter and parse
+    every line twice.
+    """
+    parsed = F.from_json(F.col(line_col), MESSAGE_DDL, _JSON_OPTIONS)
+    return spread(lines).select("*", F.explode(F.array(parsed)).alias("msg"))
 
 
 def has_id() -> Column:
