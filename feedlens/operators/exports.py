@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.schemas import ACCOUNTS_COLUMNS, POSTS_COLUMNS
-from feedlens.session import run_jobs
+from feedlens.session import checkpoint_root, run_jobs
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,7 @@ def number_in_order(spark: SparkSession, df: DataFrame, order: list[str], partit
     partition's offset plus its position inside the partition. No step puts
     all rows in one task.
     """
+    checkpoint_root(spark)
     ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     fixed = ranged.checkpoint(eager=True)
     counts = {r["p"]: r["n"] for r in
