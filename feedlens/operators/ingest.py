@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.timefmt import wire_timestamp
-from feedlens.schemas import ACCOUNTS_COLUMNS, POSTS_COLUMNS
+from feedlens.schemas import ACCOUNTS_COLUMNS, ACCOUNTS_DDL, POSTS_COLUMNS
 from feedlens.sources.feed import has_id, parse_feed, reject_reason
 
 
@@ -235,3 +235,175 @@ def status_doc_upsert(feed_lines: DataFrame, existing_docs: DataFrame | None = N
 
 
 POSTS_OUTPUT = POSTS_COLUMNS
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# DuckDB's JSON functions over feed_lines; the verdict follows the same tests in the same order.
+
+_INT = "('BIGINT', 'UBIGINT')"
+_WIRE_RE = r"^[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+
+
+def _wire_sql(expr: str) -> str:
+    return (f"CASE WHEN regexp_matches(coalesce({expr}, ''), '{_WIRE_RE}') "
+            f"THEN try_strptime({expr}, '%a %b %d %H:%M:%S %z %Y') END")
+
+
+JUDGED_LINES_SQL = f"""
+WITH j AS (
+  SELECT arrival_seq, received_at, line,
+         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS doc
+  FROM feed_lines
+), judged AS (
+  SELECT *,
+    CASE
+      WHEN doc IS NULL
+        OR coalesce(json_type(doc, '$.id'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+        OR coalesce(json_type(doc, '$.retweet_count'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+        OR coalesce(json_type(doc, '$.favorite_count'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+        OR coalesce(json_type(doc, '$.user.id'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+        THEN 'unparsable'
+      WHEN coalesce(json_type(doc, '$.id'), 'NULL') = 'NULL' THEN 'no_id'
+      WHEN json_extract_string(doc, '$.id_str') IS NULL OR json_extract_string(doc, '$.text') IS NULL
+        OR json_extract_string(doc, '$.source') IS NULL OR json_extract_string(doc, '$.created_at') IS NULL
+        OR coalesce(json_type(doc, '$.user'), 'NULL') = 'NULL'
+        OR coalesce(json_type(doc, '$.user.id'), 'NULL') = 'NULL'
+        OR json_extract_string(doc, '$.user.screen_name') IS NULL
+        OR ({_wire_sql("json_extract_string(doc, '$.created_at')")}) IS NULL
+        THEN 'missing_field'
+    END AS reason,
+    CASE WHEN json_type(doc, '$.id') IN {_INT} THEN json_extract(doc, '$.id')::BIGINT END AS id
+  FROM j
+)
+"""
+
+STATUS_VALIDATE_SQL = JUDGED_LINES_SQL + """
+SELECT arrival_seq, CASE WHEN reason IS NULL OR reason = 'missing_field' THEN id END AS id,
+       reason IS NULL AS valid, reason
+FROM judged
+"""
+
+RAW_STORE_SQL = JUDGED_LINES_SQL + "SELECT arrival_seq, id, line AS json FROM judged WHERE id IS NOT NULL"
+
+
+def _num_sql(path: str, typ: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') IN {_INT} THEN json_extract(doc, '{path}')::{typ} END"
+
+
+STATUS_JSON_SCAN_SQL = JUDGED_LINES_SQL + f"""
+SELECT arrival_seq, received_at, id,
+       {_wire_sql("json_extract_string(doc, '$.created_at')")} AS created_at,
+       json_extract_string(doc, '$.text') AS text,
+       {_num_sql('$.user.id', 'BIGINT')} AS user_id,
+       {_wire_sql("json_extract_string(doc, '$.user.created_at')")} AS user_created_at,
+       {_num_sql('$.retweeted_status.id', 'BIGINT')} AS retweeted_status_id,
+       coalesce(json_array_length(doc, '$.entities.hashtags'), 0)::INT AS hashtag_count,
+       coalesce(json_array_length(doc, '$.entities.user_mentions'), 0)::INT AS mention_count,
+       coalesce(json_array_length(doc, '$.entities.urls'), 0)::INT AS url_count,
+       line
+FROM judged WHERE id IS NOT NULL
+"""
+
+
+def _str_sql(path: str) -> str:
+    return f"json_extract_string(doc, '{path}')"
+
+
+def _bool_sql(path: str) -> str:
+    return f"json_extract(doc, '{path}')::BOOLEAN"
+
+
+_STATUS_COLUMNS_SQL = ",\n       ".join([
+    "id", f"{_str_sql('$.id_str')} AS id_str",
+    f"{_wire_sql(_str_sql('$.created_at'))} AS created_at",
+    f"{_str_sql('$.text')} AS text", f"{_str_sql('$.source')} AS source",
+    f"{_bool_sql('$.truncated')} AS truncated",
+    f"{_num_sql('$.in_reply_to_status_id', 'BIGINT')} AS in_reply_to_status_id",
+    f"{_str_sql('$.in_reply_to_status_id_str')} AS in_reply_to_status_id_str",
+    f"{_num_sql('$.in_reply_to_user_id', 'BIGINT')} AS in_reply_to_user_id",
+    f"{_str_sql('$.in_reply_to_user_id_str')} AS in_reply_to_user_id_str",
+    f"{_str_sql('$.in_reply_to_screen_name')} AS in_reply_to_screen_name",
+    f"{_num_sql('$.user.id', 'BIGINT')} AS user_id",
+    f"{_num_sql('$.retweet_count', 'INTEGER')} AS retweet_count",
+    f"{_num_sql('$.favorite_count', 'INTEGER')} AS favorite_count",
+    f"{_bool_sql('$.favorited')} AS favorited", f"{_bool_sql('$.retweeted')} AS retweeted",
+    f"{_bool_sql('$.possibly_sensitive')} AS possibly_sensitive",
+    f"{_str_sql('$.filter_level')} AS filter_level", f"{_str_sql('$.lang')} AS lang",
+    "CASE WHEN json_array_length(doc, '$.geo.coordinates') >= 2 "
+    "THEN json_extract(doc, '$.geo.coordinates[0]')::DOUBLE END AS geo_latitude",
+    "CASE WHEN json_array_length(doc, '$.geo.coordinates') >= 2 "
+    "THEN json_extract(doc, '$.geo.coordinates[1]')::DOUBLE END AS geo_longitude",
+    f"{_str_sql('$.place.full_name')} AS place_full_name",
+    f"{_str_sql('$.place.country')} AS place_country", f"{_str_sql('$.place.id')} AS place_id",
+    f"{_num_sql('$.retweeted_status.id', 'BIGINT')} AS retweeted_status_id",
+])
+
+STATUS_FLATTEN_SQL = JUDGED_LINES_SQL + f"""
+SELECT arrival_seq, {_STATUS_COLUMNS_SQL}
+FROM judged WHERE reason IS NULL
+"""
+
+_ACCEPTED = JUDGED_LINES_SQL + """
+, accepted AS (
+  SELECT * FROM judged WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_seq) = 1
+), fresh AS (
+  SELECT * FROM accepted WHERE id NOT IN (SELECT id FROM posts)
+)
+"""
+
+STATUS_APPEND_NEW_SQL = _ACCEPTED + f"SELECT {_STATUS_COLUMNS_SQL} FROM fresh"
+
+FEED_INGEST_SQL = STATUS_APPEND_NEW_SQL
+
+_ACCOUNT_TYPES = dict(f.strip().split(" ", 1) for f in ACCOUNTS_DDL.split(","))
+
+
+def _account_column_sql(name: str, typ: str) -> str:
+    path = f"$.user.{name}"
+    if name == "created_at":
+        return f"{_wire_sql(_str_sql(path))} AS created_at"
+    if typ == "bigint":
+        return f"{_num_sql(path, 'BIGINT')} AS {name}"
+    if typ == "int":
+        return f"{_num_sql(path, 'INTEGER')} AS {name}"
+    if typ == "boolean":
+        return f"{_bool_sql(path)} AS {name}"
+    return f"{_str_sql(path)} AS {name}"
+
+
+USERS_FIRST_SEEN_SQL = JUDGED_LINES_SQL + """
+, firsts AS (
+  SELECT * FROM judged WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY json_extract(doc, '$.user.id')::BIGINT ORDER BY arrival_seq) = 1
+)
+SELECT """ + ", ".join(_account_column_sql(n, t) for n, t in _ACCOUNT_TYPES.items()) + """
+FROM firsts WHERE json_extract(doc, '$.user.id')::BIGINT NOT IN (SELECT id FROM accounts)
+"""
+
+URLS_EXPLODE_SQL = _ACCEPTED + """
+SELECT id AS status_id, e->>'url' AS url, e->>'expanded_url' AS expanded_url,
+       e->>'display_url' AS display_url, (e->'indices'->>0)::INTEGER AS index_begin,
+       (e->'indices'->>1)::INTEGER AS index_end
+FROM fresh, unnest(json_extract(doc, '$.entities.urls[*]')) AS u(e)
+"""
+
+HASHTAGS_EXPLODE_SQL = _ACCEPTED + """
+SELECT id AS status_id, e->>'text' AS text, (e->'indices'->>0)::INTEGER AS index_begin,
+       (e->'indices'->>1)::INTEGER AS index_end
+FROM fresh, unnest(json_extract(doc, '$.entities.hashtags[*]')) AS u(e)
+"""
+
+MENTIONS_EXPLODE_SQL = _ACCEPTED + """
+SELECT id AS status_id, e->>'screen_name' AS screen_name, e->>'name' AS name,
+       (e->>'id')::BIGINT AS id, e->>'id_str' AS id_str,
+       (e->'indices'->>0)::INTEGER AS index_begin, (e->'indices'->>1)::INTEGER AS index_end
+FROM fresh, unnest(json_extract(doc, '$.entities.user_mentions[*]')) AS u(e)
+"""
+
+STATUS_DOC_UPSERT_SQL = JUDGED_LINES_SQL + f"""
+SELECT id, arrival_seq, received_at, {_num_sql('$.retweet_count', 'INTEGER')} AS retweet_count,
+       {_num_sql('$.favorite_count', 'INTEGER')} AS favorite_count, line AS doc
+FROM judged WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_seq DESC) = 1
+"""

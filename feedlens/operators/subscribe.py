@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import term_tokens, word_tokens
 from feedlens.functions.timefmt import wire_timestamp
+from feedlens.operators.ingest import JUDGED_LINES_SQL
 
 MAX_TERMS = 398
 MAX_FOLLOW = 99998
@@ -192,3 +193,77 @@ def search_backfill(valid: DataFrame, searches: DataFrame, min_id: int, lang: st
                        wire_timestamp(F.col("msg.created_at")).alias("created_at"),
                        hit.alias("searches"), "arrival_seq", "received_at", "line", "msg")
     return out.filter(F.size("searches") > 0)
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+
+TRACK_TERMS_SQL = """
+WITH cells AS (
+  SELECT row_no, string_split(filter, ',') AS parts FROM sheet_rows
+  WHERE type = 'track' AND filter IS NOT NULL
+), pieces AS (
+  SELECT row_no, unnest(range(1, len(parts) + 1)) AS pos, unnest(parts) AS piece FROM cells
+), terms AS (
+  SELECT lower(regexp_replace(piece, '^[ \\t]+|[ \\t]+$', '', 'g')) AS term, row_no, pos FROM pieces
+), firsts AS (
+  SELECT term, min(row_no * 100000 + pos) AS first_at FROM terms WHERE term <> '' GROUP BY term
+  ORDER BY first_at LIMIT 398
+)
+SELECT CAST(row_number() OVER (ORDER BY first_at) AS INTEGER) AS position, term FROM firsts
+"""
+
+FOLLOW_IDS_SQL = """
+WITH cells AS (
+  SELECT row_no,
+         regexp_replace(split_part(filter, '/', 1), '^\\s+|\\s+$', '', 'g') AS owner,
+         regexp_replace(substr(filter, strpos(filter, '/') + 1), '^\\s+|\\s+$', '', 'g') AS slug
+  FROM sheet_rows WHERE type = 'follow' AND strpos(filter, '/') > 0
+)
+SELECT l.user_id, CAST(min(c.row_no) AS INTEGER) AS first_row
+FROM cells c JOIN list_members l ON l.list_user = c.owner AND l.list_name = c.slug
+GROUP BY l.user_id ORDER BY first_row, user_id LIMIT 99998
+"""
+
+_TOKENS_SQL = "list_transform(regexp_extract_all({x}, '[\\p{{L}}\\p{{Nd}}_]+'), lambda t: lower(t))"
+
+_SELECTION = """
+, valid AS (SELECT * FROM judged WHERE reason IS NULL),
+terms AS (""" + TRACK_TERMS_SQL + """),
+term_tokens AS (SELECT term, """ + _TOKENS_SQL.format(x="term") + """ AS toks FROM terms),
+status_tokens AS (
+  SELECT arrival_seq, id,
+         list_concat(""" + _TOKENS_SQL.format(x="json_extract_string(doc, '$.text')") + """,
+                     flatten(list_transform(coalesce(json_extract_string(doc, '$.entities.urls[*].expanded_url'), []),
+                                            lambda u: """ + _TOKENS_SQL.format(x="coalesce(u, '')") + """))) AS toks
+  FROM valid
+),
+tracked AS (
+  SELECT s.arrival_seq, s.id, list_sort(list_distinct(list(t.term))) AS matched_terms
+  FROM status_tokens s, term_tokens t WHERE list_has_all(s.toks, t.toks)
+  GROUP BY s.arrival_seq, s.id
+),
+followed AS (""" + FOLLOW_IDS_SQL + """),
+roles AS (
+  SELECT arrival_seq, id, json_extract_string(doc, '$.lang') AS lang,
+         json_extract(doc, '$.user.id')::BIGINT IN (SELECT user_id FROM followed) AS by_author,
+         coalesce(json_extract(doc, '$.retweeted_status.user.id')::BIGINT IN (SELECT user_id FROM followed), false)
+           AS by_retweet,
+         coalesce(json_extract(doc, '$.in_reply_to_user_id')::BIGINT IN (SELECT user_id FROM followed), false)
+           AS by_reply
+  FROM valid
+)
+"""
+
+TRACK_FILTER_SQL = JUDGED_LINES_SQL + _SELECTION + "SELECT arrival_seq, id, matched_terms FROM tracked"
+
+FOLLOW_FILTER_SQL = JUDGED_LINES_SQL + _SELECTION + """
+SELECT arrival_seq, id, by_author, by_retweet, by_reply FROM roles
+WHERE by_author OR by_retweet OR by_reply
+"""
+
+SUBSCRIPTION_FILTER_SQL = JUDGED_LINES_SQL + _SELECTION + """
+SELECT r.arrival_seq, r.id, t.arrival_seq IS NOT NULL AS by_track,
+       (r.by_author OR r.by_retweet OR r.by_reply) AS by_follow
+FROM roles r LEFT JOIN tracked t ON t.arrival_seq = r.arrival_seq
+WHERE r.lang = 'de' AND (t.arrival_seq IS NOT NULL OR r.by_author OR r.by_retweet OR r.by_reply)
+"""
