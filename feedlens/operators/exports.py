@@ -143,3 +143,18 @@ HASHTAG_EXPORT_SQL = (
     + " FROM post_hashtags h JOIN posts p ON p.id = h.status_id JOIN accounts a ON a.id = p.user_id"
     + " WHERE h.text ILIKE 'wahlkampf' ORDER BY status_id"
 )
+
+
+def raw_archive_sql(batch_size: int = 10000) -> str:
+    """The archived rows of :func:`raw_archive` as one DuckDB statement."""
+    from feedlens.operators.ingest import RAW_STORE_SQL
+    return f"""
+WITH raw AS ({RAW_STORE_SQL}),
+numbered AS (SELECT id, json, row_number() OVER (ORDER BY id, json) - 1 AS idx FROM raw),
+batched AS (SELECT *, idx // {batch_size} AS batch FROM numbered
+            WHERE idx // {batch_size} < (SELECT count(*) // {batch_size} FROM raw))
+SELECT min(id) OVER (PARTITION BY batch) AS min_id, id, json FROM batched
+"""
+
+
+RAW_ARCHIVE_SQL = raw_archive_sql()

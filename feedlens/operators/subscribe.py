@@ -224,17 +224,17 @@ FROM cells c JOIN list_members l ON l.list_user = c.owner AND l.list_name = c.sl
 GROUP BY l.user_id ORDER BY first_row, user_id LIMIT 99998
 """
 
-_TOKENS_SQL = "list_transform(regexp_extract_all({x}, '[\\p{{L}}\\p{{Nd}}_]+'), lambda t: lower(t))"
+TOKENS_SQL = "list_transform(regexp_extract_all({x}, '[\\p{{L}}\\p{{Nd}}_]+'), lambda t: lower(t))"
 
 _SELECTION = """
 , valid AS (SELECT * FROM judged WHERE reason IS NULL),
 terms AS (""" + TRACK_TERMS_SQL + """),
-term_tokens AS (SELECT term, """ + _TOKENS_SQL.format(x="term") + """ AS toks FROM terms),
+term_tokens AS (SELECT term, """ + TOKENS_SQL.format(x="term") + """ AS toks FROM terms),
 status_tokens AS (
   SELECT arrival_seq, id,
-         list_concat(""" + _TOKENS_SQL.format(x="json_extract_string(doc, '$.text')") + """,
+         list_concat(""" + TOKENS_SQL.format(x="json_extract_string(doc, '$.text')") + """,
                      flatten(list_transform(coalesce(json_extract_string(doc, '$.entities.urls[*].expanded_url'), []),
-                                            lambda u: """ + _TOKENS_SQL.format(x="coalesce(u, '')") + """))) AS toks
+                                            lambda u: """ + TOKENS_SQL.format(x="coalesce(u, '')") + """))) AS toks
   FROM valid
 ),
 tracked AS (

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.timefmt import instant_literal, parse_instant
+from feedlens.operators.ingest import JUDGED_LINES_SQL
 
 MAX_LENGTH = 84600
 DEFAULT_LENGTH = 7200
@@ -183,3 +184,32 @@ WHERE event = 'triell_0216'
   AND created_at > TIMESTAMPTZ '2025-02-17 06:00:00+00' - INTERVAL 84600 SECOND
 GROUP BY ALL ORDER BY sample DESC
 """
+
+VOTE_SNAPSHOT_SQL = f"""
+WITH b AS ({VOTE_BUCKETS_SQL}),
+labels AS (SELECT tag, tag_label, event_label FROM ({POLL_RULES_SQL}) r WHERE event = 'triell_0216'),
+s AS (SELECT b.*, l.tag_label FROM b LEFT JOIN labels l ON l.tag = b.tag)
+SELECT 'triell_0216' AS event, (SELECT max(event_label) FROM labels) AS event_label,
+       CAST(84600 AS INTEGER) AS length, CAST(600 AS INTEGER) AS freq,
+       coalesce(list(struct_pack(tag := tag, tag_label := tag_label, sentiment := sentiment,
+                                 sample := sample, count := count) ORDER BY sample, tag, sentiment), []) AS series,
+       epoch_ms(max(sample)) AS latest,
+       'triell_0216-84600-600-' || coalesce(CAST(epoch_ms(max(sample)) AS VARCHAR), 'null') AS version
+FROM s
+"""
+
+# Votes of every poll over the first delivery of each valid status line of the feed.
+FEED_VOTES_SQL = JUDGED_LINES_SQL + """
+, statuses AS (
+  SELECT id, json_extract_string(doc, '$.text') AS text,
+         try_strptime(json_extract_string(doc, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') AS created_at
+  FROM judged WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_seq) = 1
+)
+""" + _POLL_RULES_CTE.replace("WITH s AS", ", s AS") + """
+SELECT st.id AS status_id, pr.event, pr.tag, 1 AS sentiment, st.created_at
+FROM statuses st, pr WHERE contains(lower(st.text), pr.plus_needle)
+UNION ALL
+SELECT st.id AS status_id, pr.event, pr.tag, -1 AS sentiment, st.created_at
+FROM statuses st, pr WHERE contains(lower(st.text), pr.minus_needle)
+"""

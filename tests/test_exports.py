@@ -64,3 +64,10 @@ def test_leaderboards_written_in_order(spark, sf0001, tmp_dir):
     assert len(rows) == manifest[1]["rows"]
     tweets = [r["tweets"] for r in rows]
     assert tweets == sorted(tweets, reverse=True)
+
+
+def test_archive_of_the_feed_matches_sql(spark, sf001):
+    import oracle
+    got = oracle.spark_rows(plans.raw_archive(spark, sf001, batch_size=300))
+    want = oracle.duck_rows(oracle.duck(sf001), ops.raw_archive_sql(300))
+    assert want and oracle.same_rows(got, want)
