@@ -9,9 +9,12 @@ follow set. The result depends on the hour boundaries by design.
 The replay is incremental. The stored tables are reduced once to the
 counts the candidates need (mentions per (screen_name, id), posts per
 author, account names); each hour then adds only the deltas of the
-statuses accepted so far. Per hour this is one small job for the
-candidates (a capped id list) and one that filters and appends the hour's
-lines; nothing grows on the driver beyond the capped follow set.
+statuses accepted so far, in one small job that yields the capped id list.
+Filtering is speculative: a round filters all remaining hours with the
+current follow set, and its rows stand until the follow set changes, when
+a new round starts at that hour. So there are as many filtering jobs as
+follow-set changes, not one per hour, and the result equals an
+hour-by-hour replay. Nothing grows on the driver beyond the capped set.
 """
 
 from __future__ import annotations
@@ -80,8 +83,29 @@ def replay_hourly(spark: SparkSession, feed_lines: DataFrame, posts: DataFrame,
                     "user_id bigint, user_screen_name string, new_post boolean, author_known boolean, "
                     "mentions array<struct<screen_name:string,id:bigint>>")
     hours = [r["hour"] for r in lines.select("hour").distinct().orderBy("hour").collect()]
-    for i, hour in enumerate(hours):
-        so_far = store.read("accepted", accepted_ddl, before=i)
+
+    # Rounds: a round filters every remaining hour with one follow set; its
+    # rows stand for the hours until the follow set next changes.
+    rounds: list[tuple[int, int]] = []       # (round id, first hour index)
+    current: list[int] | None = None
+
+    def settled(upto: int):
+        """Accepted rows of hours before index ``upto``, each from its round."""
+        rows = store.read("accepted", accepted_ddl, keep_batch=True)
+        keep = F.lit(False)
+        for k, (rid, start) in enumerate(rounds):
+            end = rounds[k + 1][1] if k + 1 < len(rounds) else upto
+            end = min(end, upto)
+            if end <= start:
+                continue
+            cond = (F.col("batch") == rid) & (F.col("hour") >= F.lit(hours[start]))
+            if end < len(hours):
+                cond = cond & (F.col("hour") < F.lit(hours[end]))
+            keep = keep | cond
+        return rows.filter(keep)
+
+    for i in range(len(hours)):
+        so_far = settled(i)
         new = so_far.filter("new_post")
         d_m = (new.select(F.explode("mentions").alias("m"))
                .groupBy(F.col("m.screen_name").alias("screen_name"), F.col("m.id").alias("id"))
@@ -98,9 +122,14 @@ def replay_hourly(spark: SparkSession, feed_lines: DataFrame, posts: DataFrame,
                 seen.add(uid)
                 follow.append(uid)
         follow = follow[:MAX_FOLLOW]
+        if follow == current:
+            continue
+        current = follow
+        rid = len(rounds)
+        rounds.append((rid, i))
         followed = spark.createDataFrame([(u,) for u in follow], "user_id bigint")
-        hour_lines = lines.filter(F.col("hour") == F.lit(hour))
-        flags = subscription_flags(hour_lines, terms, followed, lang)
+        remaining = lines.filter(F.col("hour") >= F.lit(hours[i]))
+        flags = subscription_flags(remaining, terms, followed, lang)
         kept = flags.filter(F.col("by_track") | F.col("by_follow")).select(
             "arrival_seq", F.col("msg.id").alias("id"), "hour", "by_track", "by_follow",
             F.col("msg.user.id").alias("user_id"), F.col("msg.user.screen_name").alias("user_screen_name"),
@@ -110,5 +139,5 @@ def replay_hourly(spark: SparkSession, feed_lines: DataFrame, posts: DataFrame,
                                                   "id_str:string,indices:array<int>>>")),
                         lambda m: F.struct(m["screen_name"].alias("screen_name"),
                                            m["id"].alias("id"))).alias("mentions"))
-        store.append("accepted", kept, i)
-    return store.read("accepted", accepted_ddl).select("id", "hour", "by_track", "by_follow")
+        store.append("accepted", kept, rid)
+    return settled(len(hours)).select("id", "hour", "by_track", "by_follow")
