@@ -158,3 +158,37 @@ SELECT min(id) OVER (PARTITION BY batch) AS min_id, id, json FROM batched
 
 
 RAW_ARCHIVE_SQL = raw_archive_sql()
+
+
+# ---------------------------------------------------------------- reports defined in SQL
+
+REPORT_CONFIG_DDL = "filename string, format string, query string, title string, description string"
+
+
+def read_report_config(spark: SparkSession, path: str, max_reports: int = 1000) -> list[dict]:
+    """Report definitions (filename, format, query, title, description) from JSON lines."""
+    rows = spark.read.schema(REPORT_CONFIG_DDL).json(path).limit(max_reports + 1).collect()
+    if len(rows) > max_reports:
+        raise ValueError(f"more than {max_reports} reports configured")
+    return [r.asDict() for r in rows]
+
+
+def export_sql_reports(spark: SparkSession, tables: dict[str, DataFrame], config: list[dict],
+                       out_dir: str, defaults: dict | None = None) -> DataFrame:
+    """Run saved SQL reports over the tables (as temporary views) and write each one.
+
+    ``defaults`` fills missing fields of every definition (format, title, ...).
+    Returns the manifest (filename, format, title, description, rows).
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    reports = []
+    for entry in config:
+        d = {**(defaults or {}), **{k: v for k, v in entry.items() if v is not None}}
+        reports.append(Report(d["filename"], d.get("format", "csv"), lambda q=d["query"]: spark.sql(q),
+                              d.get("title"), d.get("description")))
+    out = export_reports(spark, reports, out_dir, with_titles=True)
+    formats = {r.filename: r.fmt for r in reports}
+    mapping = F.create_map(*[x for k, v in formats.items() for x in (F.lit(k), F.lit(v))])
+    return out.select("filename", F.element_at(mapping, F.col("filename")).alias("format"),
+                      "title", "description", "rows")

@@ -71,3 +71,20 @@ def test_archive_of_the_feed_matches_sql(spark, sf001):
     got = oracle.spark_rows(plans.raw_archive(spark, sf001, batch_size=300))
     want = oracle.duck_rows(oracle.duck(sf001), ops.raw_archive_sql(300))
     assert want and oracle.same_rows(got, want)
+
+
+def test_saved_sql_reports(spark, sf0001, tmp_dir):
+    from feedlens.sources.tables import Tables
+    t = Tables(spark, sf0001)
+    config = [{"filename": "authors.csv", "query": "SELECT lang, count(*) AS n FROM posts GROUP BY lang"},
+              {"filename": "tags.json", "format": "json", "title": "Tags",
+               "query": "SELECT tag, count(*) AS n FROM post_tags GROUP BY tag"}]
+    path = os.path.join(tmp_dir, "reports.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(json.dumps(c) for c in config))
+    manifest = ops.export_sql_reports(spark, {"posts": t.posts, "post_tags": t.post_tags},
+                                      ops.read_report_config(spark, path), os.path.join(tmp_dir, "out"),
+                                      defaults={"format": "csv", "description": "nightly"})
+    got = {r["filename"]: (r["format"], r["title"], r["description"], r["rows"]) for r in manifest.collect()}
+    assert got["authors.csv"] == ("csv", None, "nightly", t.posts.select("lang").distinct().count())
+    assert got["tags.json"] == ("json", "Tags", "nightly", t.post_tags.select("tag").distinct().count())
