@@ -14,18 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.ingest import (account_columns, hashtags_of, judge, mentions_of,
-                                       new_authors, new_statuses, raw_rows, status_columns,
-                                       urls_of)
+from feedlens.operators.ingest import (hashtags_of, judge, mentions_of, new_authors, new_statuses,
+                                       raw_rows, status_columns, urls_of)
 from feedlens.schemas import ACCOUNTS_DDL, POSTS_DDL
 from feedlens.session import run_jobs
 from feedlens.sources.feed import parse_feed
 from feedlens.sources.store import AppendStore
 
-# Tables written by one ingest batch.
-INGEST_TABLES = ("rejects", "raw", "posts", "accounts", "urls", "hashtags", "mentions")
-
-
 def stored_with_appends(base: DataFrame, store: AppendStore, name: str, ddl: str,
                         before: int) -> DataFrame:
     """A stored table as of a batch: the base rows plus earlier appended batches."""
@@ -70,5 +65,3 @@ def ingest_batch(feed_lines: DataFrame, posts: DataFrame, accounts: DataFrame,
     }))
     return written
 
-
-__all__ = ["ingest_batch", "stored_with_appends", "INGEST_TABLES", "account_columns"]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.timefmt import wire_timestamp
-from feedlens.schemas import ACCOUNTS_COLUMNS, ACCOUNTS_DDL, POSTS_COLUMNS
+from feedlens.schemas import ACCOUNTS_COLUMNS, ACCOUNTS_DDL
 from feedlens.sources.feed import has_id, parse_feed, reject_reason
 
 
@@ -234,8 +234,6 @@ def status_doc_upsert(feed_lines: DataFrame, existing_docs: DataFrame | None = N
     return latest_documents(docs)
 
 
-POSTS_OUTPUT = POSTS_COLUMNS
-
 
 # ---------------------------------------------------------------- SQL statements of the same results
 # DuckDB's JSON functions over feed_lines; the verdict follows the same tests in the same order.

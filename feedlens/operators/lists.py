@@ -49,14 +49,6 @@ def retweets_per_original(posts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rt")))
 
 
-def posts_with_retweets(posts: DataFrame) -> DataFrame:
-    """Posts (id, user_id, created_at, n_rt) with their all-time retweet counts."""
-    rt = retweets_per_original(posts)
-    p = posts.select("id", "user_id", "created_at")
-    return (p.join(rt, p["id"] == rt["orig_id"], "left")
-            .select("id", "user_id", "created_at", F.coalesce(F.col("n_rt"), F.lit(0)).alias("n_rt")))
-
-
 def _list_rows(lists: DataFrame, list_name: str, owner: str | None = None) -> DataFrame:
     rows = lists.filter(F.col("list_name") == list_name)
     if owner is not None:

@@ -23,11 +23,6 @@ def tag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tag_daily(t.posts, t.post_tags, S.PARTY_CATEGORY)
 
 
-def tag_daily_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = open_tables(spark, data_dir)
-    return reports.tag_daily(t.posts, t.post_tags, S.TOPIC_CATEGORY)
-
-
 def tag_daily_top(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return reports.tag_daily(t.posts, t.post_tags, S.PEOPLE_CATEGORY, top=20)
@@ -38,11 +33,6 @@ def tag_daily_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tag_daily_recent(t.posts, t.post_tags, S.PARTY_CATEGORY, S.REPORT_AS_OF, weeks=4)
 
 
-def tag_daily_recent_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = open_tables(spark, data_dir)
-    return reports.tag_daily_recent(t.posts, t.post_tags, S.PEOPLE_CATEGORY, S.REPORT_AS_OF, weeks=4)
-
-
 def tag_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return reports.tag_weekly_totals(t.posts, t.post_tags, S.PARTY_CATEGORY, S.REPORT_AS_OF, weeks=1)

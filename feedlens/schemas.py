@@ -6,8 +6,6 @@ throughout: post ids exceed 2^53 and must never pass through a double.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 # Author profile as stored (first sighting of an account).
 ACCOUNTS_DDL = (
     "id bigint, id_str string, created_at timestamp, name string, screen_name string, "
@@ -111,9 +109,5 @@ def columns(ddl: str) -> list[str]:
     return [f.strip().split(" ", 1)[0] for f in ddl.split(",")]
 
 
-def struct(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
-
-
 POSTS_COLUMNS = columns(POSTS_DDL)
 ACCOUNTS_COLUMNS = columns(ACCOUNTS_DDL)

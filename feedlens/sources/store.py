@@ -55,8 +55,3 @@ class AppendStore:
         df.write.mode("overwrite").parquet(target)
         return target
 
-
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write a whole table to a new folder (never one the plan reads)."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return path
