@@ -24,7 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators.ingest import first_deliveries, valid_lines
+from feedlens.operators.ingest import first_deliveries, stored_among, valid_lines
 from feedlens.operators.subscribe import (MAX_DRAGNET, MAX_FOLLOW, collect_terms, follow_ids,
                                           subscription_flags, track_terms)
 from feedlens.sources.store import AppendStore
@@ -54,9 +54,12 @@ def replay_hourly(spark: SparkSession, feed_lines: DataFrame, posts: DataFrame,
     base_follow = [r["user_id"] for r in follow_ids(sheet, lists).orderBy("first_row", "user_id").collect()]
 
     # Lines of the replay, parsed once, with the facts the deltas need.
-    first = first_deliveries(valid_lines(feed_lines))
-    known_posts = posts.select(F.col("id").alias("_pid"))
-    known_authors = accounts.select(F.col("id").alias("_aid"))
+    valid = valid_lines(feed_lines)
+    first = first_deliveries(valid)
+    known_posts = stored_among(valid.select(F.col("msg.id").alias("_key")), posts, F.col("id")) \
+        .select(F.col("_known").alias("_pid"))
+    known_authors = stored_among(valid.select(F.col("msg.user.id").alias("_key")), accounts, F.col("id")) \
+        .select(F.col("_known").alias("_aid"))
     lines = (first.withColumn("hour", F.date_trunc("hour", "received_at"))
              .join(known_posts, F.col("msg.id") == F.col("_pid"), "left")
              .join(known_authors, F.col("msg.user.id") == F.col("_aid"), "left")
