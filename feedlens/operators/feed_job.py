@@ -1,6 +1,6 @@
 """The ingest job: one feed batch into the six stored tables.
 
-The batch is parsed and judged once and that typed copy is written first;
+The batch is parsed and given its verdicts once and that typed copy is written first;
 every table below is derived from the written copy, so JSON is parsed once
 and a lost executor recomputes from Parquet, not from the whole lineage.
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.ingest import (hashtags_of, judge, mentions_of, new_authors, new_statuses,
+from feedlens.operators.ingest import (hashtags_of, with_verdict, mentions_of, new_authors, new_statuses,
                                        raw_rows, status_columns, urls_of)
 from feedlens.schemas import ACCOUNTS_DDL, POSTS_DDL
 from feedlens.session import run_jobs
@@ -37,7 +37,7 @@ def ingest_batch(feed_lines: DataFrame, posts: DataFrame, accounts: DataFrame,
     """
     staged_path = store.append(
         "_parsed",
-        judge(parse_feed(feed_lines)).select("arrival_seq", "received_at", "line", "msg", "reason"),
+        with_verdict(parse_feed(feed_lines)).select("arrival_seq", "received_at", "line", "msg", "reason"),
         batch_id)
     staged = store.read_batch("_parsed", batch_id)
     written = {"_parsed": staged_path}

@@ -1,6 +1,6 @@
 """Shredding the feed into stored tables.
 
-Every delivery is judged (valid or rejected with a reason) and its payload
+Every delivery gets a verdict (valid, or rejected with a reason) and its payload
 kept in ``raw``. Of the valid statuses, only ids not yet stored are
 appended, from their first delivery; their authors enter ``accounts`` when
 the account id is new, and their hashtags, mentions and links are exploded
@@ -88,14 +88,14 @@ def status_json_scan(feed_lines: DataFrame) -> DataFrame:
                     "line"))
 
 
-def judge(parsed: DataFrame) -> DataFrame:
+def with_verdict(parsed: DataFrame) -> DataFrame:
     """Add ``reason`` (null when valid) to parsed lines."""
     return parsed.withColumn("reason", reject_reason())
 
 
 def status_validate(feed_lines: DataFrame) -> DataFrame:
     """One verdict per line: valid, or the first failing test."""
-    j = judge(parse_feed(feed_lines))
+    j = with_verdict(parse_feed(feed_lines))
     return j.select("arrival_seq",
                     F.when(F.col("reason").isNull() | (F.col("reason") == "missing_field"),
                            F.col("msg.id")).alias("id"),
@@ -105,7 +105,7 @@ def status_validate(feed_lines: DataFrame) -> DataFrame:
 
 def valid_lines(feed_lines: DataFrame) -> DataFrame:
     """Feed lines that are complete statuses, parsed (``msg``), every delivery."""
-    return judge(parse_feed(feed_lines)).filter(F.col("reason").isNull())
+    return with_verdict(parse_feed(feed_lines)).filter(F.col("reason").isNull())
 
 
 def raw_rows(parsed: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def raw_store(feed_lines: DataFrame) -> DataFrame:
 
 def status_flatten(feed_lines: DataFrame) -> DataFrame:
     """Every valid delivery as ``arrival_seq`` plus the 25 status columns."""
-    valid = judge(parse_feed(feed_lines)).filter(F.col("reason").isNull())
+    valid = with_verdict(parse_feed(feed_lines)).filter(F.col("reason").isNull())
     return valid.select("arrival_seq", *status_columns())
 
 
@@ -176,7 +176,7 @@ def new_statuses(valid: DataFrame, stored_posts: DataFrame) -> DataFrame:
 
 
 def status_append_new(stored_posts: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    valid = judge(parse_feed(feed_lines)).filter(F.col("reason").isNull())
+    valid = with_verdict(parse_feed(feed_lines)).filter(F.col("reason").isNull())
     return new_statuses(valid, stored_posts).select(*status_columns())
 
 
@@ -190,7 +190,7 @@ def new_authors(valid: DataFrame, stored_accounts: DataFrame) -> DataFrame:
 
 
 def users_first_seen(stored_accounts: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    valid = judge(parse_feed(feed_lines)).filter(F.col("reason").isNull())
+    valid = with_verdict(parse_feed(feed_lines)).filter(F.col("reason").isNull())
     return new_authors(valid, stored_accounts)
 
 
@@ -225,7 +225,7 @@ def mentions_of(accepted: DataFrame) -> DataFrame:
 
 
 def _accepted(stored_posts: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    valid = judge(parse_feed(feed_lines)).filter(F.col("reason").isNull())
+    valid = with_verdict(parse_feed(feed_lines)).filter(F.col("reason").isNull())
     return new_statuses(valid, stored_posts)
 
 
@@ -281,12 +281,12 @@ def _wire_sql(expr: str) -> str:
             f"THEN try_strptime({expr}, '%a %b %d %H:%M:%S %z %Y') END")
 
 
-JUDGED_LINES_SQL = f"""
+VERDICT_LINES_SQL = f"""
 WITH j AS (
   SELECT arrival_seq, received_at, line,
          CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS doc
   FROM feed_lines
-), judged AS (
+), verdicts AS (
   SELECT *,
     CASE
       WHEN doc IS NULL
@@ -309,20 +309,20 @@ WITH j AS (
 )
 """
 
-STATUS_VALIDATE_SQL = JUDGED_LINES_SQL + """
+STATUS_VALIDATE_SQL = VERDICT_LINES_SQL + """
 SELECT arrival_seq, CASE WHEN reason IS NULL OR reason = 'missing_field' THEN id END AS id,
        reason IS NULL AS valid, reason
-FROM judged
+FROM verdicts
 """
 
-RAW_STORE_SQL = JUDGED_LINES_SQL + "SELECT arrival_seq, id, line AS json FROM judged WHERE id IS NOT NULL"
+RAW_STORE_SQL = VERDICT_LINES_SQL + "SELECT arrival_seq, id, line AS json FROM verdicts WHERE id IS NOT NULL"
 
 
 def _num_sql(path: str, typ: str) -> str:
     return f"CASE WHEN json_type(doc, '{path}') IN {_INT} THEN json_extract(doc, '{path}')::{typ} END"
 
 
-STATUS_JSON_SCAN_SQL = JUDGED_LINES_SQL + f"""
+STATUS_JSON_SCAN_SQL = VERDICT_LINES_SQL + f"""
 SELECT arrival_seq, received_at, id,
        {_wire_sql("json_extract_string(doc, '$.created_at')")} AS created_at,
        json_extract_string(doc, '$.text') AS text,
@@ -333,7 +333,7 @@ SELECT arrival_seq, received_at, id,
        coalesce(json_array_length(doc, '$.entities.user_mentions'), 0)::INT AS mention_count,
        coalesce(json_array_length(doc, '$.entities.urls'), 0)::INT AS url_count,
        line
-FROM judged WHERE id IS NOT NULL
+FROM verdicts WHERE id IS NOT NULL
 """
 
 
@@ -370,14 +370,14 @@ _STATUS_COLUMNS_SQL = ",\n       ".join([
     f"{_num_sql('$.retweeted_status.id', 'BIGINT')} AS retweeted_status_id",
 ])
 
-STATUS_FLATTEN_SQL = JUDGED_LINES_SQL + f"""
+STATUS_FLATTEN_SQL = VERDICT_LINES_SQL + f"""
 SELECT arrival_seq, {_STATUS_COLUMNS_SQL}
-FROM judged WHERE reason IS NULL
+FROM verdicts WHERE reason IS NULL
 """
 
-_ACCEPTED = JUDGED_LINES_SQL + """
+_ACCEPTED = VERDICT_LINES_SQL + """
 , accepted AS (
-  SELECT * FROM judged WHERE reason IS NULL
+  SELECT * FROM verdicts WHERE reason IS NULL
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_seq) = 1
 ), fresh AS (
   SELECT * FROM accepted WHERE id NOT IN (SELECT id FROM posts)
@@ -404,9 +404,9 @@ def _account_column_sql(name: str, typ: str) -> str:
     return f"{_str_sql(path)} AS {name}"
 
 
-USERS_FIRST_SEEN_SQL = JUDGED_LINES_SQL + """
+USERS_FIRST_SEEN_SQL = VERDICT_LINES_SQL + """
 , firsts AS (
-  SELECT * FROM judged WHERE reason IS NULL
+  SELECT * FROM verdicts WHERE reason IS NULL
   QUALIFY row_number() OVER (PARTITION BY json_extract(doc, '$.user.id')::BIGINT ORDER BY arrival_seq) = 1
 )
 SELECT """ + ", ".join(_account_column_sql(n, t) for n, t in _ACCOUNT_TYPES.items()) + """
@@ -433,9 +433,9 @@ SELECT id AS status_id, e->>'screen_name' AS screen_name, e->>'name' AS name,
 FROM fresh, unnest(json_extract(doc, '$.entities.user_mentions[*]')) AS u(e)
 """
 
-STATUS_DOC_UPSERT_SQL = JUDGED_LINES_SQL + f"""
+STATUS_DOC_UPSERT_SQL = VERDICT_LINES_SQL + f"""
 SELECT id, arrival_seq, received_at, {_num_sql('$.retweet_count', 'INTEGER')} AS retweet_count,
        {_num_sql('$.favorite_count', 'INTEGER')} AS favorite_count, line AS doc
-FROM judged WHERE id IS NOT NULL
+FROM verdicts WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_seq DESC) = 1
 """

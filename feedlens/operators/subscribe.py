@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import term_tokens, word_tokens
 from feedlens.functions.timefmt import wire_timestamp
-from feedlens.operators.ingest import JUDGED_LINES_SQL
+from feedlens.operators.ingest import VERDICT_LINES_SQL
 
 MAX_TERMS = 398
 MAX_FOLLOW = 99998
@@ -227,7 +227,7 @@ GROUP BY l.user_id ORDER BY first_row, user_id LIMIT 99998
 TOKENS_SQL = "list_transform(regexp_extract_all({x}, '[\\p{{L}}\\p{{Nd}}_]+'), lambda t: lower(t))"
 
 _SELECTION = """
-, valid AS (SELECT * FROM judged WHERE reason IS NULL),
+, valid AS (SELECT * FROM verdicts WHERE reason IS NULL),
 terms AS (""" + TRACK_TERMS_SQL + """),
 term_tokens AS (SELECT term, """ + TOKENS_SQL.format(x="term") + """ AS toks FROM terms),
 status_tokens AS (
@@ -254,14 +254,14 @@ roles AS (
 )
 """
 
-TRACK_FILTER_SQL = JUDGED_LINES_SQL + _SELECTION + "SELECT arrival_seq, id, matched_terms FROM tracked"
+TRACK_FILTER_SQL = VERDICT_LINES_SQL + _SELECTION + "SELECT arrival_seq, id, matched_terms FROM tracked"
 
-FOLLOW_FILTER_SQL = JUDGED_LINES_SQL + _SELECTION + """
+FOLLOW_FILTER_SQL = VERDICT_LINES_SQL + _SELECTION + """
 SELECT arrival_seq, id, by_author, by_retweet, by_reply FROM roles
 WHERE by_author OR by_retweet OR by_reply
 """
 
-SUBSCRIPTION_FILTER_SQL = JUDGED_LINES_SQL + _SELECTION + """
+SUBSCRIPTION_FILTER_SQL = VERDICT_LINES_SQL + _SELECTION + """
 SELECT r.arrival_seq, r.id, t.arrival_seq IS NOT NULL AS by_track,
        (r.by_author OR r.by_retweet OR r.by_reply) AS by_follow
 FROM roles r LEFT JOIN tracked t ON t.arrival_seq = r.arrival_seq

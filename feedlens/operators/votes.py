@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.timefmt import instant_literal, parse_instant
-from feedlens.operators.ingest import JUDGED_LINES_SQL
+from feedlens.operators.ingest import VERDICT_LINES_SQL
 
 MAX_LENGTH = 84600
 DEFAULT_LENGTH = 7200
@@ -199,11 +199,11 @@ FROM s
 """
 
 # Votes of every poll over the first delivery of each valid status line of the feed.
-FEED_VOTES_SQL = JUDGED_LINES_SQL + """
+FEED_VOTES_SQL = VERDICT_LINES_SQL + """
 , statuses AS (
   SELECT id, json_extract_string(doc, '$.text') AS text,
          try_strptime(json_extract_string(doc, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') AS created_at
-  FROM judged WHERE reason IS NULL
+  FROM verdicts WHERE reason IS NULL
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_seq) = 1
 )
 """ + _POLL_RULES_CTE.replace("WITH s AS", ", s AS") + """

@@ -5,7 +5,7 @@ import pytest
 
 from feedlens.session import build_session
 
-from oracle import data_root
+from sqlcheck import data_root
 
 
 @pytest.fixture(scope="session")

@@ -67,4 +67,4 @@ def diff(a: list[tuple], b: list[tuple], n: int = 5) -> str:
     sa, sb = sorted(a, key=_key), sorted(b, key=_key)
     only_a = [r for r in sa if r not in sb][:n]
     only_b = [r for r in sb if r not in sa][:n]
-    return f"{len(a)} vs {len(b)} rows; only spark {only_a}; only oracle {only_b}"
+    return f"{len(a)} vs {len(b)} rows; only spark {only_a}; only sql {only_b}"

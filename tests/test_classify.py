@@ -8,7 +8,7 @@ from feedlens.functions.text import normalize_one
 from feedlens.operators import classify as ops
 from feedlens.plans import classify as plans
 
-import oracle
+import sqlcheck
 
 AS_OF = "2025-03-01 06:00:00"
 RULES = "category string, tag string, regex string"
@@ -46,7 +46,7 @@ def normalize_by_category(text):
 
 
 def test_normalize_udf_matches_python(spark, sf001):
-    got = {r[0]: r[1] for r in oracle.spark_rows(plans.text_normalize(spark, sf001))}
+    got = {r[0]: r[1] for r in sqlcheck.spark_rows(plans.text_normalize(spark, sf001))}
     con = duckdb.connect()
     texts = con.execute(f"select id, text from '{sf001}/posts.parquet'").fetchall()
     assert got == {i: normalize_by_category(t) for i, t in texts}
@@ -87,7 +87,7 @@ def test_normalized_against_python(spark, sf0001):
             pass
     want = {(i, c, t, rx) for i, text, name, sn in rows for c, t, rx, pat in valid
             if any(v is not None and pat.search(v) for v in map(normalize_one, (text, name, sn)))}
-    got = set(oracle.spark_rows(plans.classify_normalized(spark, sf0001)))
+    got = set(sqlcheck.spark_rows(plans.classify_normalized(spark, sf0001)))
     assert got == want and want
 
 
@@ -149,6 +149,6 @@ def test_tag_refresh_reaches_a_fixed_point(spark, sf0001, tmp_dir):
         ops.offsets_from_matches(new_tags, t.tag_rules).write.parquet(f"{tmp_dir}/marks{run}")
         new_marks = spark.read.parquet(f"{tmp_dir}/marks{run}")
         if run == 2:
-            assert oracle.same_rows(oracle.spark_rows(new_tags), oracle.spark_rows(tags))
-            assert oracle.same_rows(oracle.spark_rows(new_marks), oracle.spark_rows(marks))
+            assert sqlcheck.same_rows(sqlcheck.spark_rows(new_tags), sqlcheck.spark_rows(tags))
+            assert sqlcheck.same_rows(sqlcheck.spark_rows(new_marks), sqlcheck.spark_rows(marks))
         tags, marks = new_tags, new_marks

@@ -67,10 +67,10 @@ def test_leaderboards_written_in_order(spark, sf0001, tmp_dir):
 
 
 def test_archive_of_the_feed_matches_sql(spark, sf001):
-    import oracle
-    got = oracle.spark_rows(plans.raw_archive(spark, sf001, batch_size=300))
-    want = oracle.duck_rows(oracle.duck(sf001), ops.raw_archive_sql(300))
-    assert want and oracle.same_rows(got, want)
+    import sqlcheck
+    got = sqlcheck.spark_rows(plans.raw_archive(spark, sf001, batch_size=300))
+    want = sqlcheck.duck_rows(sqlcheck.duck(sf001), ops.raw_archive_sql(300))
+    assert want and sqlcheck.same_rows(got, want)
 
 
 def test_saved_sql_reports(spark, sf0001, tmp_dir):

@@ -12,7 +12,7 @@ from feedlens.plans import ingest as plans
 from feedlens.schemas import ACCOUNTS_DDL, POSTS_DDL
 from feedlens.sources.store import AppendStore
 
-import oracle
+import sqlcheck
 
 WIRE = re.compile(r"^[A-Za-z]{3} [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$")
 
@@ -83,28 +83,28 @@ def brute_force(data_dir):
 
 def test_feed_against_brute_force(spark, sf001):
     verdicts, raw, new, new_authors, latest = brute_force(sf001)
-    got = {r[0]: r[3] for r in oracle.spark_rows(plans.status_validate(spark, sf001))}
+    got = {r[0]: r[3] for r in sqlcheck.spark_rows(plans.status_validate(spark, sf001))}
     assert got == verdicts
-    assert oracle.same_rows(oracle.spark_rows(plans.raw_store(spark, sf001)), raw)
+    assert sqlcheck.same_rows(sqlcheck.spark_rows(plans.raw_store(spark, sf001)), raw)
     appended = plans.status_append_new(spark, sf001)
-    assert sorted(r[0] for r in oracle.spark_rows(appended.select("id"))) == sorted(new)
-    texts = {r[0]: r[1] for r in oracle.spark_rows(appended.select("id", "text"))}
+    assert sorted(r[0] for r in sqlcheck.spark_rows(appended.select("id"))) == sorted(new)
+    texts = {r[0]: r[1] for r in sqlcheck.spark_rows(appended.select("id", "text"))}
     assert texts == {i: o["text"] for i, o in new.items()}
-    users = {r[0]: r[1] for r in oracle.spark_rows(plans.users_first_seen(spark, sf001).select("id", "name"))}
+    users = {r[0]: r[1] for r in sqlcheck.spark_rows(plans.users_first_seen(spark, sf001).select("id", "name"))}
     assert users == {i: u.get("name") for i, u in new_authors.items()}
-    tags = oracle.spark_rows(plans.hashtags_explode(spark, sf001))
+    tags = sqlcheck.spark_rows(plans.hashtags_explode(spark, sf001))
     want = [(i, h["text"], h["indices"][0], h["indices"][1]) for i, o in new.items()
             for h in o["entities"]["hashtags"]]
-    assert oracle.same_rows(tags, want)
-    mentions = oracle.spark_rows(plans.mentions_explode(spark, sf001).select("status_id", "id"))
-    assert oracle.same_rows(mentions, [(i, m["id"]) for i, o in new.items()
+    assert sqlcheck.same_rows(tags, want)
+    mentions = sqlcheck.spark_rows(plans.mentions_explode(spark, sf001).select("status_id", "id"))
+    assert sqlcheck.same_rows(mentions, [(i, m["id"]) for i, o in new.items()
                                        for m in o["entities"]["user_mentions"]])
-    urls = oracle.spark_rows(plans.urls_explode(spark, sf001).select("status_id", "expanded_url"))
-    assert oracle.same_rows(urls, [(i, u["expanded_url"]) for i, o in new.items()
+    urls = sqlcheck.spark_rows(plans.urls_explode(spark, sf001).select("status_id", "expanded_url"))
+    assert sqlcheck.same_rows(urls, [(i, u["expanded_url"]) for i, o in new.items()
                                    for u in o["entities"]["urls"]])
-    docs = oracle.spark_rows(plans.status_doc_upsert(spark, sf001).select(
+    docs = sqlcheck.spark_rows(plans.status_doc_upsert(spark, sf001).select(
         "id", "arrival_seq", "retweet_count", "favorite_count", "doc"))
-    assert oracle.same_rows(docs, [(i, *v) for i, v in latest.items()])
+    assert sqlcheck.same_rows(docs, [(i, *v) for i, v in latest.items()])
 
 
 def test_ids_above_two_to_the_53_stay_exact(spark):

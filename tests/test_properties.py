@@ -6,7 +6,7 @@ from feedlens.operators import classify as ops
 from feedlens.plans import classify, reports, subscribe
 from feedlens.sources.tables import Tables
 
-import oracle
+import sqlcheck
 
 AS_OF = "2025-03-01 06:00:00"
 TAGS = "status_id bigint, tag string, category string, classified_at timestamp_ntz, regex string"
@@ -14,7 +14,7 @@ MARKS = "status_id bigint, regex string"
 
 
 def keys(df):
-    return set(oracle.spark_rows(df.select("status_id", "tag", "category", "regex")))
+    return set(sqlcheck.spark_rows(df.select("status_id", "tag", "category", "regex")))
 
 
 @pytest.mark.parametrize("advance", ["matches", "scan"])
@@ -43,9 +43,9 @@ def test_partitioning_does_not_change_results(spark, sf0001, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
-        one = oracle.spark_rows(job(spark, sf0001))
+        one = sqlcheck.spark_rows(job(spark, sf0001))
         spark.conf.set("spark.sql.shuffle.partitions", "13")
-        many = oracle.spark_rows(job(spark, sf0001))
+        many = sqlcheck.spark_rows(job(spark, sf0001))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert one and oracle.same_rows(one, many)
+    assert one and sqlcheck.same_rows(one, many)
