@@ -47,14 +47,15 @@ def ingest_batch(feed_lines: DataFrame, posts: DataFrame, accounts: DataFrame,
         F.when(F.col("reason") == "missing_field", F.col("msg.id")).alias("id"),
         F.lit(False).alias("valid"), "reason", "line")
     valid = staged.filter(F.col("reason").isNull())
+    lines = staged.count()
     known_posts = stored_with_appends(posts, store, "posts", POSTS_DDL, batch_id)
     known_accounts = stored_with_appends(accounts, store, "accounts", ACCOUNTS_DDL, batch_id)
     written.update(run_jobs({
         "rejects": lambda: store.append("rejects", rejects, batch_id),
         "raw": lambda: store.append("raw", raw_rows(staged), batch_id),
         "_accepted": lambda: store.append(
-            "_accepted", new_statuses(valid, known_posts).select("arrival_seq", "msg"), batch_id),
-        "accounts": lambda: store.append("accounts", new_authors(valid, known_accounts), batch_id),
+            "_accepted", new_statuses(valid, known_posts, lines).select("arrival_seq", "msg"), batch_id),
+        "accounts": lambda: store.append("accounts", new_authors(valid, known_accounts, lines), batch_id),
     }))
     accepted = store.read_batch("_accepted", batch_id)
     written.update(run_jobs({
