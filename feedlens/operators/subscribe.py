@@ -18,7 +18,7 @@ projection, and the follow set is broadcast into hash joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import term_tokens, word_tokens
@@ -139,19 +139,16 @@ def subscription_filter(valid: DataFrame, terms: list[str], followed: DataFrame,
             .select("arrival_seq", F.col("msg.id").alias("id"), "by_track", "by_follow"))
 
 
-def widen_follow_set(spark: SparkSession, base: DataFrame, extra: DataFrame,
-                     max_ids: int = MAX_FOLLOW) -> DataFrame:
-    """Follow set in order: ``base`` ids (first_row order), then ``extra`` ids, capped.
-
-    ``extra`` has (id, name) rows in their dragnet order (id, then name).
-    """
+def dragnet_follow_set(base: DataFrame, candidates: DataFrame, max_ids: int = MAX_FOLLOW) -> DataFrame:
+    """The follow set in dragnet mode: ``base`` ids (follow_ids, in first_row
+    order) first, then the ids of ``candidates`` (name, id) in id order, each id
+    once, capped at ``max_ids``."""
     b = base.select("user_id", F.lit(0).alias("_part"), F.col("first_row").cast("long").alias("_o1"),
                     F.col("user_id").alias("_o2"))
-    e = extra.select(F.col("id").alias("user_id"), F.lit(1).alias("_part"),
-                     F.col("id").alias("_o1"), F.lit(0).cast("long").alias("_o2")).filter(
-        F.col("user_id").isNotNull())
-    both = b.unionByName(e)
-    first = both.groupBy("user_id").agg(F.min(F.struct("_part", "_o1", "_o2")).alias("o"))
+    e = (candidates.filter(F.col("id").isNotNull())
+         .select(F.col("id").alias("user_id"), F.lit(1).alias("_part"),
+                 F.col("id").alias("_o1"), F.lit(0).cast("long").alias("_o2")))
+    first = b.unionByName(e).groupBy("user_id").agg(F.min(F.struct("_part", "_o1", "_o2")).alias("o"))
     return first.orderBy("o").limit(max_ids).select("user_id")
 
 

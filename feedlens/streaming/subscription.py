@@ -4,8 +4,8 @@ data widens the filter for later traffic.
 
 The reload is keyed on the feed's own clock (the hour of the newest
 ``received_at`` in a micro-batch), so a replay after a restart reloads at
-the same points. Within an hour the follow set is a capped id list held
-on the driver and broadcast into the filter.
+the same points. Each reload writes the capped follow set as a small table
+of the store; the batches of that hour broadcast it into the filter.
 """
 
 from __future__ import annotations
@@ -17,29 +17,24 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.operators.feed_job import ingest_batch, stored_with_appends
 from feedlens.operators.ingest import valid_lines
 from feedlens.operators.reports import dragnet_candidates
-from feedlens.operators.subscribe import (MAX_FOLLOW, collect_terms, follow_ids, subscription_flags,
-                                          track_terms)
+from feedlens.operators.subscribe import (collect_terms, dragnet_follow_set, follow_ids,
+                                          subscription_flags, track_terms)
 from feedlens.schemas import ACCOUNTS_DDL, MENTIONS_DDL, POSTS_DDL
 from feedlens.sources.store import AppendStore
 
 ACCEPTED_DDL = "arrival_seq bigint, id bigint, hour timestamp, by_track boolean, by_follow boolean"
 
 
-def current_follow_set(spark: SparkSession, base_ids: list[int], posts: DataFrame, accounts: DataFrame,
-                       mentions: DataFrame, store: AppendStore, before: int, dragnet: bool) -> list[int]:
+def current_follow_set(sheet: DataFrame, lists: DataFrame, posts: DataFrame, accounts: DataFrame,
+                       mentions: DataFrame, store: AppendStore, before: int, dragnet: bool) -> DataFrame:
     """Followed lists first, then (dragnet) frequent accounts of the stored data, capped."""
-    ids = list(base_ids)
-    if dragnet:
-        p = stored_with_appends(posts, store, "posts", POSTS_DDL, before)
-        a = stored_with_appends(accounts, store, "accounts", ACCOUNTS_DDL, before)
-        m = stored_with_appends(mentions, store, "mentions", MENTIONS_DDL, before)
-        ids += [r["id"] for r in dragnet_candidates(m, a, p).collect()]
-    out, seen = [], set()
-    for uid in ids:
-        if uid is not None and uid not in seen:
-            seen.add(uid)
-            out.append(uid)
-    return out[:MAX_FOLLOW]
+    base = follow_ids(sheet, lists)
+    if not dragnet:
+        return base.select("user_id")
+    p = stored_with_appends(posts, store, "posts", POSTS_DDL, before)
+    a = stored_with_appends(accounts, store, "accounts", ACCOUNTS_DDL, before)
+    m = stored_with_appends(mentions, store, "mentions", MENTIONS_DDL, before)
+    return dragnet_follow_set(base, dragnet_candidates(m, a, p))
 
 
 def start_subscription_refresh(stream: DataFrame, sheet: DataFrame, lists: DataFrame, posts: DataFrame,
@@ -50,18 +45,17 @@ def start_subscription_refresh(stream: DataFrame, sheet: DataFrame, lists: DataF
     spark = stream.sparkSession
     store = AppendStore(spark, root)
     terms = collect_terms(track_terms(sheet))
-    base_ids = [r["user_id"] for r in follow_ids(sheet, lists).orderBy("first_row", "user_id").collect()]
-    loaded: dict = {"hour": None, "ids": None}
+    loaded: dict = {"hour": None, "batch": None}
 
     def each(batch: DataFrame, batch_id: int) -> None:
         hour = batch.agg(F.max(F.date_trunc("hour", "received_at")).alias("h")).first()["h"]
         if hour is None:
             return
-        if loaded["ids"] is None or hour != loaded["hour"]:
-            loaded["ids"] = current_follow_set(spark, base_ids, posts, accounts, mentions, store,
-                                               batch_id, dragnet)
-            loaded["hour"] = hour
-        followed = spark.createDataFrame([(u,) for u in loaded["ids"]], "user_id bigint")
+        if loaded["batch"] is None or hour != loaded["hour"]:
+            store.append("follow_sets", current_follow_set(sheet, lists, posts, accounts, mentions, store,
+                                                           batch_id, dragnet), batch_id)
+            loaded["hour"], loaded["batch"] = hour, batch_id
+        followed = store.read_batch("follow_sets", loaded["batch"])
         flags = (subscription_flags(valid_lines(batch), terms, followed, lang)
                  .filter(F.col("by_track") | F.col("by_follow")))
         store.append("accepted", flags.select("arrival_seq", F.col("msg.id").alias("id"),

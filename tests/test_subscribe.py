@@ -57,3 +57,11 @@ def test_backfill_first_delivery_floor_and_names(spark):
            ops.search_backfill(valid_lines(feed(spark, lines)), searches, min_id=10).collect()}
     assert got == {10: ["Union"], 12: ["Union"]}
     assert json.loads(status_line(1))["id"] == 1
+
+
+def test_dragnet_follow_set_order_and_cap(spark):
+    base = spark.createDataFrame([(9, 1), (3, 1), (5, 2)], "user_id bigint, first_row int")
+    cand = spark.createDataFrame([("x", 1), ("y", 3), ("z", 2), ("n", None)], "name string, id bigint")
+    got = [r["user_id"] for r in ops.dragnet_follow_set(base, cand).collect()]
+    assert got == [3, 9, 5, 1, 2]
+    assert [r["user_id"] for r in ops.dragnet_follow_set(base, cand, max_ids=4).collect()] == [3, 9, 5, 1]
