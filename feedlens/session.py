@@ -27,12 +27,34 @@ JOB_CONF = {
 }
 
 
+# Settings for a large cluster (hundreds of executors, tables of many TB).
+# Shuffles start wide and AQE coalesces them to about 256 MB per partition;
+# scans read 256 MB splits; a partition five times the median (and over
+# 512 MB) counts as skewed and is split; stream state lives in RocksDB so the
+# seen-id state of the vote log does not sit on the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "feedlens",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """A session with the job settings; ``cluster`` adds :data:`CLUSTER_CONF`."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(JOB_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
