@@ -28,12 +28,14 @@ JOB_CONF = {
 
 
 # Settings for a large cluster (hundreds of executors, tables of many TB).
-# Shuffles start wide and AQE coalesces them to about 256 MB per partition;
-# scans read 256 MB splits; a partition five times the median (and over
-# 512 MB) counts as skewed and is split; stream state lives in RocksDB so the
+# Batch shuffles start 8192 wide and AQE coalesces them to about 256 MB per
+# partition; streams, which take their state partition count from
+# spark.sql.shuffle.partitions at first start and keep it, use 1024. Scans
+# read 256 MB splits; a partition five times the median (and over 512 MB)
+# counts as skewed and is split; stream state lives in RocksDB so the
 # seen-id state of the vote log does not sit on the JVM heap.
 CLUSTER_CONF = {
-    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.shuffle.partitions": "1024",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
