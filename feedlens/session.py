@@ -100,20 +100,26 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+# Inputs scanned as at most this many splits count as small (a few GB at most).
+SMALL_INPUT_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over all cores when the input has fewer partitions than cores.
+    """Round-robin a small input over all cores before CPU-heavy work.
 
     A small table in one unsplittable file (one Parquet row group) scans as a
-    single partition, which would run CPU-heavy work (JSON parsing, rule
-    matching, text normalisation) in one task. Inputs that already have at
-    least as many partitions as cores pass through untouched, so large tables
-    pay no extra shuffle; so do streams (their micro-batches are spread when
-    a ``foreachBatch`` sink parses them).
+    single partition, which would run JSON parsing, rule matching or text
+    normalisation in one task. Only inputs with fewer partitions than cores
+    and at most ``SMALL_INPUT_SPLITS`` splits are spread, so the extra
+    shuffle is at most a few GB; larger inputs already have their
+    parallelism and pass through untouched, as do streams (their
+    micro-batches are spread when a ``foreachBatch`` sink parses them).
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores or splits > SMALL_INPUT_SPLITS:
         return df
     return df.repartition(cores)
 
