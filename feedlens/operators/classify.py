@@ -124,7 +124,7 @@ def classify_searches(posts: DataFrame, accounts: DataFrame, searches: DataFrame
 def tag_retire(tags: DataFrame, rules: DataFrame) -> DataFrame:
     """Stored tags whose regex is still a rule (exact match); null regexes go too."""
     active = rules.select("regex").filter(F.col("regex").isNotNull()).distinct()
-    return tags.join(F.broadcast(active), "regex", "left_semi").select(*TAG_COLUMNS)
+    return tags.join(active, "regex", "left_semi").select(*TAG_COLUMNS)
 
 
 def tag_dedup(tags: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def offsets_from_matches(tags: DataFrame, rules: DataFrame) -> DataFrame:
     """
     top = tags.filter(F.col("regex").isNotNull()).groupBy("regex").agg(
         F.max("status_id").alias("status_id"))
-    return top.join(F.broadcast(active_regexes(rules)), "regex", "left_semi").select("status_id", "regex")
+    return top.join(active_regexes(rules), "regex", "left_semi").select("status_id", "regex")
 
 
 def offsets_from_scan(posts: DataFrame, rules: DataFrame, marks: DataFrame, as_of,
@@ -162,13 +162,13 @@ def offsets_from_scan(posts: DataFrame, rules: DataFrame, marks: DataFrame, as_o
     active = active_regexes(rules)
     if highest is None:
         return (marks.select("status_id", "regex").distinct()
-                .join(F.broadcast(active), "regex", "left_semi").select("status_id", "regex"))
+                .join(active, "regex", "left_semi").select("status_id", "regex"))
     return active.select(F.lit(highest).cast("bigint").alias("status_id"), "regex")
 
 
 def current_marks(marks: DataFrame, rules: DataFrame) -> dict[str, int]:
     """Marks of the active regexes as a dict (bounded by the rule table)."""
-    rows = (marks.join(F.broadcast(active_regexes(rules)), "regex", "left_semi")
+    rows = (marks.join(active_regexes(rules), "regex", "left_semi")
             .groupBy("regex").agg(F.max("status_id").alias("m")).collect())
     return {r["regex"]: int(r["m"]) for r in rows}
 
