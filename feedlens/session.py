@@ -78,7 +78,11 @@ def ship_package(spark: SparkSession) -> None:
 
     Needed by the pandas UDF; done once per Spark context.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: code is shipped with the client's artifacts instead.
+        return
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
@@ -117,8 +121,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep their plan.
+        return df
     if splits >= cores or splits > SMALL_INPUT_SPLITS:
         return df
     return df.repartition(cores)
