@@ -2,10 +2,11 @@
 every hour, and store what is accepted, so that in dragnet mode the stored
 data widens the filter for later traffic.
 
-The reload is keyed on the feed's own clock (the hour of the newest
-``received_at`` in a micro-batch), so a replay after a restart reloads at
-the same points. Each reload writes the capped follow set as a small table
-of the store; the batches of that hour broadcast it into the filter.
+The reload is keyed on the feed's own clock (the period, an hour by
+default, of the newest ``received_at`` in a micro-batch), so a replay after
+a restart reloads at the same points. Each reload writes the capped follow
+set as a small table of the store; the batches of that period broadcast it
+into the filter.
 """
 
 from __future__ import annotations
@@ -40,21 +41,26 @@ def current_follow_set(sheet: DataFrame, lists: DataFrame, posts: DataFrame, acc
 def start_subscription_refresh(stream: DataFrame, sheet: DataFrame, lists: DataFrame, posts: DataFrame,
                                accounts: DataFrame, mentions: DataFrame, root: str, checkpoint: str,
                                lang: str | None = "de", dragnet: bool = True,
-                               available_now: bool = True) -> StreamingQuery:
-    """Filter the feed stream, store accepted statuses, reload the filter hourly."""
+                               available_now: bool = True, every_seconds: int = 3600) -> StreamingQuery:
+    """Filter the feed stream, store accepted statuses, reload the filter every period.
+
+    Periods are aligned multiples of ``every_seconds`` of ``received_at``
+    (hours by default); a batch reaching a new period reloads first.
+    """
     spark = stream.sparkSession
     store = AppendStore(spark, root)
     terms = collect_terms(track_terms(sheet))
-    loaded: dict = {"hour": None, "batch": None}
+    loaded: dict = {"period": None, "batch": None}
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        hour = batch.agg(F.max(F.date_trunc("hour", "received_at")).alias("h")).first()["h"]
-        if hour is None:
+        period = F.floor(F.unix_seconds("received_at") / F.lit(every_seconds))
+        current = batch.agg(F.max(period).alias("p")).first()["p"]
+        if current is None:
             return
-        if loaded["batch"] is None or hour != loaded["hour"]:
+        if loaded["batch"] is None or current != loaded["period"]:
             store.append("follow_sets", current_follow_set(sheet, lists, posts, accounts, mentions, store,
                                                            batch_id, dragnet), batch_id)
-            loaded["hour"], loaded["batch"] = hour, batch_id
+            loaded["period"], loaded["batch"] = current, batch_id
         followed = store.read_batch("follow_sets", loaded["batch"])
         flags = (subscription_flags(valid_lines(batch), terms, followed, lang)
                  .filter(F.col("by_track") | F.col("by_follow")))
