@@ -171,8 +171,12 @@ def without_stored(batch: DataFrame, key: Column, stored_keys: Column, stored: D
 
 
 def new_statuses(valid: DataFrame, stored_posts: DataFrame, at_most: int | None = None) -> DataFrame:
-    """First deliveries of ids that are not stored yet (``msg`` kept for entities)."""
-    first = first_deliveries(valid)
+    """First deliveries of ids that are not stored yet (``msg`` kept for entities).
+
+    The raw line is left out of the per-id aggregate; the parsed message holds
+    everything the stored tables need, and the shuffle stays half as wide.
+    """
+    first = first_deliveries(valid.drop("line"))
     return without_stored(first, first["msg.id"], F.col("id"), stored_posts,
                           keys=valid.select(F.col("msg.id").alias("_key")), at_most=at_most)
 
