@@ -56,7 +56,3 @@ def reject_reason() -> Column:
             .when(F.col(f"{m}.id").isNull(), F.lit(NO_ID))
             .when(missing, F.lit(MISSING_FIELD)))
 
-
-def valid_statuses(parsed: DataFrame) -> DataFrame:
-    """Parsed lines that pass every test."""
-    return parsed.filter(reject_reason().isNull())

@@ -54,6 +54,8 @@ def test_ingest_and_documents_survive_a_restart(spark, tmp_dir):
     assert got == [(1, None), (2, None), (3, None)]
     docs = {r["id"]: r["retweet_count"] for r in streams.documents(spark, droot).collect()}
     assert docs == {1: 5, 2: None, 3: None}
+    snapshot = streams.compact_documents(spark, droot, os.path.join(tmp_dir, "docs-snapshot"))
+    assert {r["id"]: r["retweet_count"] for r in spark.read.parquet(snapshot).collect()} == docs
     from feedlens.sources.store import AppendStore
     store = AppendStore(spark, root)
     assert store.read("hashtags", "status_id bigint, text string, index_begin int, index_end int").count() == 1
