@@ -28,6 +28,25 @@ def stored_with_appends(base: DataFrame, store: AppendStore, name: str, ddl: str
     return base.select(*cols).unionByName(store.read(name, ddl, before=before).select(*cols))
 
 
+def validate_batch(feed_lines: DataFrame, store: AppendStore, batch_id: int) -> dict[str, str]:
+    """Give every line of a batch its verdict and quarantine the rejected lines.
+
+    Writes ``verdicts`` (arrival_seq, id, valid, reason) for every line and
+    ``rejects`` (the same plus the original line) for the rejected ones; bad
+    lines never stop the batch.
+    """
+    verdicts = with_verdict(parse_feed(feed_lines)).select(
+        "arrival_seq",
+        F.when(F.col("reason").isNull() | (F.col("reason") == "missing_field"), F.col("msg.id")).alias("id"),
+        F.col("reason").isNull().alias("valid"), "reason", "line")
+    path = store.append("_verdicts", verdicts, batch_id)
+    staged = store.read_batch("_verdicts", batch_id)
+    return run_jobs({
+        "verdicts": lambda: store.append("verdicts", staged.drop("line"), batch_id),
+        "rejects": lambda: store.append("rejects", staged.filter(~F.col("valid")), batch_id),
+    }) | {"_verdicts": path}
+
+
 def ingest_batch(feed_lines: DataFrame, posts: DataFrame, accounts: DataFrame,
                  store: AppendStore, batch_id: int) -> dict[str, str]:
     """Shred one batch of feed lines; returns the written folder per table.

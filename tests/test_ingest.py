@@ -163,3 +163,14 @@ def test_rerun_changes_only_raw(spark, sf0001, tmp_dir):
     # A retry of batch 1 replaces its own rows rather than adding to them.
     ingest_batch(t.feed_lines, t.posts, t.accounts, store, batch_id=1)
     assert store.read("raw", "arrival_seq bigint, id bigint, json string").count() == 2 * counts["raw"]
+
+
+def test_validation_quarantines_rejects(spark, sf0001, tmp_dir):
+    from feedlens.operators.feed_job import validate_batch
+    from feedlens.sources.tables import Tables
+    store = AppendStore(spark, os.path.join(tmp_dir, "store"))
+    validate_batch(Tables(spark, sf0001).feed_lines, store, 0)
+    verdicts = store.read("verdicts", "arrival_seq bigint, id bigint, valid boolean, reason string")
+    rejects = store.read("rejects", "arrival_seq bigint, id bigint, valid boolean, reason string, line string")
+    assert rejects.count() == verdicts.filter("not valid").count() > 0
+    assert rejects.filter("line is null or reason is null").count() == 0
