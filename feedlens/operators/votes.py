@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.timefmt import instant_literal, parse_instant
 from feedlens.operators.ingest import VERDICT_LINES_SQL
+from feedlens.session import spread
 
 MAX_LENGTH = 84600
 DEFAULT_LENGTH = 7200
@@ -75,7 +76,7 @@ def vote_rows(df: DataFrame, rules: list, id_col: str = "id", text_col: str = "t
         votes = F.array().cast("array<struct<event:string,tag:string,sentiment:int>>")
     else:
         votes = F.array_compact(F.array(*pieces))
-    out = df.select(F.col(id_col).alias("status_id"), F.explode(votes).alias("v"),
+    out = spread(df).select(F.col(id_col).alias("status_id"), F.explode(votes).alias("v"),
                     F.col(time_col).alias("created_at"))
     return out.select("status_id", "v.event", "v.tag", F.col("v.sentiment").cast("int").alias("sentiment"),
                       "created_at")
