@@ -46,13 +46,16 @@ def _rule_hits(posts: DataFrame, accounts: DataFrame, rules, how: str, flags: st
 
     Author names belong to the account, so they are matched once per account
     and the hits joined to the posts by ``user_id``; a prolific author's
-    names are not matched again for every post. ``prepare`` maps a string
-    column before matching (the normaliser for case-sensitive matching).
+    names are not matched again for every post, and only accounts that wrote
+    one of the posts are matched at all. ``prepare`` maps a string column
+    before matching (the normaliser for case-sensitive matching).
     """
     prep = prepare or (lambda c: c)
     text_hits = posts.select("id", "user_id", *carry,
                              rule_matches(rules, [prep(F.col("text"))], flags).alias("_t"))
-    author_hits = spread(accounts).select(
+    authors = posts.select(F.col("user_id").alias("_uid")).distinct()
+    writers = accounts.join(authors, accounts["id"] == authors["_uid"], "left_semi")
+    author_hits = spread(writers).select(
         F.col("id").alias("_aid"),
         rule_matches(rules, [prep(F.col("name")), prep(F.col("screen_name"))], flags).alias("_a"))
     joined = text_hits.join(author_hits, text_hits["user_id"] == author_hits["_aid"], how)
