@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import term_tokens, word_tokens
 from feedlens.functions.timefmt import wire_timestamp
-from feedlens.operators.ingest import VERDICT_LINES_SQL
+from feedlens.operators.ingest import VERDICT_LINES_SQL, first_deliveries
 
 MAX_TERMS = 398
 MAX_FOLLOW = 99998
@@ -169,7 +169,6 @@ def search_backfill(valid: DataFrame, searches: DataFrame, min_id: int, lang: st
     Returns (id, created_at, searches, line fields) with ``searches`` the
     sorted distinct names of the matching searches.
     """
-    from feedlens.operators.ingest import first_deliveries
     pairs = search_terms(searches).limit(max_terms + 1).collect()
     if len(pairs) > max_terms:
         raise ValueError(f"more than {max_terms} search terms")

@@ -131,25 +131,22 @@ def _count(sql: str) -> str:
 
 
 def _report_export_sql() -> str:
-    from feedlens.operators import geo as g
-    from feedlens.operators import reports as r
     files = [
-        ("parteien.csv", "csv", r.TAG_DAILY_SQL),
-        ("themen.csv", "csv", _category(r.TAG_DAILY_SQL, "Parteien", "Themen")),
-        ("hashtags_de.csv", "csv", r.TOP_HASHTAGS_SQL),
-        ("parteien_laender.csv", "csv", g.TAG_STATE_SHARE_SQL),
-        ("parteien_woche.csv", "csv", r.TAG_WEEKLY_TOTALS_SQL),
-        ("parteien_woche.json", "json", r.TAG_WEEKLY_TOTALS_SQL),
-        ("personen_monat.csv", "csv", _category(r.TAG_DAILY_RECENT_SQL, "Parteien", "Personen")),
+        ("parteien.csv", "csv", reports.TAG_DAILY_SQL),
+        ("themen.csv", "csv", _category(reports.TAG_DAILY_SQL, "Parteien", "Themen")),
+        ("hashtags_de.csv", "csv", reports.TOP_HASHTAGS_SQL),
+        ("parteien_laender.csv", "csv", geo.TAG_STATE_SHARE_SQL),
+        ("parteien_woche.csv", "csv", reports.TAG_WEEKLY_TOTALS_SQL),
+        ("parteien_woche.json", "json", reports.TAG_WEEKLY_TOTALS_SQL),
+        ("personen_monat.csv", "csv", _category(reports.TAG_DAILY_RECENT_SQL, "Parteien", "Personen")),
     ]
     return " UNION ALL ".join(f"SELECT '{f}' AS filename, '{fmt}' AS format, {_count(q)} AS rows"
                               for f, fmt, q in files)
 
 
 def _leaderboard_export_sql() -> str:
-    from feedlens.operators import leaderboards as b
-    queries = {"aktivitaet.json": b.TOP_MEMBERS_TIMELINE_SQL, "mentions.json": b.TOP_PEOPLE_TIMELINE_SQL,
-               "themen.json": b.TOP_TOPICS_TIMELINE_SQL}
+    queries = {"aktivitaet.json": leaderboards.TOP_MEMBERS_TIMELINE_SQL, "mentions.json": leaderboards.TOP_PEOPLE_TIMELINE_SQL,
+               "themen.json": leaderboards.TOP_TOPICS_TIMELINE_SQL}
     return " UNION ALL ".join(
         f"SELECT '{f}' AS filename, '{title}' AS title, '{desc}' AS description, {_count(queries[f])} AS rows"
         for f, title, desc in LEADERBOARDS)
