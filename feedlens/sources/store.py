@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
+# Compacted copies live apart from the batch folders: <root>/_compacted/<name>/.
+COMPACTED = "_compacted"
 
 
 class AppendStore:
@@ -32,16 +34,53 @@ class AppendStore:
 
     def read(self, name: str, ddl: str, before: int | None = None,
              keep_batch: bool = False) -> DataFrame:
-        """All rows appended to ``name``; only batches ``< before`` if given."""
+        """All rows appended to ``name``; only batches ``< before`` if given.
+
+        After :meth:`compact`, batches up to the compacted id come from the
+        compacted copy and their own folders are pruned from the scan.
+        """
         schema = f"{ddl}, {BATCH_COLUMN} bigint"
         try:
             df = self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException:
             df = self.spark.createDataFrame([], schema)
+        upto = self.compacted_upto(name)
+        if upto is not None:
+            copy = self.spark.read.schema(schema).parquet(self._compacted_path(name, upto))
+            df = copy.unionByName(df.filter(F.col(BATCH_COLUMN) > F.lit(upto)))
         if before is not None:
             df = df.filter(F.col(BATCH_COLUMN) < F.lit(before))
         return df if keep_batch else df.drop(BATCH_COLUMN)
 
+    def _compacted_path(self, name: str, upto: int) -> str:
+        return os.path.join(self.root, COMPACTED, name, f"upto-{int(upto)}")
+
+    def _marker_path(self, name: str) -> str:
+        return os.path.join(self.root, COMPACTED, name, "_latest")
+
+    def compacted_upto(self, name: str) -> int | None:
+        """The highest batch id covered by the latest compaction of ``name``, if any."""
+        try:
+            row = self.spark.read.schema("upto bigint").json(self._marker_path(name)).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row["upto"]
+
+    def compact(self, name: str, ddl: str, upto: int) -> str:
+        """Rewrite all rows of batches ``<= upto`` of ``name`` as one copy.
+
+        Run it for batches that are settled (older than any batch a stream may
+        still replay). Batch folders are left in place; reads switch to the
+        copy once its marker is written, which happens after the copy is
+        complete, so a failed compaction changes nothing.
+        """
+        target = self._compacted_path(name, upto)
+        rows = self.read(name, ddl, before=int(upto) + 1, keep_batch=True)
+        rows.write.mode("overwrite").parquet(target)
+        self.spark.createDataFrame([(int(upto),)], "upto bigint").coalesce(1) \
+            .write.mode("overwrite").json(self._marker_path(name))
+        return target
+
     def read_batch(self, name: str, batch_id: int) -> DataFrame:
         """The rows of one written batch, with the schema stored in its files."""
         return self.spark.read.parquet(self.batch_path(name, batch_id))
