@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from feedlens.operators import ingest as ops
 from feedlens.operators import votes
 from feedlens.operators.dragnet import replay_hourly
@@ -39,7 +41,8 @@ def chunks():
     return first, second
 
 
-def test_ingest_and_documents_survive_a_restart(spark, tmp_dir):
+@pytest.mark.parametrize("compact_every", [None, 1])
+def test_ingest_and_documents_survive_a_restart(spark, tmp_dir, compact_every):
     landing = os.path.join(tmp_dir, "landing")
     first, second = chunks()
     posts, accounts = spark.createDataFrame([], POSTS_DDL), spark.createDataFrame([], ACCOUNTS_DDL)
@@ -48,8 +51,8 @@ def test_ingest_and_documents_survive_a_restart(spark, tmp_dir):
     for part, rows in enumerate((first, second)):
         land(spark, landing, part, rows)
         src = streams.feed_stream(spark, os.path.join(landing, "*"), files_per_trigger=1)
-        streams.start_ingest(src, posts, accounts, root, ckpt).awaitTermination()
-        streams.start_doc_upsert(src, droot, dckpt).awaitTermination()
+        streams.start_ingest(src, posts, accounts, root, ckpt, compact_every=compact_every).awaitTermination()
+        streams.start_doc_upsert(src, droot, dckpt, compact_every=compact_every).awaitTermination()
     got = sorted((r["id"], r["retweet_count"]) for r in streams.ingested_posts(spark, root).collect())
     assert got == [(1, None), (2, None), (3, None)]
     docs = {r["id"]: r["retweet_count"] for r in streams.documents(spark, droot).collect()}
@@ -60,6 +63,7 @@ def test_ingest_and_documents_survive_a_restart(spark, tmp_dir):
     store = AppendStore(spark, root)
     assert store.read("hashtags", "status_id bigint, text string, index_begin int, index_end int").count() == 1
     assert store.read("raw", "arrival_seq bigint, id bigint, json string").count() == 4
+    assert store.compacted_upto("posts") == (0 if compact_every else None)
 
 
 def test_live_buckets_centre_labels_and_count_each_status_once(spark, tmp_dir):
