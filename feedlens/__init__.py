@@ -13,6 +13,9 @@ Layout:
 - ``operators`` DataFrame-to-DataFrame transforms, one per job
 - ``plans``     named jobs of ``(spark, data_dir)`` with the campaign's settings
 - ``streaming`` the Structured Streaming forms of ingest, polls and filters
+
+``python -m feedlens --list`` lists the named jobs; ``python -m feedlens JOB
+DATA_DIR`` runs one.
 """
 
 __version__ = "0.1.0"
