@@ -13,31 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 64 slots make a row of 16 bytes in what is broadcast: 65,536 rows at most.
-SLOTS = 1 << 22
-PREFIX_CHARS = 256
-
+from feedlens.llm.slots import bits, slot_of, with_flag
 
-def _shared(docs: DataFrame, slot: Column) -> DataFrame:
-    """Bits of the slots that more than one row falls in."""
-    twice = docs.select(slot.alias("slot")).where("slot is not null").groupBy("slot").count().where("count > 1")
-    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
-    return twice.groupBy(F.expr("slot >> 6").alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+PREFIX_CHARS = 256
 
 
 def _with_shared(docs: DataFrame, slot: Column, name: str) -> DataFrame:
     """``docs`` with a flag that tells whether another row falls in the row's slot."""
-    at = docs.withColumn("_slot", slot).withColumn("_word", F.expr("_slot >> 6"))
-    found = at.join(F.broadcast(_shared(docs, slot)), "_word", "left")
-    return found.withColumn(name, F.expr("coalesce(getbit(_bits, cast(_slot & 63 as int)) = 1, false)")).drop("_word", "_slot", "_bits")
+    twice = docs.select(slot.alias("slot")).where("slot is not null").groupBy("slot").count().where("count > 1")
+    return with_flag(docs, slot, bits(twice), name)
 
 
 def _digested(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with ``_digest``: of the whole text if another document has its length and prefix, else null."""
     content = F.coalesce(F.col(text), F.lit(""))
     length = F.octet_length(content)
-    by_length = _with_shared(docs, F.pmod(F.xxhash64(length), F.lit(SLOTS)), "_same_length")
-    prefix = F.pmod(F.xxhash64(length, F.substring(content, 1, PREFIX_CHARS)), F.lit(SLOTS))
+    by_length = _with_shared(docs, slot_of(length), "_same_length")
+    prefix = slot_of(length, F.substring(content, 1, PREFIX_CHARS))
     by_prefix = _with_shared(by_length, F.when(F.col("_same_length"), prefix), "_same_prefix")
     return by_prefix.withColumn("_digest", F.when(F.col("_same_prefix"), F.sha2(content, 256))).drop("_same_length", "_same_prefix")
 

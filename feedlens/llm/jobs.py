@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.bpe import encoding
 from feedlens.llm.exact_dedup import mark_duplicates
+from feedlens.llm.near_dedup import link_similar
 from feedlens.llm.sharding import shard_by_bytes
 from feedlens.llm.token_counts import count_tokens
 from feedlens.llm.token_files import read_documents, write_tokens
@@ -68,3 +69,8 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = shard_by_bytes(docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")))), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of documents that share 85 % of their runs of four words."""
+    return link_similar(documents(spark, folder).select("doc_id", "text"), words=4, percent=85)

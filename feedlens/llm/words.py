@@ -104,8 +104,13 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each run of ``n`` words that begins at each word, and whether it ends in the same text."""
     total = len(words.hashes)
-    out = np.zeros(total, np.uint64)
-    for k in range(min(n, total)):
-        out[:total - k] = mix(out[:total - k] + words.hashes[k:])
+    out, done, block, size = np.zeros(total, np.uint64), 0, words.hashes, 1
+    while done < n:
+        if n & size:
+            out[:max(total - done, 0)] = mix(out[:max(total - done, 0)] + block[done:])
+            done += size
+        longer = block.copy()
+        longer[:max(total - size, 0)] = mix(block[:max(total - size, 0)] * np.uint64(3) + block[size:])
+        block, size = longer, 2 * size
     last = np.repeat(words.first[1:], np.diff(words.first))
     return out, np.arange(total) + n <= last
