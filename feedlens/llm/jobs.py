@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.bpe import encoding
 from feedlens.llm.exact_dedup import mark_duplicates
+from feedlens.llm.language_model import score_texts
 from feedlens.llm.near_dedup import link_similar
+from feedlens.llm.severity import Severity, grade_texts, train
 from feedlens.llm.sharding import shard_by_bytes
+from feedlens.llm.tiling import benchmark_overlaps
 from feedlens.llm.token_counts import count_tokens
 from feedlens.llm.token_files import read_documents, write_tokens
 from feedlens.session import new_work_dir
@@ -74,3 +77,26 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component of documents that share 85 % of their runs of four words."""
     return link_similar(documents(spark, folder).select("doc_id", "text"), words=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds most of a benchmark text, with that text and the share."""
+    return benchmark_overlaps(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def severity_model(spark: SparkSession, folder: str) -> Severity:
+    """A model from the folder's labels: 0 is clean, 1 toxic, 2 toxic and of low quality as well."""
+    grade = F.expr("if(toxic = 1, if(quality = 0, 2, 1), toxic)").alias("grade")
+    return train(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", grade))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected severity, and whether it is toxic."""
+    return grade_texts(documents(spark, folder).select("doc_id", "text"), severity_model(spark, folder)).drop("text")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model of six sevenths of them; the rest are held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    docs = documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
+    return score_texts(docs, ~F.col("held_out"))

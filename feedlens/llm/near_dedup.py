@@ -12,16 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from feedlens.llm.components import components
-from feedlens.llm.shingle_sets import intersections, shingle_sets, signatures, sketches
+from feedlens.llm.shingle_sets import SKETCH_BITS, digests, intersections, shingle_sets, signatures, sketches
 from feedlens.llm.slots import bits, slot_of, with_flag
 from feedlens.session import new_work_dir
 
 SIGNED_DDL = "signature bigint, salt int, doc bigint, leader bigint, leads boolean"
+# 64-bit words of a sketch.
+WORDS = SKETCH_BITS // 64
 # Documents that meet their leader in one batch are dealt to so many groups of their own.
 SALTS = 1 << 16
 
@@ -37,38 +39,47 @@ def _signed(words: int, percent: int):
                      for found, row in [signatures(sets, percent)]]
             signature, doc = map(np.concatenate, zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64), np.zeros(0, int))
             order = np.lexsort((doc, signature))
-            signature, doc = signature[order], doc[order]
-            new = np.append(True, signature[1:] != signature[:-1])[:len(doc)]
+            new = np.append(True, np.diff(signature[order]) != 0)[:len(doc)]
             at = np.flatnonzero(new)
-            leads = np.zeros(len(doc), bool)
-            leads[at] = np.diff(np.append(at, len(doc))) > 1
-            leader = np.repeat(doc[at], np.diff(np.append(at, len(doc))))
-            salt = np.where(new, 0, 1 + doc % SALTS).astype(np.int32)
+            shared = np.diff(np.append(at, len(doc)))
+            # Back in the order of documents, in which the rows compress better.
+            leader, leads, first = np.empty_like(doc), np.zeros(len(doc), bool), np.zeros(len(doc), bool)
+            leader[order] = np.repeat(doc[order][at], shared)
+            leads[order[at]] = shared > 1
+            first[order[at]] = True
+            salt = np.where(first, 0, 1 + doc % SALTS).astype(np.int32)
             for a in range(0, len(doc), 100_000):
                 b = slice(a, a + 100_000)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signature[b].view(np.int64)), pa.array(salt[b]), pa.array(doc[b]), pa.array(leader[b]), pa.array(leads[b])],
+                    [pa.array(signature[b].view(np.int64)), pa.array(salt[b]), pa.array(doc[b]), pa.array(leader[b], mask=first[b]), pa.array(leads[b])],
                     ["signature", "salt", "doc", "leader", "leads"])
 
     return run
 
 
 def _features(words: int):
-    @arrow_udf("struct<n: bigint, sketch: array<bigint>>")
+    @arrow_udf("struct<n: bigint, digest: bigint, sketch: array<bigint>>")
     def features(text: pa.Array) -> pa.Array:
-        n, sketch = [np.zeros(0, int)], [np.zeros((0, 8), int)]
+        n, digest, sketch = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros((0, WORDS), int)]
         for _, _, sets in shingle_sets(text, words):
             n.append(np.diff(sets.first))
+            digest.append(digests(sets))
             sketch.append(sketches(sets))
         sketch = np.concatenate(sketch)
-        lists = pa.ListArray.from_arrays(np.arange(len(sketch) + 1, dtype=np.int32) * 8, sketch.ravel())
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(n)), lists], ["n", "sketch"])
+        lists = pa.ListArray.from_arrays(np.arange(len(sketch) + 1, dtype=np.int32) * WORDS, sketch.ravel())
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(n)), pa.array(np.concatenate(digest)), lists], ["n", "digest", "sketch"])
 
     return features
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts are similar."""
+def _possible(sketch: str, n_words: int, percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar by their sizes and the first words of their sketches."""
+    differ = " + ".join(f"bit_count(a.{sketch}[{i}] ^ b.{sketch}[{i}])" for i in range(n_words))
+    return F.expr(f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent} and ({differ}) * {100 + percent} <= (a.n + b.n) * {100 - percent}")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, features: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar. Texts are fetched only where sizes, digests and sketches leave it open."""
 
     @arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -82,11 +93,18 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
                 out.append((100 * both >= percent * union) & (both > 0))
         return pa.array(np.concatenate(out))
 
-    ids = pairs.select(slot_of(F.col("a")).alias("slot")).union(pairs.select(slot_of(F.col("b"))))
+    sized = F.struct("doc", "n", "digest", "sketch")
+    (pairs.join(features.select(F.col("doc").alias("a"), sized.alias("f_a")), "a")
+     .join(features.select(F.col("doc").alias("b"), sized.alias("f_b")), "b")
+     .select(F.col("f_a").alias("a"), F.col("f_b").alias("b")).where(_possible("sketch", WORDS, percent))
+     .select("a.doc", "b.doc", F.expr("a.n = b.n and a.digest = b.digest")).toDF("a", "b", "equal").write.parquet(folder))
+    left = pairs.sparkSession.read.parquet(folder)
+    unsure = left.where("not equal").select("a", "b")
+    ids = unsure.select(slot_of(F.col("a")).alias("slot")).union(unsure.select(slot_of(F.col("b"))))
     needed = with_flag(texts, slot_of(F.col("doc")), bits(ids), "_needed").where("_needed").drop("_needed")
-    with_texts = (pairs.join(needed.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
+    with_texts = (unsure.join(needed.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
                   .join(needed.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b"))
-    return with_texts.where(similar("text_a", "text_b")).select("a", "b")
+    return left.where("equal").select("a", "b").union(with_texts.where(similar("text_a", "text_b")).select("a", "b"))
 
 
 def _across(shared: DataFrame, found: DataFrame, features: DataFrame, percent: int) -> DataFrame:
@@ -96,14 +114,14 @@ def _across(shared: DataFrame, found: DataFrame, features: DataFrame, percent: i
     parts = members.groupBy("signature", "root").count().groupBy("signature").agg(
         F.max_by("root", "count").alias("main"), F.count("*").alias("n_parts")).where("n_parts > 1").drop("n_parts")
     # Every pair has a side that isn't in the signature's largest component.
-    open_rows = members.join(parts, "signature").join(features, "doc")
-    left = open_rows.where("root != main").select(
-        "signature", F.col("doc").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
-    right = open_rows.select("signature", "main", F.col("doc").alias("b"), F.col("root").alias("root_b"), "n", "sketch")
-    differ = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch[{i}])" for i in range(8))
-    possible = F.expr(f"root_a != root_b and (root_b = main or a < b) and least(n_a, n) * 100 >= greatest(n_a, n) * {percent} "
-                      f"and ({differ}) * {100 + percent} <= (n_a + n) * {100 - percent}")
-    return left.join(right, "signature").where(possible).select("a", "b").distinct()
+    # The sketch is folded to a quarter here, since it goes with every signature.
+    folded = F.array(*(F.expr(" ^ ".join(f"sketch[{i + k * WORDS // 4}]" for k in range(4))) for i in range(WORDS // 4)))
+    short = features.select("doc", "n", folded.alias("folded"))
+    open_rows = members.join(parts, "signature").join(short, "doc").select("signature", "main", F.struct("doc", "root", "n", "folded").alias("b"))
+    left = open_rows.where("b.root != main").select("signature", F.col("b").alias("a"))
+    apart = F.expr("a.root != b.root and (b.root = main or a.doc < b.doc)")
+    return (left.join(open_rows, "signature").where(apart & _possible("folded", WORDS // 4, percent))
+            .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct())
 
 
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -131,11 +149,11 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
     shared = spark.read.parquet(f"{folder}/shared")
 
     pairs = shared.where("doc != leader").select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
-    _similar(pairs, texts, words, percent).write.parquet(f"{folder}/links")
+    _similar(pairs, texts, features, words, percent, f"{folder}/first").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     found = components(links)
-    _across(shared, found, features, percent).write.parquet(f"{folder}/across")
-    _similar(spark.read.parquet(f"{folder}/across"), texts, words, percent).write.parquet(f"{folder}/more")
+    across = _across(shared, found, features, percent)
+    _similar(across, texts, features, words, percent, f"{folder}/across").write.parquet(f"{folder}/more")
     more = spark.read.parquet(f"{folder}/more")
     if not more.isEmpty():
         found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))

@@ -11,9 +11,9 @@ import pyarrow as pa
 from feedlens.llm.words import groups, mix, shingles, split_words
 
 # A set's row number takes the upper 12 bits, so that one sort puts all sets of a group in order.
-ROWS = 1 << 12
+ROWS = 1 << 10
 HASH_BITS = np.uint64(52)
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
 
 
 class Sets(NamedTuple):
@@ -54,7 +54,7 @@ def intersections(left: Sets, right: Sets) -> np.ndarray:
 
 
 def sketches(sets: Sets) -> np.ndarray:
-    """Eight 64-bit words for each set: for each of 512 slots, whether an odd number of hashes falls in it.
+    """32 words of 64 bits for each set: for each of 2048 slots, whether an odd number of hashes falls in it.
     Two sketches differ in no more bits than their sets in hashes."""
     rows = np.repeat(np.arange(len(sets.first) - 1), np.diff(sets.first))
     odd = np.bincount(rows * SKETCH_BITS + (sets.hashes % np.uint64(SKETCH_BITS)).astype(int),
@@ -62,6 +62,12 @@ def sketches(sets: Sets) -> np.ndarray:
     return np.packbits(odd).view("<i8").reshape(-1, SKETCH_BITS // 64)
 
 
+def digests(sets: Sets) -> np.ndarray:
+    """64 bits for each set that depend on all its hashes."""
+    total = np.append(np.uint64(0), np.cumsum(mix(sets.hashes)))
+    return (total[sets.first[1:]] - total[sets.first[:-1]]).view(np.int64)
+
+
 class Bands:
     """Size bands for sets that are similar if 100 * intersection >= percent * union.
 
@@ -106,7 +112,7 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(out[0]), np.concatenate(out[1])
 
 
-PARTS = 3
+PARTS = 2
 
 
 def _choices(sets: Sets, rows: np.ndarray, band: np.ndarray, most: np.ndarray, skipped: int) -> tuple[np.ndarray, np.ndarray]:

@@ -28,3 +28,12 @@ def with_flag(rows: DataFrame, slot: Column, found: DataFrame, name: str) -> Dat
     at = rows.withColumn("_slot", slot).withColumn("_word", F.expr("_slot >> 6"))
     flag = F.expr("coalesce(getbit(_bits, cast(_slot & 63 as int)) = 1, false)")
     return at.join(F.broadcast(found), "_word", "left").withColumn(name, flag).drop("_word", "_slot", "_bits")
+
+
+def without(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``docs`` less the rows whose ``key`` is among the values of ``ids`` (one column). Only rows that may go are moved."""
+    ids = ids.toDF("_key").distinct()
+    flagged = with_flag(docs, slot_of(F.col(key)), bits(ids.select(slot_of(F.col("_key")).alias("slot"))), "_maybe")
+    stay = flagged.where("not _maybe").drop("_maybe")
+    maybe = flagged.where("_maybe").drop("_maybe")
+    return stay.unionByName(maybe.join(ids, maybe[key] == ids["_key"], "left_anti"))
