@@ -15,7 +15,7 @@ from feedlens.llm.bpe import encoding
 from feedlens.llm.exact_dedup import mark_duplicates
 from feedlens.llm.language_model import score_texts
 from feedlens.llm.near_dedup import link_similar
-from feedlens.llm.severity import Severity, grade_texts, train
+from feedlens.llm.severity import grade_texts, train
 from feedlens.llm.sharding import shard_by_bytes
 from feedlens.llm.tiling import benchmark_overlaps
 from feedlens.llm.token_counts import count_tokens
@@ -84,15 +84,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_overlaps(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
-def severity_model(spark: SparkSession, folder: str) -> Severity:
-    """A model from the folder's labels: 0 is clean, 1 toxic, 2 toxic and of low quality as well."""
+def label_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Grades from the folder's labels: 0 is clean, 1 toxic, 2 toxic and of low quality as well."""
     grade = F.expr("if(toxic = 1, if(quality = 0, 2, 1), toxic)").alias("grade")
-    return train(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", grade))
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", grade)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's expected severity, and whether it is toxic."""
-    return grade_texts(documents(spark, folder).select("doc_id", "text"), severity_model(spark, folder)).drop("text")
+    docs = documents(spark, folder).select("doc_id", "text")
+    return grade_texts(docs, train(docs, label_grades(spark, folder))).drop("text")
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
