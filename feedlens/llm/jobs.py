@@ -17,6 +17,7 @@ from feedlens.llm.language_model import score_texts
 from feedlens.llm.near_dedup import link_similar
 from feedlens.llm.severity import grade_texts, train
 from feedlens.llm.sharding import shard_by_bytes
+from feedlens.llm.substring_dedup import remove_repeats
 from feedlens.llm.tiling import benchmark_overlaps
 from feedlens.llm.token_counts import count_tokens
 from feedlens.llm.token_files import read_documents, write_tokens
@@ -101,3 +102,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     docs = documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
     return score_texts(docs, ~F.col("held_out"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, those removed as repeats of an earlier document, and a digest of the rest."""
+    kept = remove_repeats(documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
