@@ -8,6 +8,7 @@ are compared with each other. A pair is left out only if its two documents are l
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,12 +19,15 @@ from pyspark.sql.functions import arrow_udf
 
 from feedlens.llm.components import components
 from feedlens.llm.shingle_sets import SKETCH_BITS, digests, intersections, shingle_sets, signatures, sketches
+from feedlens.llm.shuffles import free_shuffles
 from feedlens.llm.slots import bits, slot_of, with_flag
 from feedlens.session import new_work_dir
 
 SIGNED_DDL = "signature bigint, salt int, doc bigint, leader bigint, leads boolean"
-# 64-bit words of a sketch.
-WORDS = SKETCH_BITS // 64
+# Pairs of texts that a worker unpacks at once.
+AT_ONCE = 500
+# 64-bit words of a sketch, and of a folded one, which goes with every signature of a document.
+WORDS, FOLDED = SKETCH_BITS // 64, 8
 # Documents that meet their leader in one batch are dealt to so many groups of their own.
 SALTS = 1 << 16
 
@@ -58,7 +62,7 @@ def _signed(words: int, percent: int):
 
 
 def _features(words: int):
-    @arrow_udf("struct<n: bigint, digest: bigint, sketch: array<bigint>>")
+    @arrow_udf("struct<n: bigint, digest: bigint, sketch: array<bigint>, folded: array<bigint>>")
     def features(text: pa.Array) -> pa.Array:
         n, digest, sketch = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros((0, WORDS), int)]
         for _, _, sets in shingle_sets(text, words):
@@ -66,44 +70,60 @@ def _features(words: int):
             digest.append(digests(sets))
             sketch.append(sketches(sets))
         sketch = np.concatenate(sketch)
-        lists = pa.ListArray.from_arrays(np.arange(len(sketch) + 1, dtype=np.int32) * WORDS, sketch.ravel())
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(n)), pa.array(np.concatenate(digest)), lists], ["n", "digest", "sketch"])
+        folded = np.bitwise_xor.reduce(sketch.reshape(-1, WORDS // FOLDED, FOLDED), axis=1)
+        lists = [pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (sketch, folded)]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(n)), pa.array(np.concatenate(digest)), *lists],
+                                          ["n", "digest", "sketch", "folded"])
 
     return features
 
 
-def _possible(sketch: str, n_words: int, percent: int) -> Column:
-    """Whether sets ``a`` and ``b`` can be similar by their sizes and the first words of their sketches."""
-    differ = " + ".join(f"bit_count(a.{sketch}[{i}] ^ b.{sketch}[{i}])" for i in range(n_words))
-    return F.expr(f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent} and ({differ}) * {100 + percent} <= (a.n + b.n) * {100 - percent}")
+def _possible(sketch: str, percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar by their sizes and sketches."""
+    differ = f"aggregate(zip_with(a.{sketch}, b.{sketch}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+    return F.expr(f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent} "
+                  f"and {differ} * {100 + percent} <= (a.n + b.n) * {100 - percent}")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, features: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar. Texts are fetched only where sizes, digests and sketches leave it open."""
 
+    @arrow_udf("binary")
+    def packed(text: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress(t, 1) for t in text.fill_null("").cast(pa.binary()).to_pylist()], pa.binary())
+
+    def unpacked(data: pa.Array) -> pa.Array:
+        return pa.array([zlib.decompress(t) for t in data.to_pylist()], pa.binary()).cast(pa.string())
+
     @arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = [np.zeros(0, bool)]
-        for begin, end, a in shingle_sets(left, words):
-            for low, high, b in shingle_sets(right.slice(begin, end - begin), words):
-                first = a.first[low:high + 1]
-                part = a._replace(hashes=a.hashes[first[0]:first[-1]], first=first - first[0])
-                both = intersections(part, b)
-                union = np.diff(first) + np.diff(b.first) - both
-                out.append((100 * both >= percent * union) & (both > 0))
+        for at in range(0, len(left), AT_ONCE):
+            texts_b = unpacked(right.slice(at, AT_ONCE))
+            for begin, end, a in shingle_sets(unpacked(left.slice(at, AT_ONCE)), words):
+                for low, high, b in shingle_sets(texts_b.slice(begin, end - begin), words):
+                    first = a.first[low:high + 1]
+                    part = a._replace(hashes=a.hashes[first[0]:first[-1]], first=first - first[0])
+                    both = intersections(part, b)
+                    union = np.diff(first) + np.diff(b.first) - both
+                    out.append((100 * both >= percent * union) & (both > 0))
         return pa.array(np.concatenate(out))
 
     sized = F.struct("doc", "n", "digest", "sketch")
     (pairs.join(features.select(F.col("doc").alias("a"), sized.alias("f_a")), "a")
      .join(features.select(F.col("doc").alias("b"), sized.alias("f_b")), "b")
-     .select(F.col("f_a").alias("a"), F.col("f_b").alias("b")).where(_possible("sketch", WORDS, percent))
+     .select(F.col("f_a").alias("a"), F.col("f_b").alias("b")).where(_possible("sketch", percent))
      .select("a.doc", "b.doc", F.expr("a.n = b.n and a.digest = b.digest")).toDF("a", "b", "equal").write.parquet(folder))
     left = pairs.sparkSession.read.parquet(folder)
+    free_shuffles(pairs.sparkSession)
     unsure = left.where("not equal").select("a", "b")
-    ids = unsure.select(slot_of(F.col("a")).alias("slot")).union(unsure.select(slot_of(F.col("b"))))
-    needed = with_flag(texts, slot_of(F.col("doc")), bits(ids), "_needed").where("_needed").drop("_needed")
-    with_texts = (unsure.join(needed.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
-                  .join(needed.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b"))
+
+    def side(name: str) -> DataFrame:
+        ids = bits(unsure.select(slot_of(F.col(name)).alias("slot")))
+        needed = with_flag(texts, slot_of(F.col("doc")), ids, "_needed").where("_needed")
+        return needed.select(F.col("doc").alias(name), packed("text").alias(f"text_{name}"))
+
+    with_texts = unsure.join(side("a"), "a").join(side("b"), "b")
     return left.where("equal").select("a", "b").union(with_texts.where(similar("text_a", "text_b")).select("a", "b"))
 
 
@@ -114,13 +134,11 @@ def _across(shared: DataFrame, found: DataFrame, features: DataFrame, percent: i
     parts = members.groupBy("signature", "root").count().groupBy("signature").agg(
         F.max_by("root", "count").alias("main"), F.count("*").alias("n_parts")).where("n_parts > 1").drop("n_parts")
     # Every pair has a side that isn't in the signature's largest component.
-    # The sketch is folded to a quarter here, since it goes with every signature.
-    folded = F.array(*(F.expr(" ^ ".join(f"sketch[{i + k * WORDS // 4}]" for k in range(4))) for i in range(WORDS // 4)))
-    short = features.select("doc", "n", folded.alias("folded"))
+    short = features.select("doc", "n", "folded")
     open_rows = members.join(parts, "signature").join(short, "doc").select("signature", "main", F.struct("doc", "root", "n", "folded").alias("b"))
     left = open_rows.where("b.root != main").select("signature", F.col("b").alias("a"))
     apart = F.expr("a.root != b.root and (b.root = main or a.doc < b.doc)")
-    return (left.join(open_rows, "signature").where(apart & _possible("folded", WORDS // 4, percent))
+    return (left.join(open_rows, "signature").where(apart & _possible("folded", percent))
             .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct())
 
 
@@ -147,14 +165,17 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
               .select("signature", "doc", F.when(F.col("salt") == 0, F.col("lowest")).otherwise(F.col("leader")).alias("leader")))
     shared.write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
+    free_shuffles(spark)
 
     pairs = shared.where("doc != leader").select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
     _similar(pairs, texts, features, words, percent, f"{folder}/first").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
+    free_shuffles(spark)
     found = components(links)
     across = _across(shared, found, features, percent)
     _similar(across, texts, features, words, percent, f"{folder}/across").write.parquet(f"{folder}/more")
     more = spark.read.parquet(f"{folder}/more")
+    free_shuffles(spark)
     if not more.isEmpty():
         found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 

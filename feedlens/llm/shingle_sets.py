@@ -13,6 +13,7 @@ from feedlens.llm.words import groups, mix, shingles, split_words
 # A set's row number takes the upper 12 bits, so that one sort puts all sets of a group in order.
 ROWS = 1 << 10
 HASH_BITS = np.uint64(52)
+# Bits of a set's sketch.
 SKETCH_BITS = 2048
 
 
@@ -54,7 +55,7 @@ def intersections(left: Sets, right: Sets) -> np.ndarray:
 
 
 def sketches(sets: Sets) -> np.ndarray:
-    """32 words of 64 bits for each set: for each of 2048 slots, whether an odd number of hashes falls in it.
+    """64-bit words for each set: for each of 2048 slots, whether an odd number of hashes falls in it.
     Two sketches differ in no more bits than their sets in hashes."""
     rows = np.repeat(np.arange(len(sets.first) - 1), np.diff(sets.first))
     odd = np.bincount(rows * SKETCH_BITS + (sets.hashes % np.uint64(SKETCH_BITS)).astype(int),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from feedlens.llm.fm_index import FmIndex
+from feedlens.llm.shuffles import free_shuffles
 from feedlens.llm.words import Words, groups, mix, shingles, split_words
 from feedlens.session import new_work_dir
 
@@ -140,18 +141,23 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts.mapInArrow(_seed_rows, "seed bigint, doc bigint").groupBy("seed").agg(
         F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("n")).where("low < high").select("seed", "n").write.parquet(f"{folder}/seeds")
     seeds = spark.read.parquet(f"{folder}/seeds")
+    free_shuffles(spark)
     sent = spark.sparkContext.broadcast((_slots(seeds), _slots(seeds.where(F.col("n") > COMMON))))
     texts.mapInArrow(_passages(sent), PASSAGES_DDL).write.parquet(f"{folder}/passages")
     passages = spark.read.parquet(f"{folder}/passages")
     (passages.groupBy("passage").agg(F.min("doc").alias("doc"), F.min("seed").alias("seed"), F.first("words").alias("words"))
      .write.parquet(f"{folder}/distinct"))
     distinct = spark.read.parquet(f"{folder}/distinct")
+    free_shuffles(spark)
     shards = (distinct.agg(F.sum(F.size("words"))).first()[0] or 0) // SHARD_WORDS + 1
     found = (distinct.withColumn("shard", F.pmod(F.xxhash64("seed"), F.lit(shards))).groupBy("shard")
              .applyInArrow(_earliest, "passage bigint, earliest array<bigint>"))
     repeated = (passages.select("passage", "doc", "begin").join(found, "passage")
                 .select("doc", F.expr("transform(filter(transform(earliest, (x, i) -> if(x < doc, i, -1)), i -> i >= 0), i -> i + begin)").alias("at"))
                 .where("size(at) > 0").groupBy("doc").agg(F.flatten(F.collect_list("at")).alias("_at")))
+    repeated.write.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
+    free_shuffles(spark)
 
     @arrow_udf("struct<text: string, n_words: bigint, n_removed: bigint>")
     def keep(given: pa.Array, starts: pa.Array) -> pa.Array:
