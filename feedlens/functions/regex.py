@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 # Case-insensitive with Unicode case folding, '.' matching newlines.
 IGNORE_CASE_FLAGS = "(?isu)"
-# Largest rule table turned into literal predicates.
-MAX_RULES = 5000
 # Predicates per array expression, keeping generated methods small.
 CHUNK = 64
 
@@ -43,11 +41,9 @@ def valid_rules(rules: DataFrame) -> DataFrame:
             .distinct())
 
 
-def collect_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
-    """The valid rules as a list, in a stable order; the table size is checked."""
-    rows = valid_rules(rules).limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rule table has more than {max_rules} valid rules")
+def collect_rules(rules: DataFrame) -> list[Rule]:
+    """The valid rules as a list, in a stable order."""
+    rows = valid_rules(rules).collect()
     return sorted(Rule(r["category"], r["tag"], r["regex"]) for r in rows)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'Wed Feb 26 17:31:46 +0000 2025': weekday, month, day, time, offset, year.
-WIRE_PATTERN = r"^[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+WIRE_PATTERN = r"^[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+]0000 [0-9]{4}$"
 # Spark cannot parse the weekday field, so it is skipped (it is redundant).
 WIRE_FORMAT_AFTER_WEEKDAY = "MMM dd HH:mm:ss Z yyyy"
 

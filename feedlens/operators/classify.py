@@ -25,14 +25,13 @@ from feedlens.functions.regex import (IGNORE_CASE_FLAGS, collect_rules, compiles
                                       rule_matches)
 from feedlens.functions.text import normalize_text
 from feedlens.functions.timefmt import ntz_literal, since_instant, utc_day
-from feedlens.session import spread
 
 TAG_COLUMNS = ["status_id", "tag", "category", "classified_at", "regex"]
 
 
 def window_posts(posts: DataFrame, as_of, lang: str | None = "de", days: int | None = 28) -> DataFrame:
     """Posts of one language created after ``as_of`` minus ``days`` (strict)."""
-    p = spread(posts)
+    p = posts
     if lang is not None:
         p = p.filter(F.col("lang") == lang)
     if days is not None:
@@ -55,7 +54,7 @@ def _rule_hits(posts: DataFrame, accounts: DataFrame, rules, how: str, flags: st
                              rule_matches(rules, [prep(F.col("text"))], flags).alias("_t"))
     authors = posts.select(F.col("user_id").alias("_uid")).distinct()
     writers = accounts.join(authors, accounts["id"] == authors["_uid"], "left_semi")
-    author_hits = spread(writers).select(
+    author_hits = writers.select(
         F.col("id").alias("_aid"),
         rule_matches(rules, [prep(F.col("name")), prep(F.col("screen_name"))], flags).alias("_a"))
     joined = text_hits.join(author_hits, text_hits["user_id"] == author_hits["_aid"], how)

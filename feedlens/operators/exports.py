@@ -165,11 +165,9 @@ RAW_ARCHIVE_SQL = raw_archive_sql()
 REPORT_CONFIG_DDL = "filename string, format string, query string, title string, description string"
 
 
-def read_report_config(spark: SparkSession, path: str, max_reports: int = 1000) -> list[dict]:
+def read_report_config(spark: SparkSession, path: str) -> list[dict]:
     """Report definitions (filename, format, query, title, description) from JSON lines."""
-    rows = spark.read.schema(REPORT_CONFIG_DDL).json(path).limit(max_reports + 1).collect()
-    if len(rows) > max_reports:
-        raise ValueError(f"more than {max_reports} reports configured")
+    rows = spark.read.schema(REPORT_CONFIG_DDL).json(path).collect()
     return [r.asDict() for r in rows]
 
 

@@ -20,8 +20,8 @@ from feedlens.schemas import LOCATIONS_DDL, columns
 
 LOCATION_COLUMNS = columns(LOCATIONS_DDL)
 
-# Two signed decimals separated by a comma or slash, spaces allowed around it.
-COORDINATE_PATTERN = r"(-?[0-9]+(?:\.[0-9]+)?) *[,/] *(-?[0-9]+(?:\.[0-9]+)?)"
+# Two whole signed decimals separated by a comma or slash, spaces allowed around it.
+COORDINATE_PATTERN = r"(?<![0-9.])(-?[0-9]+(?:\.[0-9]+)?) *[,/] *(-?[0-9]+(?:\.[0-9]+)?)(?![0-9]|\.[0-9])"
 
 
 def location_key(col: Column) -> Column:
@@ -38,12 +38,12 @@ def locations_pending(accounts: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def locations_coordinates(pending: DataFrame) -> DataFrame:
-    """(location, lat, lon) for locations holding an in-range coordinate pair."""
-    has_pair = F.col("location").rlike(COORDINATE_PATTERN)
-    lat = F.regexp_extract("location", COORDINATE_PATTERN, 1).try_cast("double")
-    lon = F.regexp_extract("location", COORDINATE_PATTERN, 2).try_cast("double")
-    parsed = pending.filter(has_pair).select("location", lat.alias("lat"), lon.alias("lon"))
-    return parsed.filter(F.col("lat").between(-90.0, 90.0) & F.col("lon").between(-180.0, 180.0))
+    """(location, lat, lon) for locations holding a coordinate pair; the first in range counts."""
+    sides = [F.regexp_extract_all("location", F.lit(COORDINATE_PATTERN), F.lit(i)) for i in (1, 2)]
+    pairs = F.zip_with(*sides, lambda a, b: F.struct(a.try_cast("double").alias("lat"), b.try_cast("double").alias("lon")))
+    valid = F.filter(pairs, lambda p: p["lat"].between(-90.0, 90.0) & p["lon"].between(-180.0, 180.0))
+    found = pending.select("location", F.get(valid, F.lit(0)).alias("at")).where(F.col("at").isNotNull())
+    return found.select("location", "at.lat", "at.lon")
 
 
 def best_places(gazetteer: DataFrame) -> DataFrame:
@@ -135,24 +135,6 @@ WHERE location IS NOT NULL
   AND lower(trim(location, ' ')) NOT IN (SELECT location FROM place_names)
 """
 
-_TAG_STATE_SHARE_SQL = """
-WITH tot AS (SELECT state, count(*) AS n FROM place_names WHERE country_code = 'de' GROUP BY 1),
-c AS (
-  SELECT t.tag, l.state, CAST(count(DISTINCT p.id) AS DOUBLE) AS cnt
-  FROM posts p JOIN post_tags t ON t.status_id = p.id AND t.category = 'Parteien'
-  JOIN accounts a ON a.id = p.user_id
-  JOIN place_names l ON l.location = {key} AND l.country_code = 'de'
-  WHERE l.state IS NOT NULL
-  GROUP BY 1, 2
-)
-SELECT c.tag, c.state, c.cnt, c.cnt / tot.n * 100 AS pct
-FROM c JOIN tot ON tot.state = c.state
-ORDER BY pct DESC, tag, state
-"""
-
-TAG_STATE_SHARE_SQL = _TAG_STATE_SHARE_SQL.format(key="a.location")
-TAG_STATE_SHARE_KEYED_SQL = _TAG_STATE_SHARE_SQL.format(key="lower(trim(a.location, ' '))")
-
 _PENDING_CTE = """
 WITH pending AS (
   SELECT DISTINCT lower(trim(location, ' ')) AS location FROM accounts

@@ -134,43 +134,26 @@ def first_deliveries(valid: DataFrame) -> DataFrame:
     return first.select("d.*")
 
 
-# Largest number of distinct batch keys broadcast into a scan of a stored table.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
-def stored_among(keys: DataFrame, stored: DataFrame, stored_keys: Column,
-                 limit: int = BROADCAST_KEYS_LIMIT, at_most: int | None = None) -> DataFrame:
-    """``_known``: the keys of ``keys._key`` that the stored table already holds.
-
-    A batch is small next to the stored table. When its distinct keys fit the
-    limit they are broadcast into one scan of the stored key column, so the
-    stored table is read once and never shuffled, and the result is small.
-    Beyond the limit the whole stored key column is returned, for a plain
-    shuffled join. ``at_most``, a known upper bound on the number of keys
-    (such as the batch's row count), saves counting them.
-    """
-    distinct = keys.filter(F.col("_key").isNotNull()).distinct()
-    column = stored.select(stored_keys.alias("_known"))
-    if (at_most if at_most is not None and at_most <= limit else distinct.count()) > limit:
-        return column
-    return column.join(F.broadcast(distinct), F.col("_known") == F.col("_key"), "left_semi")
+def stored_among(keys: DataFrame, stored: DataFrame, stored_keys: Column) -> DataFrame:
+    """``_known``: the keys of ``keys._key`` that the stored table already holds."""
+    return stored.select(stored_keys.alias("_known")).join(keys.distinct(), F.col("_known") == F.col("_key"), "left_semi")
 
 
 def without_stored(batch: DataFrame, key: Column, stored_keys: Column, stored: DataFrame,
-                   limit: int = BROADCAST_KEYS_LIMIT, keys: DataFrame | None = None,
-                   at_most: int | None = None) -> DataFrame:
+                   keys: DataFrame | None = None) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is not among the stored table's keys.
 
-    ``keys`` may give the batch's keys (a column ``_key``) more cheaply than
-    projecting them from ``batch``.
+    The stored keys are first reduced to those of the batch, so the last join is
+    between two small sides. ``keys`` may give the batch's keys (a column ``_key``)
+    more cheaply than projecting them from ``batch``.
     """
     if keys is None:
         keys = batch.select(key.alias("_key"))
-    hits = stored_among(keys, stored, stored_keys, limit, at_most)
+    hits = stored_among(keys, stored, stored_keys)
     return batch.join(hits, key == hits["_known"], "left_anti")
 
 
-def new_statuses(valid: DataFrame, stored_posts: DataFrame, at_most: int | None = None) -> DataFrame:
+def new_statuses(valid: DataFrame, stored_posts: DataFrame) -> DataFrame:
     """First deliveries of ids that are not stored yet (``msg`` kept for entities).
 
     The raw line is left out of the per-id aggregate; the parsed message holds
@@ -178,7 +161,7 @@ def new_statuses(valid: DataFrame, stored_posts: DataFrame, at_most: int | None
     """
     first = first_deliveries(valid.drop("line"))
     return without_stored(first, first["msg.id"], F.col("id"), stored_posts,
-                          keys=valid.select(F.col("msg.id").alias("_key")), at_most=at_most)
+                          keys=valid.select(F.col("msg.id").alias("_key")))
 
 
 def status_append_new(stored_posts: DataFrame, feed_lines: DataFrame) -> DataFrame:
@@ -186,12 +169,12 @@ def status_append_new(stored_posts: DataFrame, feed_lines: DataFrame) -> DataFra
     return new_statuses(valid, stored_posts).select(*status_columns())
 
 
-def new_authors(valid: DataFrame, stored_accounts: DataFrame, at_most: int | None = None) -> DataFrame:
+def new_authors(valid: DataFrame, stored_accounts: DataFrame) -> DataFrame:
     """Profiles of author ids not stored yet, from each author's first delivery."""
     first = (valid.groupBy(F.col("msg.user.id").alias("_uid"))
              .agg(F.min_by(F.col("msg.user"), F.col("arrival_seq")).alias("u")))
     fresh = without_stored(first, first["_uid"], F.col("id"), stored_accounts,
-                           keys=valid.select(F.col("msg.user.id").alias("_key")), at_most=at_most)
+                           keys=valid.select(F.col("msg.user.id").alias("_key")))
     return fresh.select(*account_columns("u"))
 
 

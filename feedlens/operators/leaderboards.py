@@ -80,44 +80,3 @@ def top_topics_timeline(tags: DataFrame, posts: DataFrame, as_of, k: int = 15,
     """Daily counts over 28 days of the k topic tags most frequent in the last 7 days."""
     d = _tag_timeline(tags, posts, category, as_of, k)
     return d.select(F.col("tag").alias("topic"), "tweets", "datum", F.lit(0).cast("int").alias("retweets"))
-
-
-_DATUM = "strftime(timezone('UTC', p.created_at), '%d.%m.%Y')"
-
-TOP_MEMBERS_TIMELINE_SQL = f"""
-WITH cand AS (
-  SELECT a.id, a.screen_name, a.name FROM accounts a
-  WHERE a.id IN (SELECT user_id FROM list_members
-                 WHERE list_name IN ('politiker_ranking', 'landtag_abgeordnete'))
-), win AS (
-  SELECT c.id, count(DISTINCT p.id) + count(DISTINCT rt.id) AS score
-  FROM cand c JOIN posts p ON p.user_id = c.id
-       AND p.created_at > TIMESTAMPTZ '2025-02-22 06:00:00+00'
-  LEFT JOIN posts rt ON rt.retweeted_status_id = p.id
-  GROUP BY c.id ORDER BY score DESC, c.id LIMIT 15
-)
-SELECT c.screen_name, c.name, {_DATUM} AS datum,
-       count(DISTINCT p.id) AS tweets, count(DISTINCT rt.id) AS retweets
-FROM cand c JOIN win w ON w.id = c.id
-JOIN posts p ON p.user_id = c.id AND p.created_at > TIMESTAMPTZ '2025-02-01 06:00:00+00'
-LEFT JOIN posts rt ON rt.retweeted_status_id = p.id
-GROUP BY 1, 2, 3 ORDER BY tweets + retweets DESC
-"""
-
-_TAG_TIMELINE_SQL = """
-WITH win AS (
-  SELECT t.tag, count(*) AS n FROM post_tags t JOIN posts p ON p.id = t.status_id
-  WHERE t.category = '{cat}' AND p.created_at > TIMESTAMPTZ '2025-02-22 06:00:00+00'
-  GROUP BY 1 ORDER BY n DESC, tag LIMIT 15
-)
-SELECT {cols}, count(*) AS tweets, {datum} AS datum, 0 AS retweets
-FROM post_tags t JOIN posts p ON p.id = t.status_id
-WHERE t.category = '{cat}' AND p.created_at > TIMESTAMPTZ '2025-02-01 06:00:00+00'
-  AND t.tag IN (SELECT tag FROM win)
-GROUP BY t.tag, datum ORDER BY tweets DESC
-"""
-
-TOP_PEOPLE_TIMELINE_SQL = _TAG_TIMELINE_SQL.format(
-    cat="person", cols="t.tag AS name, t.tag AS screen_name", datum=_DATUM)
-
-TOP_TOPICS_TIMELINE_SQL = _TAG_TIMELINE_SQL.format(cat="thema", cols="t.tag AS topic", datum=_DATUM)

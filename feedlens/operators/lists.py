@@ -140,50 +140,3 @@ def list_top_retweeted(lists: DataFrame, posts: DataFrame, accounts: DataFrame,
                           F.col("n_posts").cast("bigint").alias("tweets"),
                           (F.col("k") * F.col("rt_sum")).cast("bigint").alias("retweets"))
             .orderBy(F.col("retweets").desc(), "user_id").limit(n))
-
-
-LIST_ACTIVITY_SQL = """
-SELECT l.screen_name, l.user_id, count(DISTINCT p.id) AS tweets, count(rt.id) AS retweeted
-FROM list_members l
-LEFT JOIN posts p ON p.user_id = l.user_id
-LEFT JOIN posts rt ON rt.retweeted_status_id = p.id
-WHERE l.list_name = 'politiker_ranking'
-GROUP BY 1, 2 ORDER BY retweeted DESC, screen_name, user_id
-"""
-
-LIST_ACTIVITY_RECENT_SQL = """
-SELECT l.screen_name, l.user_id, count(DISTINCT p.id) AS tweets, count(rt.id) AS retweeted
-FROM list_members l
-JOIN posts p ON p.user_id = l.user_id AND p.created_at > TIMESTAMPTZ '2025-02-22 00:00:00+00'
-LEFT JOIN posts rt ON rt.retweeted_status_id = p.id
-WHERE l.list_name = 'politiker_ranking'
-GROUP BY 1, 2 ORDER BY retweeted DESC, screen_name, user_id
-"""
-
-LIST_TOTALS_SQL = """
-SELECT count(p.id) AS tweets, CAST(sum(p.retweet_count) AS BIGINT) AS retweet_sum,
-       CAST(sum(p.favorite_count) AS BIGINT) AS favorite_sum
-FROM list_members l LEFT JOIN posts p ON p.user_id = l.user_id
-WHERE l.list_name = 'politiker_ranking'
-"""
-
-LIST_DAILY_ACTIVITY_SQL = """
-SELECT a.screen_name, l.user_id, count(DISTINCT p.id) AS tweets, count(rt.id) AS retweets,
-       strftime(timezone('UTC', p.created_at), '%Y-%m-%d') AS day
-FROM list_members l
-JOIN posts p ON p.user_id = l.user_id AND p.created_at > TIMESTAMPTZ '2025-02-01 00:00:00+00'
-LEFT JOIN accounts a ON a.id = l.user_id
-LEFT JOIN posts rt ON rt.retweeted_status_id = p.id
-WHERE l.list_name = 'landtag_abgeordnete'
-GROUP BY l.user_id, a.screen_name, day ORDER BY day, retweets DESC, user_id
-"""
-
-LIST_TOP_RETWEETED_SQL = """
-SELECT a.screen_name, l.user_id, count(DISTINCT p.id) AS tweets, count(rt.id) AS retweets
-FROM list_members l
-JOIN posts p ON p.user_id = l.user_id
-LEFT JOIN accounts a ON a.id = l.user_id
-LEFT JOIN posts rt ON rt.retweeted_status_id = p.id
-WHERE l.list_name = 'politiker_ranking'
-GROUP BY l.user_id, a.screen_name ORDER BY retweets DESC, user_id LIMIT 10
-"""

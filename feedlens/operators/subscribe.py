@@ -46,8 +46,8 @@ def track_terms(sheet: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     return capped.select(F.row_number().over(w).cast("int").alias("position"), "term")
 
 
-def collect_terms(terms: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
-    rows = terms.orderBy("position").limit(max_terms).collect()
+def collect_terms(terms: DataFrame) -> list[str]:
+    rows = terms.orderBy("position").collect()
     return [r["term"] for r in rows]
 
 
@@ -162,16 +162,13 @@ def search_terms(searches: DataFrame) -> DataFrame:
     return active.select("name", F.explode("terms").alias("term"))
 
 
-def search_backfill(valid: DataFrame, searches: DataFrame, min_id: int, lang: str = "de",
-                    max_terms: int = 10000) -> DataFrame:
+def search_backfill(valid: DataFrame, searches: DataFrame, min_id: int, lang: str = "de") -> DataFrame:
     """First delivery of each archived status matching an active search, back to ``min_id``.
 
     Returns (id, created_at, searches, line fields) with ``searches`` the
     sorted distinct names of the matching searches.
     """
-    pairs = search_terms(searches).limit(max_terms + 1).collect()
-    if len(pairs) > max_terms:
-        raise ValueError(f"more than {max_terms} search terms")
+    pairs = search_terms(searches).collect()
     first = first_deliveries(valid.filter((F.col("msg.id") >= F.lit(min_id))
                                           & (F.col("msg.lang") == lang)))
     first = first.withColumn("_toks", status_tokens())

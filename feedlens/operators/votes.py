@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.timefmt import instant_literal, parse_instant
 from feedlens.operators.ingest import VERDICT_LINES_SQL
-from feedlens.session import spread
 
 MAX_LENGTH = 84600
 DEFAULT_LENGTH = 7200
 MIN_FREQ = 10
-# Largest poll definition table turned into literal needles.
-MAX_POLL_RULES = 5000
 
 
 def poll_rules(sheet: DataFrame) -> DataFrame:
@@ -56,9 +53,7 @@ def poll_rules(sheet: DataFrame) -> DataFrame:
 def collect_poll_rules(rules: DataFrame, event: str | None = None) -> list:
     if event is not None:
         rules = rules.filter(F.col("event") == event)
-    rows = rules.limit(MAX_POLL_RULES + 1).collect()
-    if len(rows) > MAX_POLL_RULES:
-        raise ValueError(f"more than {MAX_POLL_RULES} poll tags")
+    rows = rules.collect()
     return sorted(rows, key=lambda r: (r["event"], r["tag"]))
 
 
@@ -76,7 +71,7 @@ def vote_rows(df: DataFrame, rules: list, id_col: str = "id", text_col: str = "t
         votes = F.array().cast("array<struct<event:string,tag:string,sentiment:int>>")
     else:
         votes = F.array_compact(F.array(*pieces))
-    out = spread(df).select(F.col(id_col).alias("status_id"), F.explode(votes).alias("v"),
+    out = df.select(F.col(id_col).alias("status_id"), F.explode(votes).alias("v"),
                     F.col(time_col).alias("created_at"))
     return out.select("status_id", "v.event", "v.tag", F.col("v.sentiment").cast("int").alias("sentiment"),
                       "created_at")

@@ -120,38 +120,3 @@ def backfill(spark: SparkSession, data_dir: str, searches: DataFrame, min_id: in
     ingest_batch(recovered.select("arrival_seq", "received_at", "line"), t.posts, t.accounts,
                  AppendStore(spark, os.path.join(root, "store")), batch_id=0)
     return recovered.select("id", "created_at", "searches")
-
-
-def _category(sql: str, old: str, new: str) -> str:
-    return sql.replace(f"'{old}'", f"'{new}'")
-
-
-def _count(sql: str) -> str:
-    return f"(SELECT count(*) FROM ({sql}) q)"
-
-
-def _report_export_sql() -> str:
-    files = [
-        ("parteien.csv", "csv", reports.TAG_DAILY_SQL),
-        ("themen.csv", "csv", _category(reports.TAG_DAILY_SQL, "Parteien", "Themen")),
-        ("hashtags_de.csv", "csv", reports.TOP_HASHTAGS_SQL),
-        ("parteien_laender.csv", "csv", geo.TAG_STATE_SHARE_SQL),
-        ("parteien_woche.csv", "csv", reports.TAG_WEEKLY_TOTALS_SQL),
-        ("parteien_woche.json", "json", reports.TAG_WEEKLY_TOTALS_SQL),
-        ("personen_monat.csv", "csv", _category(reports.TAG_DAILY_RECENT_SQL, "Parteien", "Personen")),
-    ]
-    return " UNION ALL ".join(f"SELECT '{f}' AS filename, '{fmt}' AS format, {_count(q)} AS rows"
-                              for f, fmt, q in files)
-
-
-def _leaderboard_export_sql() -> str:
-    queries = {"aktivitaet.json": leaderboards.TOP_MEMBERS_TIMELINE_SQL, "mentions.json": leaderboards.TOP_PEOPLE_TIMELINE_SQL,
-               "themen.json": leaderboards.TOP_TOPICS_TIMELINE_SQL}
-    return " UNION ALL ".join(
-        f"SELECT '{f}' AS filename, '{title}' AS title, '{desc}' AS description, {_count(queries[f])} AS rows"
-        for f, title, desc in LEADERBOARDS)
-
-
-# Manifests of the two exports: each file with the row count of its report.
-REPORT_EXPORT_SQL = _report_export_sql()
-LEADERBOARD_EXPORT_SQL = _leaderboard_export_sql()

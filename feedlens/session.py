@@ -14,7 +14,7 @@ import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every feedlens job relies on: UTC days, adaptive execution with
 # skew splitting, and Arrow for the one vectorised UDF.
@@ -104,34 +104,6 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
-# Inputs scanned as at most this many splits count as small (a few GB at most).
-SMALL_INPUT_SPLITS = 64
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over all cores before CPU-heavy work.
-
-    A small table in one unsplittable file (one Parquet row group) scans as a
-    single partition, which would run JSON parsing, rule matching or text
-    normalisation in one task. Only inputs with fewer partitions than cores
-    and at most ``SMALL_INPUT_SPLITS`` splits are spread, so the extra
-    shuffle is at most a few GB; larger inputs already have their
-    parallelism and pass through untouched, as do streams (their
-    micro-batches are spread when a ``foreachBatch`` sink parses them).
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep their plan.
-        return df
-    if splits >= cores or splits > SMALL_INPUT_SPLITS:
-        return df
-    return df.repartition(cores)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
@@ -142,6 +114,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

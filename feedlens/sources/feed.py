@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.timefmt import wire_timestamp
-from feedlens.session import spread
 from feedlens.schemas import CORRUPT_COLUMN, MESSAGE_DDL
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
@@ -34,8 +33,10 @@ def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     whereas a plain projection would be inlined into the filter and parse
     every line twice.
     """
-    parsed = F.from_json(F.col(line_col), MESSAGE_DDL, _JSON_OPTIONS)
-    return spread(lines).select("*", F.explode(F.array(parsed)).alias("msg"))
+    # from_json fills the fields read before a cut; a line that isn't whole has no message.
+    whole = F.try_parse_json(F.col(line_col)).isNotNull()
+    parsed = F.when(whole, F.from_json(F.col(line_col), MESSAGE_DDL, _JSON_OPTIONS))
+    return lines.select("*", F.explode(F.array(parsed)).alias("msg"))
 
 
 def has_id() -> Column:

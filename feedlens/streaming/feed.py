@@ -21,8 +21,7 @@ from feedlens.operators.feed_job import ingest_batch
 from feedlens.functions.timefmt import wire_timestamp
 from feedlens.operators.ingest import doc_rows, latest_documents, valid_lines
 from feedlens.operators.votes import collect_poll_rules, vote_rows
-from feedlens.schemas import (ACCOUNTS_DDL, DOCS_DDL, FEED_LINES_DDL, HASHTAGS_DDL, MENTIONS_DDL,
-                              POSTS_DDL, RAW_DDL, URLS_DDL, VOTES_DDL)
+from feedlens.schemas import DOCS_DDL, FEED_LINES_DDL, POSTS_DDL, VOTES_DDL
 from feedlens.sources.feed import parse_feed
 from feedlens.sources.store import AppendStore
 
@@ -45,38 +44,18 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 # ---------------------------------------------------------------- ingest
 
-# Tables of the ingest store, with their schemas, for compaction.
-INGEST_TABLES = {"posts": POSTS_DDL, "accounts": ACCOUNTS_DDL, "raw": RAW_DDL, "urls": URLS_DDL,
-                 "hashtags": HASHTAGS_DDL, "mentions": MENTIONS_DDL}
-
-
-def compact_settled(store: AppendStore, tables: dict[str, str], batch_id: int, every: int | None) -> None:
-    """Every ``every`` batches, compact the batches before this one.
-
-    When micro-batch ``batch_id`` runs, all earlier batches are committed in
-    the source checkpoint and will not be replayed, so they are settled.
-    """
-    if not every or batch_id == 0 or batch_id % every:
-        return
-    for name, ddl in tables.items():
-        store.compact(name, ddl, batch_id - 1)
-
-
 def start_ingest(stream: DataFrame, posts: DataFrame, accounts: DataFrame, root: str,
                  checkpoint: str, available_now: bool = True,
-                 processing_time: str | None = None, name: str | None = None,
-                 compact_every: int | None = None) -> StreamingQuery:
+                 processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
     """Continuously shred the feed into the store under ``root``.
 
     Seen status and account ids are the stored tables plus every earlier
-    batch of the store, so they are remembered across restarts. With
-    ``compact_every``, settled batches are compacted periodically.
+    batch of the store, so they are remembered across restarts.
     """
     spark = stream.sparkSession
     store = AppendStore(spark, root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        compact_settled(store, INGEST_TABLES, batch_id, compact_every)
         ingest_batch(batch, posts, accounts, store, batch_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -92,13 +71,12 @@ def ingested_posts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- documents
 
 def start_doc_upsert(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                     processing_time: str | None = None, compact_every: int | None = None) -> StreamingQuery:
+                     processing_time: str | None = None) -> StreamingQuery:
     """Keep the latest document per id: each batch writes its per-id latest
     documents; the table is the latest per id over all batches."""
     store = AppendStore(stream.sparkSession, root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        compact_settled(store, {"doc_versions": DOCS_DDL}, batch_id, compact_every)
         store.append("doc_versions", latest_documents(doc_rows(parse_feed(batch))), batch_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -110,8 +88,8 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return latest_documents(AppendStore(spark, root).read("doc_versions", DOCS_DDL))
 
 
-def compact_documents(spark: SparkSession, root: str, path: str) -> str:
-    """Write the current document table as one snapshot (for readers and compaction)."""
+def snapshot_documents(spark: SparkSession, root: str, path: str) -> str:
+    """Write the current document table as one snapshot for readers."""
     documents(spark, root).write.mode("overwrite").parquet(path)
     return path
 

@@ -28,16 +28,6 @@ def sf0001():
     return os.path.join(data_root(), "sf0.001")
 
 
-def data_dirs():
-    """The scales the differential tests run on: sf0.01 and the odd copy."""
-    root = data_root()
-    dirs = [os.path.join(root, "sf0.01")]
-    odd = os.path.join(root, "odd")
-    if os.path.isdir(odd):
-        dirs.append(odd)
-    return dirs
-
-
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="feedlens-test-")

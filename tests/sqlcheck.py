@@ -19,6 +19,12 @@ def data_root() -> str:
     return root
 
 
+def data_dirs() -> list[str]:
+    """The scales the differential tests run on: sf0.01 and the odd copy."""
+    dirs = [os.path.join(data_root(), name) for name in ("sf0.01", "odd")]
+    return [d for d in dirs if os.path.isdir(d)]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -1,4 +1,4 @@
-"""The append store: retried batches, reads before a batch, compaction."""
+"""The append store: retried batches, reads before a batch."""
 
 import os
 
@@ -7,7 +7,7 @@ from feedlens.sources.store import AppendStore
 DDL = "k bigint, v string"
 
 
-def test_retry_replaces_and_compaction_keeps_rows(spark, tmp_dir):
+def test_retry_replaces_a_batch(spark, tmp_dir):
     store = AppendStore(spark, os.path.join(tmp_dir, "store"))
     for b in range(4):
         store.append("t", spark.createDataFrame([(b, f"x{b}"), (b, f"y{b}")], DDL), b)
@@ -15,11 +15,3 @@ def test_retry_replaces_and_compaction_keeps_rows(spark, tmp_dir):
     before = sorted(tuple(r) for r in store.read("t", DDL).collect())
     assert len(before) == 7 and (1, "retry") in before
     assert store.read("t", DDL, before=2).count() == 3
-    store.compact("t", DDL, upto=2)
-    assert store.compacted_upto("t") == 2
-    assert sorted(tuple(r) for r in store.read("t", DDL).collect()) == before
-    assert store.read("t", DDL, before=2).count() == 3
-    store.append("t", spark.createDataFrame([(4, "z")], DDL), 4)
-    assert store.read("t", DDL).count() == 8
-    store.compact("t", DDL, upto=4)
-    assert sorted(tuple(r) for r in store.read("t", DDL).collect()) == sorted(before + [(4, "z")])

@@ -2,7 +2,6 @@
 
 import os
 
-import pytest
 
 from feedlens.operators import ingest as ops
 from feedlens.operators import votes
@@ -41,8 +40,7 @@ def chunks():
     return first, second
 
 
-@pytest.mark.parametrize("compact_every", [None, 1])
-def test_ingest_and_documents_survive_a_restart(spark, tmp_dir, compact_every):
+def test_ingest_and_documents_survive_a_restart(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     first, second = chunks()
     posts, accounts = spark.createDataFrame([], POSTS_DDL), spark.createDataFrame([], ACCOUNTS_DDL)
@@ -51,19 +49,18 @@ def test_ingest_and_documents_survive_a_restart(spark, tmp_dir, compact_every):
     for part, rows in enumerate((first, second)):
         land(spark, landing, part, rows)
         src = streams.feed_stream(spark, os.path.join(landing, "*"), files_per_trigger=1)
-        streams.start_ingest(src, posts, accounts, root, ckpt, compact_every=compact_every).awaitTermination()
-        streams.start_doc_upsert(src, droot, dckpt, compact_every=compact_every).awaitTermination()
+        streams.start_ingest(src, posts, accounts, root, ckpt).awaitTermination()
+        streams.start_doc_upsert(src, droot, dckpt).awaitTermination()
     got = sorted((r["id"], r["retweet_count"]) for r in streams.ingested_posts(spark, root).collect())
     assert got == [(1, None), (2, None), (3, None)]
     docs = {r["id"]: r["retweet_count"] for r in streams.documents(spark, droot).collect()}
     assert docs == {1: 5, 2: None, 3: None}
-    snapshot = streams.compact_documents(spark, droot, os.path.join(tmp_dir, "docs-snapshot"))
+    snapshot = streams.snapshot_documents(spark, droot, os.path.join(tmp_dir, "docs-snapshot"))
     assert {r["id"]: r["retweet_count"] for r in spark.read.parquet(snapshot).collect()} == docs
     from feedlens.sources.store import AppendStore
     store = AppendStore(spark, root)
     assert store.read("hashtags", "status_id bigint, text string, index_begin int, index_end int").count() == 1
     assert store.read("raw", "arrival_seq bigint, id bigint, json string").count() == 4
-    assert store.compacted_upto("posts") == (0 if compact_every else None)
 
 
 def test_live_buckets_centre_labels_and_count_each_status_once(spark, tmp_dir):
