@@ -262,7 +262,7 @@ def status_doc_upsert(feed_lines: DataFrame, existing_docs: DataFrame | None = N
 # DuckDB's JSON functions over feed_lines; the verdict follows the same tests in the same order.
 
 _INT = "('BIGINT', 'UBIGINT')"
-_WIRE_RE = r"^[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+_WIRE_RE = r"^[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+]0000 [0-9]{4}$"
 
 
 def _wire_sql(expr: str) -> str:
@@ -279,16 +279,16 @@ WITH j AS (
   SELECT *,
     CASE
       WHEN doc IS NULL
-        OR coalesce(json_type(doc, '$.id'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
-        OR coalesce(json_type(doc, '$.retweet_count'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
-        OR coalesce(json_type(doc, '$.favorite_count'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
-        OR coalesce(json_type(doc, '$.user.id'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+        OR coalesce(json_type(doc, '$.id'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+        OR coalesce(json_type(doc, '$.retweet_count'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+        OR coalesce(json_type(doc, '$.favorite_count'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+        OR coalesce(json_type(doc, '$.user.id'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
         THEN 'unparsable'
-      WHEN coalesce(json_type(doc, '$.id'), 'NULL') = 'NULL' THEN 'no_id'
+      WHEN coalesce(json_type(doc, '$.id'), 'NULL') IN ('NULL', 'DOUBLE') THEN 'no_id'
       WHEN json_extract_string(doc, '$.id_str') IS NULL OR json_extract_string(doc, '$.text') IS NULL
         OR json_extract_string(doc, '$.source') IS NULL OR json_extract_string(doc, '$.created_at') IS NULL
         OR coalesce(json_type(doc, '$.user'), 'NULL') = 'NULL'
-        OR coalesce(json_type(doc, '$.user.id'), 'NULL') = 'NULL'
+        OR coalesce(json_type(doc, '$.user.id'), 'NULL') IN ('NULL', 'DOUBLE')
         OR json_extract_string(doc, '$.user.screen_name') IS NULL
         OR ({_wire_sql("json_extract_string(doc, '$.created_at')")}) IS NULL
         THEN 'missing_field'

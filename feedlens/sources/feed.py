@@ -4,9 +4,9 @@
 original line untouched (re-serialising would drop null fields and change
 escapes) and adds the typed message as a struct column ``msg``.
 
-A line whose JSON is malformed, or whose values have the wrong JSON type (an
-id or counter written as text), is flagged in ``msg._corrupt_record``; the
-parser never stops on it.
+A line that isn't one whole JSON value has no message. Values of an unexpected
+JSON type (an id written as text) are null and flagged in
+``msg._corrupt_record``; the parser never stops on them.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLU
 UNPARSABLE = "unparsable"
 NO_ID = "no_id"
 MISSING_FIELD = "missing_field"
+# Fields that must be JSON numbers unless they are absent or null.
+NUMBER_FIELDS = ("id", "retweet_count", "favorite_count", "user.id")
 
 
 def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -33,8 +35,11 @@ def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     whereas a plain projection would be inlined into the filter and parse
     every line twice.
     """
-    # from_json fills the fields read before a cut; a line that isn't whole has no message.
-    whole = F.try_parse_json(F.col(line_col)).isNotNull()
+    # from_json fills the fields read before a cut, and the parsers ignore what follows a value. Only a line
+    # that is one whole value can stand both as an array's element and as an object's field.
+    line = F.col(line_col)
+    whole = (F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+             & F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull())
     parsed = F.when(whole, F.from_json(F.col(line_col), MESSAGE_DDL, _JSON_OPTIONS))
     return lines.select("*", F.explode(F.array(parsed)).alias("msg"))
 
@@ -44,6 +49,19 @@ def has_id() -> Column:
     return F.col("msg.id").isNotNull()
 
 
+def _misread() -> Column:
+    """The line is no object, or has a value other than a number where ``NUMBER_FIELDS`` asks for one.
+
+    Other fields of an unexpected type are null in ``msg`` and don't count against the line.
+    """
+    record = F.col(f"msg.{CORRUPT_COLUMN}")
+    wrong = ~record.rlike(r"^\s*\{")
+    for name in NUMBER_FIELDS:
+        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(record), f"$.{name}", "variant"))
+        wrong = wrong | ~F.coalesce(kind, F.lit("VOID")).rlike("^(VOID|BIGINT|DECIMAL|DOUBLE)")
+    return record.isNotNull() & wrong
+
+
 def reject_reason() -> Column:
     """First failing test of a parsed line, or null for a complete status."""
     m = "msg"
@@ -53,7 +71,7 @@ def reject_reason() -> Column:
     for c in required:
         missing = missing | F.col(c).isNull()
     missing = missing | wire_timestamp(F.col(f"{m}.created_at")).isNull()
-    return (F.when(F.col("msg").isNull() | F.col(f"{m}.{CORRUPT_COLUMN}").isNotNull(), F.lit(UNPARSABLE))
+    return (F.when(F.col("msg").isNull() | _misread(), F.lit(UNPARSABLE))
             .when(F.col(f"{m}.id").isNull(), F.lit(NO_ID))
             .when(missing, F.lit(MISSING_FIELD)))
 
