@@ -108,7 +108,9 @@ def raw_archive(spark: SparkSession, raw: DataFrame, out_dir: str, batch_size: i
     archived = numbered.filter(F.col("batch") < F.lit(full))
     firsts = archived.filter(F.col("idx") % F.lit(batch_size) == 0).select(
         "batch", F.col("id").alias("min_id"))
-    archived = archived.join(firsts, "batch").select("min_id", "id", "json", "arrival_seq")
+    # A task gets whole batches, which are of a fixed size, and writes each in order.
+    archived = (archived.repartition("batch").join(firsts, "batch").select("min_id", "id", "json", "arrival_seq")
+                .sortWithinPartitions("min_id", "id", "json"))
     remaining = numbered.filter(F.col("batch") >= F.lit(full)).select("arrival_seq", "id", "json")
     archived.select("min_id", "json").write.mode("overwrite").partitionBy("min_id").text(
         os.path.join(out_dir, "archive"))

@@ -22,6 +22,17 @@ def test_archive_keeps_every_row(spark, tmp_dir):
     assert sorted(r["value"] for r in lines) == sorted(j for _, j in ordered[10:20])
 
 
+def test_archived_lines_lie_in_id_order(spark, tmp_dir):
+    rows = [(i, i * 7919 % 5000, f'{{"n":{i}}}') for i in range(5000)]
+    raw = spark.createDataFrame(rows, "arrival_seq bigint, id bigint, json string")
+    ops.raw_archive(spark, raw, tmp_dir, batch_size=1000, partitions=7)
+    by_id = [line for _, line in sorted((r[1], r[2]) for r in rows)]
+    for first in range(0, 5000, 1000):
+        parts = sorted(glob.glob(os.path.join(tmp_dir, "archive", f"min_id={first}", "part-*")))
+        lines = [line for p in parts for line in open(p, encoding="utf-8").read().splitlines()]
+        assert lines == by_id[first:first + 1000]
+
+
 def test_number_in_order_is_a_dense_ranking(spark):
     df = spark.range(0, 1000).selectExpr("(id * 7919) % 1000 as k")
     numbered = ops.number_in_order(spark, df, ["k"], 7)
