@@ -5,7 +5,6 @@ the JVM (``java.util.regex.Pattern.compile`` through ``try_reflect``, so a
 bad pattern gives null rather than an error), collected once, and turned
 into literal ``rlike`` predicates: Spark compiles a literal pattern once per
 task, and all rules are evaluated in a single projection over the posts.
-The size of the collected table is checked.
 """
 
 from __future__ import annotations
@@ -55,8 +54,12 @@ def by_regex(rules: list[Rule]) -> "OrderedDict[str, list[Rule]]":
     return grouped
 
 
-def rule_matches(rules: list[Rule], fields: list[Column], flags: str = "") -> Column:
-    """Array of struct(category, tag, regex) of the rules matching any field."""
+def rule_matches(rules: list[Rule], fields: list[Column], flags: str = "",
+                 only: dict[str, Column] | None = None) -> Column:
+    """Array of struct(category, tag, regex) of the rules matching any field.
+
+    ``only`` may give a condition for a regex; where it fails, the regex isn't run.
+    """
     pieces = []
     for regex, rs in by_regex(rules).items():
         pattern = flags + regex
@@ -64,6 +67,8 @@ def rule_matches(rules: list[Rule], fields: list[Column], flags: str = "") -> Co
         for f in fields:
             m = F.coalesce(f.rlike(pattern), F.lit(False))
             hit = m if hit is None else (hit | m)
+        if only and regex in only:
+            hit = only[regex] & hit
         for r in rs:
             pieces.append(F.when(hit, F.struct(F.lit(r.category).alias("category"),
                                                F.lit(r.tag).alias("tag"),

@@ -40,18 +40,19 @@ def window_posts(posts: DataFrame, as_of, lang: str | None = "de", days: int | N
 
 
 def _rule_hits(posts: DataFrame, accounts: DataFrame, rules, how: str, flags: str,
-               prepare=None, carry=()) -> DataFrame:
+               prepare=None, carry=(), only=None) -> DataFrame:
     """(id, hits, *carry): rules matching a post's text or its author's names.
 
     Author names belong to the account, so they are matched once per account
     and the hits joined to the posts by ``user_id``; a prolific author's
     names are not matched again for every post, and only accounts that wrote
     one of the posts are matched at all. ``prepare`` maps a string column
-    before matching (the normaliser for case-sensitive matching).
+    before matching (the normaliser for case-sensitive matching). ``only`` limits
+    the posts whose text a regex is run on.
     """
     prep = prepare or (lambda c: c)
     text_hits = posts.select("id", "user_id", *carry,
-                             rule_matches(rules, [prep(F.col("text"))], flags).alias("_t"))
+                             rule_matches(rules, [prep(F.col("text"))], flags, only).alias("_t"))
     authors = posts.select(F.col("user_id").alias("_uid")).distinct()
     writers = accounts.join(authors, accounts["id"] == authors["_uid"], "left_semi")
     author_hits = writers.select(
@@ -79,8 +80,11 @@ def classify_regex(posts: DataFrame, accounts: DataFrame, rules: DataFrame, as_o
     p = window_posts(posts, as_of, lang, days)
     if marks and rule_list and all(r.regex in marks for r in rule_list):
         p = p.filter(F.col("id") > F.lit(min(marks[r.regex] for r in rule_list)))
-    tagged = _explode_hits(_rule_hits(p, accounts, rule_list, "left", IGNORE_CASE_FLAGS, carry=carry), carry)
+    above = {regex: F.col("id") > F.lit(mark) for regex, mark in (marks or {}).items()}
+    hits = _rule_hits(p, accounts, rule_list, "left", IGNORE_CASE_FLAGS, carry=carry, only=above)
+    tagged = _explode_hits(hits, carry)
     if marks:
+        # Matches of an author's names are found once for all of the author's posts.
         floors = F.create_map(*[x for rx, m in sorted(marks.items()) for x in (F.lit(rx), F.lit(m))])
         floor = F.element_at(floors, F.col("regex"))
         tagged = tagged.filter(floor.isNull() | (F.col("status_id") > floor))
