@@ -4,13 +4,15 @@ data widens the filter for later traffic.
 
 The reload is keyed on the feed's own clock (the period, an hour by
 default, of the newest ``received_at`` in a micro-batch), so a replay after
-a restart reloads at the same points. Each reload writes the capped follow
-set as a small table of the store; the batches of that period broadcast it
-into the filter.
+a restart reloads at the same points. Each reload writes the terms and the
+capped follow set as small tables of the store; all batches of that period
+filter by these, also after a restart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,30 +40,38 @@ def current_follow_set(sheet: DataFrame, lists: DataFrame, posts: DataFrame, acc
     return dragnet_follow_set(base, dragnet_candidates(m, a, p))
 
 
-def start_subscription_refresh(stream: DataFrame, sheet: DataFrame, lists: DataFrame, posts: DataFrame,
+def start_subscription_refresh(stream: DataFrame, read_sheet: Callable[[], DataFrame], lists: DataFrame, posts: DataFrame,
                                accounts: DataFrame, mentions: DataFrame, root: str, checkpoint: str,
                                lang: str | None = "de", dragnet: bool = True,
                                available_now: bool = True, every_seconds: int = 3600) -> StreamingQuery:
     """Filter the feed stream, store accepted statuses, reload the filter every period.
 
     Periods are aligned multiples of ``every_seconds`` of ``received_at``
-    (hours by default); a batch reaching a new period reloads first.
+    (hours by default); a batch reaching a new period reloads first, from the
+    sheet that ``read_sheet`` gives then.
     """
     spark = stream.sparkSession
     store = AppendStore(spark, root)
-    terms = collect_terms(track_terms(sheet))
-    loaded: dict = {"period": None, "batch": None}
+
+    def reload(period: int, batch_id: int) -> None:
+        sheet = read_sheet()
+        store.append("terms", track_terms(sheet), batch_id)
+        store.append("follow_sets", current_follow_set(sheet, lists, posts, accounts, mentions, store,
+                                                       batch_id, dragnet), batch_id)
+        store.append("reloads", spark.range(1).select(F.lit(period).cast("bigint").alias("period")), batch_id)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         period = F.floor(F.unix_seconds("received_at") / F.lit(every_seconds))
         current = batch.agg(F.max(period).alias("p")).first()["p"]
         if current is None:
             return
-        if loaded["batch"] is None or current != loaded["period"]:
-            store.append("follow_sets", current_follow_set(sheet, lists, posts, accounts, mentions, store,
-                                                           batch_id, dragnet), batch_id)
-            loaded["period"], loaded["batch"] = current, batch_id
-        followed = store.read_batch("follow_sets", loaded["batch"])
+        last = (store.read("reloads", "period bigint", before=batch_id, keep_batch=True)
+                .orderBy(F.desc("batch")).first())
+        loaded = last["batch"] if last and last["period"] == current else batch_id
+        if loaded == batch_id:
+            reload(current, batch_id)
+        terms = collect_terms(store.read_batch("terms", loaded))
+        followed = store.read_batch("follow_sets", loaded)
         flags = (subscription_flags(valid_lines(batch), terms, followed, lang)
                  .filter(F.col("by_track") | F.col("by_follow")))
         store.append("accepted", flags.select("arrival_seq", F.col("msg.id").alias("id"),

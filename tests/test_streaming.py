@@ -8,6 +8,7 @@ from feedlens.operators import votes
 from feedlens.operators.dragnet import replay_hourly
 from feedlens.schemas import ACCOUNTS_DDL, MENTIONS_DDL, POSTS_DDL
 from feedlens.streaming import feed as streams
+from feedlens.streaming import subscription
 
 from test_ingest import status_line
 
@@ -95,6 +96,23 @@ def test_fanout_votes_equal_batch_votes(spark, tmp_dir):
     assert got == [(1, 1), (2, -1), (3, -1), (3, 1)]
 
 
+def test_live_filter_takes_new_terms_with_the_next_hour(spark, tmp_dir):
+    """The sheet changes within an hour, and the stream is restarted after each chunk."""
+    landing, root, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "store", "ckpt"))
+    posts, accounts = spark.createDataFrame([], POSTS_DDL), spark.createDataFrame([], ACCOUNTS_DDL)
+    mentions, lists = spark.createDataFrame([], MENTIONS_DDL), spark.createDataFrame([], LISTS)
+    chunks = [("alt", "18:05:00", ["alt"]), ("neu", "18:30:00", ["alt", "neu"]), ("neu", "19:01:00", ["alt", "neu"])]
+    n = 0
+    for part, (term, time, texts) in enumerate(chunks):
+        land(spark, landing, part, [(n + i, f"2025-02-26 {time}", status_line(n + i + 1, text=text)) for i, text in enumerate(texts)])
+        n += len(texts)
+        sheet = spark.createDataFrame([(1, "track", term, None)], SHEET)
+        src = streams.feed_stream(spark, os.path.join(landing, "*"), files_per_trigger=1)
+        subscription.start_subscription_refresh(src, lambda sheet=sheet: sheet, lists, posts, accounts, mentions,
+                                                root, ckpt, lang=None, dragnet=False).awaitTermination()
+    assert sorted(r["id"] for r in subscription.accepted(spark, root).collect()) == [1, 2, 5]
+
+
 def test_dragnet_widens_from_accepted_statuses(spark, tmp_dir):
     """Account 50 is mentioned five times in storage; a followed author's post
     in hour 0 mentions it a sixth time, so its own posts pass from hour 1 on."""
