@@ -24,8 +24,8 @@ from feedlens.llm.slots import bits, slot_of, with_flag
 from feedlens.session import new_work_dir
 
 SIGNED_DDL = "signature bigint, salt int, doc bigint, leader bigint, leads boolean"
-# Pairs of texts that a worker unpacks at once.
-AT_ONCE = 500
+# Bytes of text that a worker unpacks at once; one longer pair is taken alone.
+AT_ONCE = 4 << 20
 # 64-bit words of a sketch, and of a folded one, which goes with every signature of a document.
 WORDS, FOLDED = SKETCH_BITS // 64, 8
 # Documents that meet their leader in one batch are dealt to so many groups of their own.
@@ -90,17 +90,25 @@ def _similar(pairs: DataFrame, texts: DataFrame, features: DataFrame, words: int
 
     @arrow_udf("binary")
     def packed(text: pa.Array) -> pa.Array:
-        return pa.array([zlib.compress(t, 1) for t in text.fill_null("").cast(pa.binary()).to_pylist()], pa.binary())
+        """Each text's size in 8 bytes, and the text compressed."""
+        given = text.fill_null("").cast(pa.binary()).to_pylist()
+        return pa.array([len(t).to_bytes(8, "little") + zlib.compress(t, 1) for t in given], pa.binary())
+
+    def sizes(data: pa.Array) -> np.ndarray:
+        return np.array([int.from_bytes(t.as_py()[:8], "little") for t in data], np.int64)
 
     def unpacked(data: pa.Array) -> pa.Array:
-        return pa.array([zlib.decompress(t) for t in data.to_pylist()], pa.binary()).cast(pa.string())
+        return pa.array([zlib.decompress(t[8:]) for t in data.to_pylist()], pa.binary()).cast(pa.string())
 
     @arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = [np.zeros(0, bool)]
-        for at in range(0, len(left), AT_ONCE):
-            texts_b = unpacked(right.slice(at, AT_ONCE))
-            for begin, end, a in shingle_sets(unpacked(left.slice(at, AT_ONCE)), words):
+        ends, at = np.cumsum(sizes(left) + sizes(right)), 0
+        while at < len(left):
+            most = AT_ONCE + (ends[at - 1] if at else 0)
+            begun, at = at, max(at + 1, int(np.searchsorted(ends, most, "right")))
+            texts_b = unpacked(right.slice(begun, at - begun))
+            for begin, end, a in shingle_sets(unpacked(left.slice(begun, at - begun)), words):
                 for low, high, b in shingle_sets(texts_b.slice(begin, end - begin), words):
                     first = a.first[low:high + 1]
                     part = a._replace(hashes=a.hashes[first[0]:first[-1]], first=first - first[0])
