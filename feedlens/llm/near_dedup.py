@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from feedlens.llm.components import components
-from feedlens.llm.shingle_sets import SKETCH_BITS, digests, intersections, shingle_sets, signatures, sketches
+from feedlens.llm.shingle_sets import digests, intersections, shingle_sets, signatures, sketches
 from feedlens.llm.shuffles import free_shuffles
 from feedlens.llm.slots import bits, slot_of, with_flag
 from feedlens.session import new_work_dir
@@ -26,8 +26,8 @@ from feedlens.session import new_work_dir
 SIGNED_DDL = "signature bigint, salt int, doc bigint, leader bigint, leads boolean"
 # Bytes of text that a worker unpacks at once; one longer pair is taken alone.
 AT_ONCE = 4 << 20
-# 64-bit words of a sketch, and of a folded one, which goes with every signature of a document.
-WORDS, FOLDED = SKETCH_BITS // 64, 8
+# Most bits of a short sketch, which goes with every signature of a document.
+SHORT_BITS = 512
 # Documents that meet their leader in one batch are dealt to so many groups of their own.
 SALTS = 1 << 16
 
@@ -62,25 +62,31 @@ def _signed(words: int, percent: int):
 
 
 def _features(words: int):
-    @arrow_udf("struct<n: bigint, digest: bigint, sketch: array<bigint>, folded: array<bigint>>")
+    @arrow_udf("struct<n: bigint, digest: bigint, sketch: array<bigint>, short: array<bigint>>")
     def features(text: pa.Array) -> pa.Array:
-        n, digest, sketch = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros((0, WORDS), int)]
+        fields = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        parts = [[pa.array([], kind)] for kind in fields]
         for _, _, sets in shingle_sets(text, words):
-            n.append(np.diff(sets.first))
-            digest.append(digests(sets))
-            sketch.append(sketches(sets))
-        sketch = np.concatenate(sketch)
-        folded = np.bitwise_xor.reduce(sketch.reshape(-1, WORDS // FOLDED, FOLDED), axis=1)
-        lists = [pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (sketch, folded)]
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(n)), pa.array(np.concatenate(digest)), *lists],
-                                          ["n", "digest", "sketch", "folded"])
+            lists = [pa.ListArray.from_arrays(first.astype(np.int32), bits)
+                     for bits, first in (sketches(sets), sketches(sets, SHORT_BITS))]
+            for part, column in zip(parts, [pa.array(np.diff(sets.first)), pa.array(digests(sets)), *lists], strict=True):
+                part.append(column)
+        return pa.StructArray.from_arrays([pa.concat_arrays(p) for p in parts], ["n", "digest", "sketch", "short"])
 
     return features
 
 
 def _possible(sketch: str, percent: int) -> Column:
     """Whether sets ``a`` and ``b`` can be similar by their sizes and sketches."""
-    differ = f"aggregate(zip_with(a.{sketch}, b.{sketch}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+    width = f"least(size(a.{sketch}), size(b.{sketch}))"
+
+    def folded(own: str) -> str:
+        """The sketch at the smaller one's size."""
+        parts = f"transform(sequence(0, size({own}) div {width} - 1), i -> slice({own}, int(i * {width} + 1), {width}))"
+        return f"if(size({own}) = {width}, {own}, reduce({parts}, array_repeat(0L, {width}), (s, p) -> zip_with(s, p, (x, y) -> x ^ y)))"
+
+    one, other = folded(f"a.{sketch}"), folded(f"b.{sketch}")
+    differ = f"aggregate(zip_with({one}, {other}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
     return F.expr(f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent} "
                   f"and {differ} * {100 + percent} <= (a.n + b.n) * {100 - percent}")
 
@@ -142,11 +148,11 @@ def _across(shared: DataFrame, found: DataFrame, features: DataFrame, percent: i
     parts = members.groupBy("signature", "root").count().groupBy("signature").agg(
         F.max_by("root", "count").alias("main"), F.count("*").alias("n_parts")).where("n_parts > 1").drop("n_parts")
     # Every pair has a side that isn't in the signature's largest component.
-    short = features.select("doc", "n", "folded")
-    open_rows = members.join(parts, "signature").join(short, "doc").select("signature", "main", F.struct("doc", "root", "n", "folded").alias("b"))
+    short = features.select("doc", "n", "short")
+    open_rows = members.join(parts, "signature").join(short, "doc").select("signature", "main", F.struct("doc", "root", "n", "short").alias("b"))
     left = open_rows.where("b.root != main").select("signature", F.col("b").alias("a"))
     apart = F.expr("a.root != b.root and (b.root = main or a.doc < b.doc)")
-    return (left.join(open_rows, "signature").where(apart & _possible("folded", percent))
+    return (left.join(open_rows, "signature").where(apart & _possible("short", percent))
             .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct())
 
 

@@ -13,8 +13,6 @@ from feedlens.llm.words import groups, mix, shingles, split_words
 # A set's row number takes the upper 12 bits, so that one sort puts all sets of a group in order.
 ROWS = 1 << 10
 HASH_BITS = np.uint64(52)
-# Bits of a set's sketch.
-SKETCH_BITS = 2048
 
 
 class Sets(NamedTuple):
@@ -54,13 +52,19 @@ def intersections(left: Sets, right: Sets) -> np.ndarray:
     return np.bincount((keys[1:][keys[1:] == keys[:-1]] >> HASH_BITS).astype(int), minlength=len(rows))
 
 
-def sketches(sets: Sets) -> np.ndarray:
-    """64-bit words for each set: for each of 2048 slots, whether an odd number of hashes falls in it.
-    Two sketches differ in no more bits than their sets in hashes."""
-    rows = np.repeat(np.arange(len(sets.first) - 1), np.diff(sets.first))
-    odd = np.bincount(rows * SKETCH_BITS + (sets.hashes % np.uint64(SKETCH_BITS)).astype(int),
-                      minlength=(len(sets.first) - 1) * SKETCH_BITS).astype(np.uint8) & 1
-    return np.packbits(odd).view("<i8").reshape(-1, SKETCH_BITS // 64)
+def sketches(sets: Sets, most: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
+    """A sketch of each set: for each of its slots, whether an odd number of hashes falls in it.
+
+    A set has at least as many slots as hashes: a power of two, from 64 to ``most``. Returns the slots as
+    64-bit words, and where each set's begin. The halves of a sketch combined by exclusive or are the sketch of half the
+    size. Two sketches of one size differ in no more bits than their sets in hashes.
+    """
+    sizes = np.diff(sets.first)
+    slots = np.minimum(64 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64), most)
+    first = np.append(0, np.cumsum(slots))
+    at = np.repeat(first[:-1], sizes) + (sets.hashes.astype(np.int64) & np.repeat(slots - 1, sizes))
+    odd = np.bincount(at, minlength=first[-1]).astype(np.uint8) & 1
+    return np.packbits(odd).view("<i8"), first // 64
 
 
 def digests(sets: Sets) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql.functions import arrow_udf
 
 from feedlens.llm.fm_index import FmIndex
 from feedlens.llm.shuffles import free_shuffles
-from feedlens.llm.words import Words, groups, mix, shingles, split_words
+from feedlens.llm.words import Words, groups, mix, shingles, split_words, whole_runs
 from feedlens.session import new_work_dir
 
 WINDOW = 13
@@ -43,7 +43,7 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A hash of the run at each word, and where whole windows begin."""
-    return shingles(words, SEED)[0], shingles(words, WINDOW)[1]
+    return shingles(words, SEED)[0], whole_runs(words, WINDOW)
 
 
 def _in(bits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -116,14 +116,14 @@ def _earliest(table: pa.Table) -> pa.Table:
     first = np.cumsum(sizes + 1) - sizes - 1
     begins = np.arange(windows.sum()) + np.repeat(first - (np.cumsum(windows) - windows), windows)
     docs = np.repeat(np.asarray(table["doc"]), sizes + 1)[index.order]
-    out = np.empty(len(begins), np.int64)
+    out = np.repeat(np.asarray(table["doc"]), windows)
     for a in range(0, len(begins), 100_000):
-        low, high = index.search(text[begins[a:a + 100_000, None] + np.arange(WINDOW)])
-        distinct, at = np.unique(low, return_inverse=True)
-        last = np.zeros(len(distinct), np.int64)
-        last[at] = high
-        bounds = np.column_stack([distinct, last]).ravel()
-        out[a:a + 100_000] = np.minimum.reduceat(np.append(docs, docs[-1:]), bounds)[::2][at]
+        # Every window is found where it stands; only those found elsewhere too can be in a lower document.
+        low, high = index.search(text[begins[a:a + 100_000, None] + np.arange(WINDOW)], least=2)
+        again = np.flatnonzero(high - low > 1)
+        distinct, one, at = np.unique(low[again], return_index=True, return_inverse=True)
+        bounds = np.column_stack([distinct, high[again][one]]).ravel()
+        out[a + again] = np.minimum.reduceat(np.append(docs, docs[-1:]), bounds)[::2][at]
     return pa.table({"passage": table["passage"], "earliest": pa.ListArray.from_arrays(np.cumsum([0, *windows]).astype(np.int32), out)})
 
 

@@ -101,6 +101,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(mix(sums ^ lengths.astype(np.uint64)), starts, ends, np.searchsorted(starts, offsets), data)
 
 
+def whole_runs(words: Words, n: int) -> np.ndarray:
+    """Whether the run of ``n`` words that begins at each word ends in the same text."""
+    return np.arange(len(words.hashes)) + n <= np.repeat(words.first[1:], np.diff(words.first))
+
+
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each run of ``n`` words that begins at each word, and whether it ends in the same text."""
     total = len(words.hashes)
@@ -109,8 +114,9 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         if n & size:
             out[:max(total - done, 0)] = mix(out[:max(total - done, 0)] + block[done:])
             done += size
+        if done == n:
+            break
         longer = block.copy()
         longer[:max(total - size, 0)] = mix(block[:max(total - size, 0)] * np.uint64(3) + block[size:])
         block, size = longer, 2 * size
-    last = np.repeat(words.first[1:], np.diff(words.first))
-    return out, np.arange(total) + n <= last
+    return out, whole_runs(words, n)
