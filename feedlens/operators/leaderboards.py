@@ -28,12 +28,12 @@ def top_members_timeline(lists: DataFrame, accounts: DataFrame, posts: DataFrame
                   .select(F.col("user_id").alias("_uid")).distinct())
     candidates = (accounts.select("id", "screen_name", "name")
                   .join(member_ids, accounts["id"] == member_ids["_uid"], "left_semi"))
-    rt = retweets_per_original(posts)
 
     def scored(since):
         p = posts.filter(F.col("created_at") > since).select("id", "user_id", "created_at")
         p = p.join(candidates.select(F.col("id").alias("_cid")),
                    p["user_id"] == F.col("_cid"), "left_semi")
+        rt = retweets_per_original(posts, p)
         return (p.join(rt, p["id"] == rt["orig_id"], "left")
                 .select("id", "user_id", "created_at", F.coalesce(F.col("n_rt"), F.lit(0)).alias("n_rt")))
 

@@ -5,9 +5,9 @@ and a member listed twice, or under two owners, has several list rows. The
 reports keep that multiplication: ``retweeted`` counts (list row, post,
 retweet) combinations, while ``tweets`` counts distinct posts.
 
-Scale notes. Retweets are counted per original with a map-side combined
-aggregate before they meet the posts, so a viral post does not fan out
-through a join; posts are then reduced to one row per author (and day)
+Scale notes. Only retweets of the members' posts are counted, per original and
+with a map-side combined aggregate, before they meet the posts, so a viral
+post does not fan out through a join; posts are then reduced to one row per author (and day)
 before the list rows are joined. The list side stays small; the plans
 never join list rows to raw posts.
 """
@@ -42,9 +42,11 @@ def list_replace(lists: DataFrame, ref: str, members: DataFrame) -> DataFrame:
     return keep.select("user_id", "screen_name", "list_user", "list_name").unionByName(fresh)
 
 
-def retweets_per_original(posts: DataFrame) -> DataFrame:
-    """(orig_id, n_rt): captured retweets of each post, made at any time."""
-    return (posts.filter(F.col("retweeted_status_id").isNotNull())
+def retweets_per_original(posts: DataFrame, originals: DataFrame) -> DataFrame:
+    """(orig_id, n_rt): captured retweets of each post of ``originals``, made at any time."""
+    wanted = originals.select(F.col("id").alias("_orig"))
+    return (posts.select("retweeted_status_id")
+            .join(wanted, F.col("retweeted_status_id") == F.col("_orig"), "left_semi")
             .groupBy(F.col("retweeted_status_id").alias("orig_id"))
             .agg(F.count(F.lit(1)).alias("n_rt")))
 
@@ -63,8 +65,8 @@ def _member_posts(posts: DataFrame, rows: DataFrame, since=None) -> DataFrame:
     if since is not None:
         p = p.filter(F.col("created_at") > since)
     p = p.join(member_ids, p["user_id"] == member_ids["_uid"], "left_semi")
-    rt = retweets_per_original(posts)
     p = p.select("id", "user_id", "created_at")
+    rt = retweets_per_original(posts, p)
     return (p.join(rt, p["id"] == rt["orig_id"], "left")
             .select("id", "user_id", "created_at", F.coalesce(F.col("n_rt"), F.lit(0)).alias("n_rt")))
 

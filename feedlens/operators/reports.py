@@ -238,7 +238,10 @@ def latest_statuses(posts: DataFrame, accounts: DataFrame, n: int = 20) -> DataF
     """The newest statuses (by id, which grows with time), each with its author
     nested as one ``user`` object (null fields when the author is not stored)."""
     newest = posts.orderBy(F.col("id").desc()).limit(n)
-    a = accounts.select(*[F.col(c).alias(f"_u_{c}") for c in ACCOUNTS_COLUMNS])
+    # The accounts are reduced to these authors first: a left join alone can't broadcast its left side.
+    authors = newest.select(F.col("user_id").alias("_author")).distinct()
+    a = (accounts.join(F.broadcast(authors), F.col("id") == F.col("_author"), "left_semi")
+         .select(*[F.col(c).alias(f"_u_{c}") for c in ACCOUNTS_COLUMNS]))
     joined = newest.join(a, newest["user_id"] == a["_u_id"], "left")
     user = F.struct(*[F.col(f"_u_{c}").alias(c) for c in ACCOUNTS_COLUMNS])
     return (joined.select(*[c for c in POSTS_COLUMNS if c != "user_id"], user.alias("user"))

@@ -66,15 +66,31 @@ def token_lists(terms: list[str]) -> list[tuple[str, list[str]]]:
     return [(t, term_tokens(t)) for t in terms]
 
 
+def matched_names(tokens: Column, named: list[tuple[str, list[str]]]) -> Column:
+    """Sorted distinct names, of pairs (name, tokens), whose tokens all occur in ``tokens``.
+
+    A status is first reduced to its tokens that any name has, in one pass; so the
+    names are compared with the few that are left.
+    """
+    if not named:
+        return F.array().cast("array<string>")
+
+    def strings(values: list[str]) -> Column:
+        return F.array(*[F.lit(x) for x in values]).cast("array<string>")
+
+    table = F.array(*[F.struct(F.lit(name).alias("name"), strings(toks).alias("toks")) for name, toks in named])
+
+    def names(known: Column) -> Column:
+        hits = F.filter(table, lambda e: F.forall(e["toks"], lambda x: F.array_contains(known, x)))
+        return F.array_sort(F.array_distinct(F.transform(hits, lambda e: e["name"])))
+
+    known = F.array_intersect(tokens, strings(sorted({x for _, toks in named for x in toks})))
+    return F.transform(F.array(known), names)[0]
+
+
 def matched_terms(tokens: Column, terms: list[str]) -> Column:
     """Sorted distinct terms whose tokens all occur in ``tokens``."""
-    if not terms:
-        return F.array().cast("array<string>")
-    table = F.array(*[F.struct(F.lit(t).alias("term"),
-                               F.array(*[F.lit(x) for x in toks]).cast("array<string>").alias("toks"))
-                      for t, toks in token_lists(terms)])
-    hits = F.filter(table, lambda e: F.forall(e["toks"], lambda x: F.array_contains(tokens, x)))
-    return F.array_sort(F.array_distinct(F.transform(hits, lambda e: e["term"])))
+    return matched_names(tokens, token_lists(terms))
 
 
 def track_filter(valid: DataFrame, terms: list[str]) -> DataFrame:
@@ -172,16 +188,7 @@ def search_backfill(valid: DataFrame, searches: DataFrame, min_id: int, lang: st
     first = first_deliveries(valid.filter((F.col("msg.id") >= F.lit(min_id))
                                           & (F.col("msg.lang") == lang)))
     first = first.withColumn("_toks", status_tokens())
-    tokens = F.col("_toks")
-    if not pairs:
-        hit = F.array().cast("array<string>")
-    else:
-        table = F.array(*[F.struct(F.lit(r["name"]).alias("name"),
-                                   F.array(*[F.lit(x) for x in toks]).cast("array<string>").alias("toks"))
-                          for r in pairs for _, toks in token_lists([r["term"]])])
-        hit = F.array_sort(F.array_distinct(F.transform(
-            F.filter(table, lambda e: F.forall(e["toks"], lambda x: F.array_contains(tokens, x))),
-            lambda e: e["name"])))
+    hit = matched_names(F.col("_toks"), [(r["name"], term_tokens(r["term"])) for r in pairs])
     out = first.select(F.col("msg.id").alias("id"),
                        wire_timestamp(F.col("msg.created_at")).alias("created_at"),
                        hit.alias("searches"), "arrival_seq", "received_at", "line", "msg")
