@@ -12,7 +12,7 @@ seconds over a trailing range of ``length`` seconds before ``as_of``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.timefmt import instant_literal, parse_instant
@@ -57,10 +57,9 @@ def collect_poll_rules(rules: DataFrame, event: str | None = None) -> list:
     return sorted(rows, key=lambda r: (r["event"], r["tag"]))
 
 
-def vote_rows(df: DataFrame, rules: list, id_col: str = "id", text_col: str = "text",
-              time_col: str = "created_at") -> DataFrame:
-    """One row per vote: (status_id, event, tag, sentiment, created_at)."""
-    low = F.lower(F.col(text_col))
+def votes_in(text: Column, rules: list) -> Column:
+    """The votes of a text as an array of (event, tag, sentiment)."""
+    low = F.lower(text)
     pieces = []
     for r in rules:
         for needle, sign in ((r["plus_needle"], 1), (r["minus_needle"], -1)):
@@ -68,15 +67,22 @@ def vote_rows(df: DataFrame, rules: list, id_col: str = "id", text_col: str = "t
                                  F.struct(F.lit(r["event"]).alias("event"), F.lit(r["tag"]).alias("tag"),
                                           F.lit(sign).alias("sentiment"))))
     if not pieces:
-        votes = F.array().cast("array<struct<event:string,tag:string,sentiment:int>>")
-    else:
-        votes = F.array_compact(F.array(*pieces))
-    out = df.select(F.col(id_col).alias("status_id"), F.explode(votes).alias("v"),
-                    F.col(time_col).alias("created_at"))
+        return F.array().cast("array<struct<event:string,tag:string,sentiment:int>>")
+    return F.array_compact(F.array(*pieces))
+
+
+def unfold_votes(statuses: DataFrame) -> DataFrame:
+    """One row per vote, (status_id, event, tag, sentiment, created_at), from (id, votes, created_at)."""
+    out = statuses.select(F.col("id").alias("status_id"), F.explode("votes").alias("v"), "created_at")
     return out.select("status_id", "v.event", "v.tag", F.col("v.sentiment").cast("int").alias("sentiment"),
                       "created_at")
 
 
+def vote_rows(statuses: DataFrame, rules: list) -> DataFrame:
+    """One row per vote in statuses (id, text, created_at)."""
+    return unfold_votes(statuses.select("id", votes_in(F.col("text"), rules).alias("votes"), "created_at"))
+
+
 def vote_extract(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """Votes of stored posts for every poll of the sheet."""
     return vote_rows(posts, collect_poll_rules(rules))

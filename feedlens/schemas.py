@@ -50,7 +50,6 @@ LOCATIONS_DDL = (
     "location string, importance double, lat double, lon double, city string, "
     "country string, country_code string, state string"
 )
-VOTES_DDL = "status_id bigint, event string, tag string, sentiment int, created_at timestamp"
 LISTS_DDL = "user_id bigint, screen_name string, list_user string, list_name string"
 REJECTS_DDL = "arrival_seq bigint, id bigint, valid boolean, reason string"
 DOCS_DDL = (

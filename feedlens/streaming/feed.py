@@ -19,12 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators.feed_job import ingest_batch
 from feedlens.functions.timefmt import wire_timestamp
-from feedlens.operators.ingest import doc_rows, latest_documents, valid_lines
-from feedlens.operators.votes import collect_poll_rules, vote_rows
-from feedlens.schemas import DOCS_DDL, FEED_LINES_DDL, POSTS_DDL, VOTES_DDL
+from feedlens.operators.ingest import doc_rows, latest_documents, new_statuses, valid_lines
+from feedlens.operators.votes import collect_poll_rules, unfold_votes, vote_rows, votes_in
+from feedlens.schemas import DOCS_DDL, FEED_LINES_DDL, POSTS_DDL
 from feedlens.sources.feed import parse_feed
 from feedlens.sources.store import AppendStore
 
+VOTED_DDL = "id bigint, votes array<struct<event:string,tag:string,sentiment:int>>, created_at timestamp"
+
 
 def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of feed lines from Parquet files under ``landing``."""
@@ -102,22 +104,29 @@ def _statuses(stream: DataFrame) -> DataFrame:
                                       wire_timestamp(F.col("msg.created_at")).alias("created_at"))
 
 
-def start_vote_log(stream: DataFrame, rules: DataFrame, path: str, checkpoint: str,
+def start_vote_log(stream: DataFrame, rules: DataFrame, root: str, checkpoint: str,
                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Votes of every poll, from the first delivery of each status id.
 
-    Seen ids live in the stream's state store, so a status replayed in a
-    later batch adds nothing; the Parquet sink is exactly-once.
+    Each micro-batch writes the statuses that no earlier one had, with their votes. Of
+    deliveries in one micro-batch the one with the smallest arrival_seq counts.
     """
     chosen = collect_poll_rules(rules)
-    statuses = _statuses(stream).dropDuplicates(["id"])
-    votes = vote_rows(statuses, chosen)
-    writer = votes.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start(path)
+    store = AppendStore(stream.sparkSession, root)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        first = new_statuses(valid_lines(batch), store.read("statuses", VOTED_DDL, before=batch_id))
+        store.append("statuses", first.select(
+            F.col("msg.id").alias("id"), votes_in(F.col("msg.text"), chosen).alias("votes"),
+            wire_timestamp(F.col("msg.created_at")).alias("created_at")), batch_id)
+
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
 
 
-def vote_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(VOTES_DDL).parquet(path)
+def vote_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every vote so far: (status_id, event, tag, sentiment, created_at)."""
+    return unfold_votes(AppendStore(spark, root).read("statuses", VOTED_DDL))
 
 
 def start_vote_buckets(stream: DataFrame, rules: DataFrame, event: str, root: str, checkpoint: str,

@@ -96,6 +96,17 @@ def test_fanout_votes_equal_batch_votes(spark, tmp_dir):
     assert got == [(1, 1), (2, -1), (3, -1), (3, 1)]
 
 
+def test_votes_come_from_the_first_delivery(spark, tmp_dir):
+    """Made-up deliveries of one status whose text changes; the later one stands first in its file."""
+    landing, path, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "votes", "ckpt"))
+    sheet = spark.createDataFrame([(1, "event", "e", "E"), (2, "track", "bu", "BU")], SHEET)
+    land(spark, landing, 0, [(5, "2025-02-16 20:00:05", status_line(1, text="#bu-", created=wire(0))),
+                             (4, "2025-02-16 20:00:04", status_line(1, text="#bu+", created=wire(0)))])
+    src = streams.feed_stream(spark, os.path.join(landing, "*"))
+    streams.start_vote_log(src, votes.poll_rules(sheet), path, ckpt).awaitTermination()
+    assert [(r["status_id"], r["sentiment"]) for r in streams.vote_log(spark, path).collect()] == [(1, 1)]
+
+
 def test_live_filter_takes_new_terms_with_the_next_hour(spark, tmp_dir):
     """The sheet changes within an hour, and the stream is restarted after each chunk."""
     landing, root, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "store", "ckpt"))
