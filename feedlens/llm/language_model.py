@@ -2,44 +2,39 @@
 
 Counts of words and word pairs are gathered over all training texts and rounded down to the steps of
 ``STEPS``. The filter holds each n-gram once for each step up to its count; so asking for step after
-step, until one is missing, gives the count back. The filter has a fixed largest size. If not all n-grams fit
-in it, those of the lowest counts are left out, and words not found in it count as the mean of these.
+step, until one is missing, gives the count back. The filter is parted into sections by the n-grams' hashes. Their
+number grows with the texts and each is as large as its n-grams need, so every n-gram is held at any size of the corpus
+and no worker needs more than one section at a time: the texts' distinct n-grams are sent to the sections and the counts come back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+from feedlens.llm.shuffles import free_shuffles
 from feedlens.llm.words import groups, mix, split_words
-from feedlens.llm.words_in import Wanted
 from feedlens.session import new_work_dir
 
 STEPS = np.array([1, 2, 3, *(int(s * 2**k) for k in range(2, 46) for s in (1, 1.5))])
 PROBES = 8
 BITS_EACH = 16
-# 32 MB; it is built in sections of 128 KB.
-MOST_BITS = 1 << 28
-SECTION_BITS = 1 << 20
-# Words whose exact counts are sent to all workers.
-MOST_COMMON = 500_000
+# There is one section for so many bytes of text.
+SECTION_TEXT = 1 << 21
+# Texts ask for their n-grams' counts in groups of about this many bytes.
+GROUP_TEXT = 1 << 22
 PAIR_WEIGHT = 0.1
 END = mix(np.array([1]))[0]
-COUNTS_DDL = "pair boolean, gram bigint, n bigint"
-
-
-class Counts(NamedTuple):
-    """Bloom filter and what is needed beside it to turn counts into probabilities."""
-
-    sections: np.ndarray
-    n_tokens: int
-    n_words: int
-    rest: float
+# The row of a group's texts has the section -1, its distinct words as grams and each token's place among them as n.
+ASKED_DDL = "group bigint, section int, n_words int, grams binary, n binary, first binary"
+FOUND_DDL = "group bigint, section int, levels binary, n binary, train_tokens bigint, train_words bigint"
+SCORES_DDL = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,140 +51,141 @@ def _pairs(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [(t, _pairs(t, first)) for _, g in groups(batch.column(0)) for t, first in [_tokens(g)]]
-        for pair in (False, True):
-            grams, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(x[pair] for x in found)]), return_counts=True)
-            if pair and len(grams) and grams[0] == 0:
-                grams, n = grams[1:], n[1:]
-            for a in range(0, len(grams), 100_000):
-                part = grams[a:a + 100_000].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), pair)), pa.array(part), pa.array(n[a:a + 100_000])],
-                                                 ["pair", "gram", "n"])
+def _by_section(grams: np.ndarray, n_sections: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the grams by section, the sections that have any, and where each begins in that order, with the total at the end."""
+    section = ((grams >> np.uint64(32)) % np.uint64(n_sections)).astype(np.int32)
+    order = np.argsort(section, kind="stable")
+    found, first = np.unique(section[order], return_index=True)
+    return order, found, np.append(first, len(grams))
 
 
-def _places(grams: np.ndarray, step: int, n_sections: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Section of each gram, and two values that give its places in it for a step."""
+def _places(grams: np.ndarray, step: int, size: int) -> Iterator[np.ndarray]:
+    """Each gram's places for a step in a filter of ``size`` bits, a power of two."""
     value = mix(grams + mix(np.array([step])))
-    return (grams >> np.uint64(40)) % np.uint64(n_sections), value & np.uint64(0xFFFFFFFF), value >> np.uint64(32) | np.uint64(1)
+    for i in range(PROBES):
+        yield (value + np.uint64(i) * (value >> np.uint64(32) | np.uint64(1))) & np.uint64(size - 1)
 
 
-def _probe(sections: np.ndarray, grams: np.ndarray) -> np.ndarray:
+def _build(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A filter that holds each gram for all steps up to its count."""
+    level = np.searchsorted(STEPS, n, "right")
+    bits = np.zeros(1 << int(level.sum() * BITS_EACH).bit_length(), bool)
+    for step in range(1, int(level.max(initial=0)) + 1):
+        for place in _places(grams[level >= step], step, len(bits)):
+            bits[place] = True
+    return bits
+
+
+def _probe(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """The step that each gram's count reaches, from 0 for those not found."""
-    level = np.zeros(len(grams), int)
+    level = np.zeros(len(grams), np.uint8)
     left = np.arange(len(grams))
     for step in range(1, len(STEPS) + 1):
-        section, a, b = _places(grams[left], step, len(sections))
-        for i in range(PROBES):
-            bit = (a + np.uint64(i) * b) % np.uint64(SECTION_BITS)
-            there = sections[section, bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
-            left, section, a, b = left[there], section[there], a[there], b[there]
+        there = np.ones(len(left), bool)
+        for place in _places(grams[left], step, len(bits)):
+            there &= bits[place]
+        left = left[there]
         level[left] = step
         if not len(left):
             break
     return level
 
 
-def _build(counts: DataFrame, n_sections: int) -> np.ndarray:
-    """The filter's sections, each filled by one task. ``counts`` must not hold more than fits."""
-
-    def fill(table: pa.Table) -> pa.Table:
-        grams = np.asarray(table["gram"]).view(np.uint64)
-        level = np.asarray(table["level"])
-        bits = np.zeros(SECTION_BITS, np.uint8)
-        for step in range(1, int(level.max()) + 1):
-            _, a, b = _places(grams[level >= step], step, n_sections)
-            for i in range(PROBES):
-                bits[(a + np.uint64(i) * b) % np.uint64(SECTION_BITS)] = 1
-        return pa.table({"section": table["section"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
-
-    section = F.expr(f"shiftrightunsigned(gram, 40) % {n_sections}")
-    rows = counts.withColumn("section", section).groupBy("section").applyInArrow(fill, "section bigint, bits binary")
-    out = np.zeros((n_sections, SECTION_BITS // 8), np.uint8)
-    for row in rows.toLocalIterator():
-        out[row.section] = np.frombuffer(row.bits, np.uint8)
-    return out
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _look_up(table: pa.Table) -> pa.Table:
+    """Fills one section with what its rows have counted, and answers each row: all grams' levels, and the words' exact counts."""
+    sizes = np.array([len(x) // 8 for x in table["grams"].to_pylist()])
+    ends = np.cumsum(sizes)
+    is_word = np.arange(ends[-1]) - np.repeat(ends - sizes, sizes) < np.repeat(np.asarray(table["n_words"]), sizes)
+    grams, one, at = np.unique(_joined(table["grams"], np.uint64), return_index=True, return_inverse=True)
+    n = np.bincount(at, _joined(table["n"], np.uint32), len(grams)).astype(np.int64)
+    word = is_word[one]
+    # A pair that occurs once says nothing about another text.
+    held = n > np.where(word, 0, 1)
+    levels = _probe(_build(grams[held], n[held]), grams)[at]
+    total = np.zeros((2, len(sizes)), np.int64)
+    total[:, 0] = n[word].sum(), (n[word] > 0).sum()
+    parts = list(zip((ends - sizes).tolist(), ends.tolist(), table["n_words"].to_pylist(), strict=True))
+    return pa.table({
+        "group": table["group"], "section": table["section"], "levels": pa.array([levels[a:b].tobytes() for a, b, _ in parts], pa.binary()),
+        "n": pa.array([n[at[a:a + k]].tobytes() for a, _, k in parts], pa.binary()), "train_tokens": total[0], "train_words": total[1]})
+
+
+def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
     """``docs`` without the text, with the log10 probability of each text as ``score``.
 
     The model learns from the rows for which ``training`` is true. Tokens are words, parted by white space, with A-Z
     folded to lower case, and one end for each text; null texts have the end alone. Also added:
     ``n_tokens``; ``n_known``, those seen in training; ``train_tokens``, all tokens of training; and ``base_score``,
     by exact word counts with one added to each. Columns of ``docs`` with one of these names are
-    replaced. Rows of one id must not be told apart: ids should be distinct and not null.
+    replaced. Each row is scored by itself, whatever its other columns hold.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "language-model")
-    steps = F.array(*(F.lit(int(s)) for s in STEPS))
-    counts = docs.where(training).select(text).mapInArrow(_count, COUNTS_DDL).groupBy("pair", "gram").agg(F.sum("n").alias("n"))
-    # A pair that occurs once says nothing about another text.
-    (counts.where("not pair or n > 1").withColumn("level", F.size(F.filter(steps, lambda s: s <= F.col("n"))))
-     .write.partitionBy("pair").parquet(f"{folder}/counts"))
-    counts = spark.read.schema("gram bigint, n bigint, level int, pair boolean").parquet(f"{folder}/counts")
-    by_level = counts.groupBy("pair", "level").agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
-    words = [r for r in by_level if not r.pair]
-    n_tokens, n_words = sum(r.n for r in words), sum(r.grams for r in words)
-
-    def lowest(rows: list, most: int, each) -> int:
-        """The lowest level from which on all n-grams fit."""
-        level, room = len(STEPS) + 1, most
-        while level > 1 and (room := room - sum(each(r) for r in rows if r.level == level - 1)) >= 0:
-            level -= 1
-        return level
-
-    cut = lowest(by_level, MOST_BITS // BITS_EACH, lambda r: r.grams * r.level)
-    held = sum(r.grams * r.level for r in by_level if r.level >= cut)
-    n_sections = max(1, -(-held * BITS_EACH // SECTION_BITS))
-    sections = _build(counts.where(F.col("level") >= cut), n_sections)
-    out = [r for r in words if r.level < cut]
-    model = Counts(sections, n_tokens, n_words, sum(r.n for r in out) / (1 + sum(r.grams for r in out)))
-
-    common = lowest(words, MOST_COMMON, lambda r: r.grams)
-    table = counts.where(~F.col("pair") & (F.col("level") >= common)).select("gram", "n").toArrow()
-    sent = spark.sparkContext.broadcast((model, np.asarray(table["gram"]).view(np.uint64), np.asarray(table["n"])))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known, known_n = sent.value
-        wanted = Wanted(known)
-        total = model.n_tokens + model.n_words + 1
-        middle = np.append(model.rest, np.sqrt(STEPS * 1.0) * np.sqrt(np.append(STEPS[1:] - 1, STEPS[-1])))
+    n_sections = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // SECTION_TEXT + 1
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (text, "n_tokens", "n_known", "train_tokens", "base_score", "score")))
+    given = docs.select(rest.alias("doc"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    doc_type = given.schema["doc"].dataType
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for begin, group in groups(batch.column(1)):
+            for begin, group in groups(batch.column(1), GROUP_TEXT):
                 tokens, first = _tokens(group)
-                distinct, at = np.unique(tokens, return_inverse=True)
-                place = wanted.find(distinct) if len(known) else np.full(len(distinct), -1)
-                exact = np.where(place >= 0, known_n[place] if len(known) else 0, 0)
-                n = middle[_probe(model.sections, distinct)][at]
+                words, at = np.unique(tokens, return_inverse=True)
                 pairs, pair_at = np.unique(_pairs(tokens, first), return_inverse=True)
-                pair_level = _probe(model.sections, pairs)[pair_at]
-                before = np.append(1.0, n[:-1])
-                alone = (n + 1) / total
-                follows = np.where(pair_level > 0, np.minimum(middle[pair_level] / np.maximum(before, 1), 1), 0)
-                weight = np.full(len(tokens), PAIR_WEIGHT)
-                weight[first[:-1]] = 0
-                score = np.log10(weight * follows + (1 - weight) * alone)
-                rare = (place < 0)[at]
-                base = np.where(rare, 0, np.log10((exact[at] + 1) / total))
-                lists = np.append(0, np.cumsum(rare))[first]
+                learned = np.repeat(np.asarray(batch.column(2).slice(begin, len(group)).to_numpy(zero_copy_only=False)), np.diff(first))
+                pair_n = np.bincount(pair_at[learned], minlength=len(pairs))
+                pair_n[pairs == 0] = 0
+                grams, n = np.append(words, pairs), np.append(np.bincount(at[learned], minlength=len(words)), pair_n).astype(np.uint32)
+                order, sections, starts = _by_section(grams, n_sections)
+                n_words = np.add.reduceat(order < len(words), starts[:-1], dtype=np.int32)
+                grams, n = grams[order], n[order]
+                parts = list(zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True))
+                docs_of = pa.array([None] * len(parts), pa.list_(batch.column(0).type))
+                own = pa.ListArray.from_arrays(pa.array([0, len(group)], pa.int32()), batch.column(0).slice(begin, len(group)))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(begin, len(group)), pa.array(np.diff(first)),
-                    pa.array(np.diff(first) - np.diff(lists)), pa.array(np.add.reduceat(base, first[:-1])),
-                    pa.array(np.add.reduceat(score, first[:-1])),
-                    pa.ListArray.from_arrays(lists.astype(np.int32), tokens[rare].view(np.int64))],
-                    ["_doc", "n_tokens", "common", "base", "score", "rare"])
-
-    ddl = f"_doc {dict(docs.dtypes)[doc_id]}, n_tokens bigint, common bigint, base double, score double, rare array<bigint>"
-    docs.select(doc_id, text).mapInArrow(run, ddl).write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-    rare = (scored.select("_doc", F.explode("rare").alias("gram")).groupBy("_doc", "gram").agg(F.count("*").alias("times"))
-            .join(counts.where(~F.col("pair") & (F.col("level") < common)).select("gram", "n"), "gram", "left")
-            .groupBy("_doc").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more"),
-                                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(n_tokens + n_words + 1)))).alias("more_base")))
-    result = scored.drop("rare").join(rare, "_doc", "left").select(
-        "_doc", "n_tokens", (F.col("common") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(n_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score")
-    rest = docs.drop(text, "n_tokens", "n_known", "train_tokens", "base_score", "score")
-    return rest.join(result, rest[doc_id] == result["_doc"], "left").drop("_doc")
+                    pa.array(np.full(len(parts) + 1, number)), pa.array(np.append(sections, np.int32(-1))), pa.array(np.append(n_words, np.int32(0))),
+                    pa.array([*(grams[a:b].tobytes() for a, b in parts), words.tobytes()], pa.binary()),
+                    pa.array([*(n[a:b].tobytes() for a, b in parts), at.astype(np.uint32).tobytes()], pa.binary()),
+                    pa.array([None] * len(parts) + [first.astype(np.int64).tobytes()], pa.binary()),
+                    pa.concat_arrays([docs_of, own.cast(docs_of.type)])],
+                    ["group", "section", "n_words", "grams", "n", "first", "docs"])
+                number += 1
+
+    given.mapInArrow(ask, StructType.fromDDL(ASKED_DDL).add("docs", ArrayType(doc_type))).write.parquet(f"{folder}/asked")
+    asked = spark.read.parquet(f"{folder}/asked")
+    (asked.where("section >= 0").select("group", "section", "n_words", "grams", "n").groupBy("section").applyInArrow(_look_up, FOUND_DDL)
+     .write.parquet(f"{folder}/found"))
+    found = spark.read.parquet(f"{folder}/found")
+    free_shuffles(spark)
+    train_tokens, train_words = (int(x or 0) for x in found.agg(F.sum("train_tokens"), F.sum("train_words")).first())
+    total = train_tokens + train_words + 1
+    middle = np.append(0, np.sqrt(STEPS * 1.0) * np.sqrt(np.append(STEPS[1:] - 1, STEPS[-1])))
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        words, at, first = (_joined(texts[c], kind) for c, kind in (("grams", np.uint64), ("n", np.uint32), ("first", np.int64)))
+        pairs, pair_at = np.unique(_pairs(words[at], first), return_inverse=True)
+        order, _, _ = _by_section(np.append(words, pairs), n_sections)
+        answers = answers.sort_by("section")
+        level, exact = np.zeros(len(order), np.uint8), np.zeros(len(words), np.int64)
+        level[order] = _joined(answers["levels"], np.uint8)
+        exact[order[order < len(words)]] = _joined(answers["n"], np.int64)
+        n = middle[level[:len(words)]][at]
+        pair_level = level[len(words):][pair_at]
+        before = np.append(1.0, n[:-1])
+        follows = np.where(pair_level > 0, np.minimum(middle[pair_level] / np.maximum(before, 1), 1), 0)
+        weight = np.full(len(at), PAIR_WEIGHT)
+        weight[first[:-1]] = 0
+        scores = np.log10(weight * follows + (1 - weight) * (n + 1) / total)
+        sums = [np.add.reduceat(x, first[:-1]) for x in ((exact > 0).astype(np.int64)[at], np.log10((exact + 1) / total)[at], scores)]
+        return pa.table([texts["docs"].combine_chunks().flatten(), np.diff(first), *sums], ["doc", "n_tokens", "n_known", "base_score", "score"])
+
+    texts = asked.where("section = -1").select("group", "grams", "n", "first", "docs")
+    answers = found.select("group", "section", "levels", "n")
+    scored = texts.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
+        score, StructType([StructField("doc", doc_type), *StructType.fromDDL(SCORES_DDL)]))
+    return scored.select("doc.*", "n_tokens", "n_known", F.lit(train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedlens.llm import language_model
 from feedlens.llm.bpe import encoding
 from feedlens.llm.components import components
 from feedlens.llm.exact_dedup import drop_duplicates, mark_duplicates
@@ -212,3 +213,39 @@ def test_text_scores(docs, rows, nothing):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(w), sum(x in counts for x in w), total)
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
     assert score_texts(nothing, F.lit(True)).count() == 0
+
+
+def exact_score(counts, pairs, words):
+    """The score of a text by plain counts, rounded as the model rounds them."""
+    def rounded(n):
+        level = np.searchsorted(language_model.STEPS, n, "right")
+        return np.sqrt(float(language_model.STEPS[level - 1]) * (language_model.STEPS[level] - 1)) if n else 0
+
+    total, out = sum(counts.values()) + len(counts) + 1, 0
+    for k, w in enumerate(words):
+        alone = (rounded(counts.get(w, 0)) + 1) / total
+        follows = min(rounded(pairs.get((words[k - 1], w), 0)) / max(rounded(counts.get(words[k - 1], 0)), 1), 1) if k else 0
+        out += np.log10(0.1 * follows + 0.9 * alone if k else alone)
+    return out
+
+
+def close_scores(spark, texts, training):
+    """For each text, whether its score is that of plain counts. Few may differ: a Bloom filter finds some n-grams it doesn't hold."""
+    counts, pairs = defaultdict(int), defaultdict(int)
+    tokens = [t.split() + [None] for t in texts]
+    for w in tokens[:training]:
+        for k, x in enumerate(w):
+            counts[x] += 1
+            pairs[w[k - 1], x] += k > 0
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: r.score for r in score_texts(documents, F.col("doc_id") < training).collect()}
+    return [got[i] == pytest.approx(exact_score(counts, pairs, w)) for i, w in enumerate(tokens)]
+
+
+def test_text_scores_leave_no_ngram_out(spark, monkeypatch):
+    """Made-up texts over very many sections of the filter; each is learnt twice."""
+    monkeypatch.setattr(language_model, "SECTION_TEXT", 200)
+    rnd = random.Random(7)
+    texts = [" ".join(f"w{rnd.randint(0, 3_000)}" for _ in range(40)) for _ in range(200)]
+    close = close_scores(spark, texts + texts + [" ".join(t.split()[:20]) for t in texts], 400)
+    assert np.mean(close) > 0.9
