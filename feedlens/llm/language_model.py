@@ -31,16 +31,18 @@ SECTION_TEXT = 1 << 21
 GROUP_TEXT = 1 << 22
 PAIR_WEIGHT = 0.1
 END = mix(np.array([1]))[0]
-# The row of a group's texts has the section -1, its distinct words as grams and each token's place among them as n.
-ASKED_DDL = "group bigint, section int, n_words int, grams binary, n binary, first binary"
-FOUND_DDL = "group bigint, section int, levels binary, n binary, train_tokens bigint, train_words bigint"
+# Rows of sections from 0 on ask for counts. Each group's texts travel with them in a row of a section of its own, below 0:
+# its distinct words, and as n each token's place among them.
+ASKED_DDL = "group bigint, section bigint, words binary, pairs binary, n binary, first binary"
+FOUND_DDL = "group bigint, section bigint, words binary, n binary, first binary, levels binary, train_tokens bigint, train_words bigint"
 SCORES_DDL = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' words, each text followed by END, and where each begins, with the total at the end."""
-    words = split_words(texts, lower=True)
-    return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
+    parts = [split_words(part, lower=True) for _, part in groups(texts)]
+    tokens = np.concatenate([np.insert(words.hashes, words.first[1:], END) for words in parts])
+    return tokens, np.append(0, np.cumsum(np.concatenate([np.diff(words.first) + 1 for words in parts])))
 
 
 def _pairs(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -53,12 +55,32 @@ def _pairs(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _by_section(grams: np.ndarray, n_sections: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of the grams by section, the sections that have any, and where each begins in that order, with the total at the end."""
-    section = ((grams >> np.uint64(32)) % np.uint64(n_sections)).astype(np.int32)
+    section = ((grams >> np.uint64(40)) % np.uint64(n_sections)).astype(np.int32)
     order = np.argsort(section, kind="stable")
     found, first = np.unique(section[order], return_index=True)
     return order, found, np.append(first, len(grams))
 
 
+def _short(pairs: np.ndarray) -> bytes:
+    """The lower 40 bits of each hash, enough to tell the pairs of one section apart."""
+    return pairs.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _long(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view(np.uint64).ravel()
+
+
+def _planes(places: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on, which compresses better."""
+    return places.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
 def _places(grams: np.ndarray, step: int, size: int) -> Iterator[np.ndarray]:
     """Each gram's places for a step in a filter of ``size`` bits, a power of two."""
     value = mix(grams + mix(np.array([step])))
@@ -91,27 +113,29 @@ def _probe(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return level
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 def _look_up(table: pa.Table) -> pa.Table:
-    """Fills one section with what its rows have counted, and answers each row: all grams' levels, and the words' exact counts."""
-    sizes = np.array([len(x) // 8 for x in table["grams"].to_pylist()])
-    ends = np.cumsum(sizes)
-    is_word = np.arange(ends[-1]) - np.repeat(ends - sizes, sizes) < np.repeat(np.asarray(table["n_words"]), sizes)
-    grams, one, at = np.unique(_joined(table["grams"], np.uint64), return_index=True, return_inverse=True)
-    n = np.bincount(at, _joined(table["n"], np.uint32), len(grams)).astype(np.int64)
-    word = is_word[one]
-    # A pair that occurs once says nothing about another text.
-    held = n > np.where(word, 0, 1)
-    levels = _probe(_build(grams[held], n[held]), grams)[at]
-    total = np.zeros((2, len(sizes)), np.int64)
-    total[:, 0] = n[word].sum(), (n[word] > 0).sum()
-    parts = list(zip((ends - sizes).tolist(), ends.tolist(), table["n_words"].to_pylist(), strict=True))
-    return pa.table({
-        "group": table["group"], "section": table["section"], "levels": pa.array([levels[a:b].tobytes() for a, b, _ in parts], pa.binary()),
-        "n": pa.array([n[at[a:a + k]].tobytes() for a, _, k in parts], pa.binary()), "train_tokens": total[0], "train_words": total[1]})
+    """Fills one section with what its rows have counted, and answers each row: all grams' levels, and the words' exact counts.
+
+    Rows of texts are passed on.
+    """
+    kept, rows = table.select(["group", "section", "words", "n", "first", "docs"]), len(table)
+    levels, train = pa.nulls(rows, pa.binary()), np.zeros((2, rows), np.int64)
+    if table["section"][0].as_py() >= 0:
+        words = [np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()]
+        pairs = [_long(x) for x in table["pairs"].to_pylist()]
+        counts = [np.frombuffer(x, np.uint32) for x in table["n"].to_pylist()]
+        grams, at = np.unique(np.concatenate(words + pairs), return_inverse=True)
+        n = np.bincount(at, np.concatenate([c[:len(w)] for c, w in zip(counts, words, strict=True)]
+                                           + [c[len(w):] for c, w in zip(counts, words, strict=True)]), len(grams)).astype(np.int64)
+        each = np.split(at, np.cumsum([len(x) for x in words + pairs])[:-1])
+        known = n[np.unique(np.concatenate(each[:rows]))]
+        train[:, 0] = known.sum(), (known > 0).sum()
+        level = _probe(_build(grams[n > 0], n[n > 0]), grams)
+        levels = pa.array([level[w].tobytes() + level[p].tobytes() for w, p in zip(each[:rows], each[rows:], strict=True)], pa.binary())
+        kept = kept.set_column(2, "words", pa.nulls(rows, pa.binary())).set_column(3, "n", pa.array([n[w].tobytes() for w in each[:rows]], pa.binary()))
+    docs = kept["docs"]
+    return pa.table([*kept.drop_columns("docs").columns, levels, *train, docs],
+                    ["group", "section", "words", "n", "first", "levels", "train_tokens", "train_words", "docs"])
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
@@ -142,23 +166,22 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
                 pair_n[pairs == 0] = 0
                 grams, n = np.append(words, pairs), np.append(np.bincount(at[learned], minlength=len(words)), pair_n).astype(np.uint32)
                 order, sections, starts = _by_section(grams, n_sections)
-                n_words = np.add.reduceat(order < len(words), starts[:-1], dtype=np.int32)
+                n_words = np.add.reduceat(order < len(words), starts[:-1], dtype=np.int64)
                 grams, n = grams[order], n[order]
-                parts = list(zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True))
-                docs_of = pa.array([None] * len(parts), pa.list_(batch.column(0).type))
+                parts = list(zip(starts[:-1].tolist(), (starts[:-1] + n_words).tolist(), starts[1:].tolist(), strict=True))
                 own = pa.ListArray.from_arrays(pa.array([0, len(group)], pa.int32()), batch.column(0).slice(begin, len(group)))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(parts) + 1, number)), pa.array(np.append(sections, np.int32(-1))), pa.array(np.append(n_words, np.int32(0))),
-                    pa.array([*(grams[a:b].tobytes() for a, b in parts), words.tobytes()], pa.binary()),
-                    pa.array([*(n[a:b].tobytes() for a, b in parts), at.astype(np.uint32).tobytes()], pa.binary()),
+                    pa.array(np.full(len(parts) + 1, number)), pa.array(np.append(sections.astype(np.int64), -1 - number)),
+                    pa.array([*(grams[a:b].tobytes() for a, b, _ in parts), words.tobytes()], pa.binary()),
+                    pa.array([*(_short(grams[b:c]) for _, b, c in parts), None], pa.binary()),
+                    pa.array([*(n[a:c].tobytes() for a, _, c in parts), _planes(at)], pa.binary()),
                     pa.array([None] * len(parts) + [first.astype(np.int64).tobytes()], pa.binary()),
-                    pa.concat_arrays([docs_of, own.cast(docs_of.type)])],
-                    ["group", "section", "n_words", "grams", "n", "first", "docs"])
+                    pa.concat_arrays([pa.nulls(len(parts), own.type), own])],
+                    ["group", "section", "words", "pairs", "n", "first", "docs"])
                 number += 1
 
-    given.mapInArrow(ask, StructType.fromDDL(ASKED_DDL).add("docs", ArrayType(doc_type))).write.parquet(f"{folder}/asked")
-    asked = spark.read.parquet(f"{folder}/asked")
-    (asked.where("section >= 0").select("group", "section", "n_words", "grams", "n").groupBy("section").applyInArrow(_look_up, FOUND_DDL)
+    asked = given.mapInArrow(ask, StructType.fromDDL(ASKED_DDL).add("docs", ArrayType(doc_type)))
+    (asked.groupBy("section").applyInArrow(_look_up, StructType.fromDDL(FOUND_DDL).add("docs", ArrayType(doc_type)))
      .write.parquet(f"{folder}/found"))
     found = spark.read.parquet(f"{folder}/found")
     free_shuffles(spark)
@@ -166,14 +189,17 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     total = train_tokens + train_words + 1
     middle = np.append(0, np.sqrt(STEPS * 1.0) * np.sqrt(np.append(STEPS[1:] - 1, STEPS[-1])))
 
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        words, at, first = (_joined(texts[c], kind) for c, kind in (("grams", np.uint64), ("n", np.uint32), ("first", np.int64)))
+    def score(table: pa.Table) -> pa.Table:
+        # The row of the texts comes first, then the answers by section.
+        rows = np.argsort(np.asarray(table["section"]))
+        texts, answers = table.slice(rows[0], 1), table.select(["levels", "n"]).take(rows[1:])
+        words, first = np.frombuffer(texts["words"][0].as_py(), np.uint64), np.frombuffer(texts["first"][0].as_py(), np.int64)
+        at = _from_planes(texts["n"][0].as_py())
         pairs, pair_at = np.unique(_pairs(words[at], first), return_inverse=True)
         order, _, _ = _by_section(np.append(words, pairs), n_sections)
-        answers = answers.sort_by("section")
         level, exact = np.zeros(len(order), np.uint8), np.zeros(len(words), np.int64)
-        level[order] = _joined(answers["levels"], np.uint8)
-        exact[order[order < len(words)]] = _joined(answers["n"], np.int64)
+        level[order] = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8)
+        exact[order[order < len(words)]] = np.frombuffer(b"".join(answers["n"].to_pylist()), np.int64)
         n = middle[level[:len(words)]][at]
         pair_level = level[len(words):][pair_at]
         before = np.append(1.0, n[:-1])
@@ -184,8 +210,5 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         sums = [np.add.reduceat(x, first[:-1]) for x in ((exact > 0).astype(np.int64)[at], np.log10((exact + 1) / total)[at], scores)]
         return pa.table([texts["docs"].combine_chunks().flatten(), np.diff(first), *sums], ["doc", "n_tokens", "n_known", "base_score", "score"])
 
-    texts = asked.where("section = -1").select("group", "grams", "n", "first", "docs")
-    answers = found.select("group", "section", "levels", "n")
-    scored = texts.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
-        score, StructType([StructField("doc", doc_type), *StructType.fromDDL(SCORES_DDL)]))
+    scored = found.groupBy("group").applyInArrow(score, StructType([StructField("doc", doc_type), *StructType.fromDDL(SCORES_DDL)]))
     return scored.select("doc.*", "n_tokens", "n_known", F.lit(train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

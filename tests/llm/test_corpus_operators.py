@@ -249,3 +249,10 @@ def test_text_scores_leave_no_ngram_out(spark, monkeypatch):
     texts = [" ".join(f"w{rnd.randint(0, 3_000)}" for _ in range(40)) for _ in range(200)]
     close = close_scores(spark, texts + texts + [" ".join(t.split()[:20]) for t in texts], 400)
     assert np.mean(close) > 0.9
+
+
+def test_text_scores_credit_pairs_seen_once(spark):
+    """Held-out texts that repeat made-up training texts, in which most pairs occur once."""
+    rnd = random.Random(11)
+    texts = [" ".join(f"w{rnd.randint(0, 300)}" for _ in range(40)) for _ in range(60)]
+    assert np.mean(close_scores(spark, texts + texts, 60)) > 0.9
