@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from feedlens.llm.bpe import encoding
 from feedlens.llm.exact_dedup import mark_duplicates
 from feedlens.llm.language_model import score_texts
+from feedlens.llm.line_rules import check_lines
 from feedlens.llm.near_dedup import link_similar
+from feedlens.llm.phrases import mine_phrases
 from feedlens.llm.severity import grade_texts, train
 from feedlens.llm.sharding import shard_by_bytes
 from feedlens.llm.substring_dedup import remove_repeats
@@ -108,3 +110,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, those removed as repeats of an earlier document, and a digest of the rest."""
     kept = remove_repeats(documents(spark, folder).select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's rule counts and verdict, after the lines that its source repeats are taken out."""
+    return check_lines(documents(spark, folder).select("doc_id", "source", "text")).drop("source", "text", "clean_text")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of two or three words of each language."""
+    return mine_phrases(documents(spark, folder))
