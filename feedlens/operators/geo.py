@@ -119,16 +119,6 @@ def tag_state_share(posts: DataFrame, tags: DataFrame, accounts: DataFrame, loca
             .orderBy(F.col("pct").desc(), "tag", "state"))
 
 
-LOCATIONS_BY_STATE_SQL = """
-SELECT state, count(*) AS count FROM place_names WHERE country_code = 'de'
-GROUP BY 1 ORDER BY count DESC, state NULLS FIRST
-"""
-
-LOCATIONS_BY_CITY_SQL = """
-SELECT city, count(*) AS count FROM place_names WHERE country_code = 'de'
-GROUP BY 1 ORDER BY count DESC, city NULLS FIRST
-"""
-
 LOCATIONS_PENDING_SQL = """
 SELECT DISTINCT lower(trim(location, ' ')) AS location FROM accounts
 WHERE location IS NOT NULL

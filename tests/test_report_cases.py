@@ -1,6 +1,10 @@
 """Hand-built cases for the report operators."""
 
-from feedlens.operators import leaderboards, lists, reports
+import pytest
+from pyspark.sql import functions as F
+
+from feedlens.operators import classify, geo, leaderboards, lists, reports
+from feedlens.schemas import ACCOUNTS_DDL, POSTS_DDL
 
 AS_OF = "2025-03-01 06:00:00"
 POSTS = "id bigint, user_id bigint, created_at string, retweeted_status_id bigint, retweet_count int, " \
@@ -69,3 +73,86 @@ def test_empty_snapshot_empties_only_that_list(spark):
     snap = spark.createDataFrame([], "user_id bigint, screen_name string")
     got = sorted(tuple(r) for r in lists.list_replace(l, "o/x", snap).collect())
     assert got == [(2, "b", "o", "y"), (2, "b", "o", "y")]
+
+
+# ---------------------------------------------------------------- one small campaign, counted by hand
+
+@pytest.fixture(scope="module")
+def campaign(spark):
+    """Made up: author 1 posts twelve times on two days, 2 once, 3 never, 4 has no account; post 1 is retweeted three times."""
+    rows = [(i, 1, f"2025-02-{24 if i < 5 else 25} 23:59:59", None, 0, 0, "de") for i in range(1, 13)]
+    rows += [(20, 2, "2025-02-25 00:00:00", 1, 0, 0, "de"), (21, 4, "2025-02-26 10:00:00", 1, 0, 0, "en"), (22, 4, "2025-01-05 10:00:00", 1, 0, 0, "de")]
+    tags = [(1, "BU", "Parteien")] * 2 + [(5, "BU", "Parteien"), (20, "SL", "Parteien"), (22, "SL", "Parteien"), (99, "SL", "Parteien"),
+                                          (1, "rente", "thema"), (20, "rente", "thema"), (5, "klima", "thema"), (22, "klima", "thema")]
+    return {"posts": posts(spark, rows), "tags": spark.createDataFrame(tags, TAGS),
+            "accounts": spark.createDataFrame([(1, "b", "B"), (2, "a", "A"), (3, "a", "C")], ACCOUNTS),
+            "lists": spark.createDataFrame([(1, "b", "o", "L"), (1, "b", "p", "L"), (2, "a", "o", "L"), (4, "x", "o", "L")], LISTS)}
+
+
+def rows_of(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_sizes_and_tag_trends(campaign):
+    p, t = campaign["posts"], campaign["tags"]
+    assert rows_of(reports.corpus_counts(p, campaign["accounts"])) == [(15, 3)]
+    assert rows_of(reports.tag_daily(p, t, "Parteien")) == [
+        ("SL", "2025-01-05", 1), ("BU", "2025-02-24", 2), ("BU", "2025-02-25", 1), ("SL", "2025-02-25", 1)]
+    assert rows_of(reports.tag_daily(p, t, "Parteien", top=2)) == [("BU", "2025-02-24", 2), ("SL", "2025-01-05", 1)]
+    assert sorted(rows_of(reports.tag_daily_recent(p, t, "Parteien", AS_OF))) == [
+        ("BU", "2025-02-24", 2), ("BU", "2025-02-25", 1), ("SL", "2025-02-25", 1)]
+    # Ten posts have no tag; a tag of a post that isn't stored doesn't count.
+    assert sorted(rows_of(reports.tag_totals(p, t)), key=str) == [("BU", 3), ("SL", 2), ("klima", 2), ("rente", 2), (None, 11)]
+
+
+def test_authors_and_names(campaign):
+    p, a = campaign["posts"], campaign["accounts"]
+    assert rows_of(reports.active_authors(a, p)) == [("b", 1, 12)]
+    assert rows_of(reports.top_screen_names(a, p)) == [("b", 12), ("a", 2)]
+    assert rows_of(reports.top_screen_names(a, p, n=1)) == [("b", 12)]
+
+
+def test_hashtags_keep_their_case(spark, campaign):
+    tags = spark.createDataFrame([(1, "Wahl"), (1, "Wahl"), (2, "wahl"), (20, "Wahl"), (21, "Wahl"), (99, "wahl"), (3, "rente")], "status_id bigint, text string")
+    assert rows_of(reports.top_hashtags(tags, campaign["posts"])) == [("Wahl", 3), ("rente", 1), ("wahl", 1)]
+
+
+def test_lists_count_members_once_for_each_row(campaign):
+    l, p, a = campaign["lists"], campaign["posts"], campaign["accounts"]
+    assert rows_of(lists.list_top_retweeted(l, p, a, "L", n=2)) == [("b", 1, 12, 6), ("a", 2, 1, 0)]
+    assert rows_of(lists.list_daily_activity(l, p, a, "L", AS_OF)) == [
+        ("b", 1, 4, 6, "2025-02-24"), ("b", 1, 8, 0, "2025-02-25"), ("a", 2, 1, 0, "2025-02-25"), (None, 4, 1, 0, "2025-02-26")]
+
+
+def test_timelines(campaign):
+    l, p, a = campaign["lists"], campaign["posts"], campaign["accounts"]
+    assert rows_of(leaderboards.top_members_timeline(l, a, p, ["L"], AS_OF, k=1)) == [("b", "B", "25.02.2025", 8, 0), ("b", "B", "24.02.2025", 4, 3)]
+    assert rows_of(leaderboards.top_topics_timeline(campaign["tags"], p, AS_OF, k=1)) == [
+        ("rente", 1, "24.02.2025", 0), ("rente", 1, "25.02.2025", 0)]
+
+
+def test_places_in_one_country(spark):
+    places = spark.createDataFrame([("berlin", "Berlin", "Berlin", "de"), ("spandau", "Berlin", "Berlin", "de"), ("köln", "Köln", "Nordrhein-Westfalen", "de"),
+                                    ("wien", "Wien", "Wien", "at"), ("irgendwo", None, None, "de"), ("nirgendwo", None, None, None)],
+                                   "location string, city string, state string, country_code string")
+    assert rows_of(geo.locations_by_state(places)) == [("Berlin", 2), (None, 1), ("Nordrhein-Westfalen", 1)]
+    assert rows_of(geo.locations_by_city(places)) == [("Berlin", 2), (None, 1), ("Köln", 1)]
+
+
+def test_tags_of_retired_rules_go(spark):
+    tags = spark.createDataFrame([(1, "a", "c", None, "x"), (2, "b", "c", None, "X"), (3, "b", "c", None, None)],
+                                 "status_id bigint, tag string, category string, classified_at timestamp_ntz, regex string")
+    rules = spark.createDataFrame([("c", "a", "x"), ("c", "a", "x"), ("c", "n", None)], "category string, tag string, regex string")
+    assert [r["status_id"] for r in classify.tag_retire(tags, rules).collect()] == [1]
+
+
+def test_latest_statuses_nest_their_authors(spark):
+    p = spark.createDataFrame([(i, 7 if i == 3 else 8) for i in range(1, 6)], "id bigint, user_id bigint")
+    a = spark.createDataFrame([(7, "seven")], "id bigint, screen_name string")
+
+    def filled(df, ddl):
+        types = dict(column.strip().split(" ", 1) for column in ddl.split(","))
+        return df.withColumns({c: F.lit(None).cast(kind) for c, kind in types.items() if c not in df.columns})
+
+    got = reports.latest_statuses(filled(p, POSTS_DDL), filled(a, ACCOUNTS_DDL), n=3).collect()
+    assert [(r["id"], r["user"]["id"], r["user"]["screen_name"]) for r in got] == [(5, None, None), (4, None, None), (3, 7, "seven")]
