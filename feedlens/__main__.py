@@ -12,14 +12,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from feedlens.plans import classify, exports, ingest, reports, subscribe
+from feedlens.plans import classify, exports, ingest, insights, nightly, reports, subscribe
 from feedlens.session import build_session
 
 
 def jobs() -> dict:
     """Every named job: functions of (spark, data_dir) defined in the plans."""
     found = {}
-    for module in (ingest, classify, reports, subscribe, exports):
+    for module in (ingest, classify, reports, insights, subscribe, exports, nightly):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

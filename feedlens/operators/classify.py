@@ -181,10 +181,15 @@ def current_marks(marks: DataFrame, rules: DataFrame) -> dict[str, int]:
 
 def classify_incremental(posts: DataFrame, accounts: DataFrame, rules: DataFrame, tags: DataFrame,
                          marks: DataFrame, as_of, lang: str | None = "de",
-                         days: int | None = 28) -> DataFrame:
-    """The tag table after one run: retire, classify above the marks, deduplicate."""
+                         days: int | None = 28, late: DataFrame | None = None) -> DataFrame:
+    """The tag table after one run: retire, classify above the marks, deduplicate.
+
+    ``late`` are posts stored since the last run. All rules are tried on them, as their ids can lie below a mark.
+    """
     kept = tag_retire(tags, rules)
     fresh = classify_regex(posts, accounts, rules, as_of, lang, days, marks=current_marks(marks, rules))
+    if late is not None:
+        fresh = fresh.unionByName(classify_regex(late, accounts, rules, as_of, lang, days))
     fresh = fresh.select("status_id", "tag", "category", ntz_literal(as_of).alias("classified_at"), "regex")
     return tag_dedup(kept.unionByName(fresh))
 

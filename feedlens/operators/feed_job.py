@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.ingest import (hashtags_of, with_verdict, mentions_of, new_authors, new_statuses,
-                                       raw_rows, status_columns, urls_of)
+                                       raw_rows, status_columns, urls_of, within_ranges)
 from feedlens.schemas import ACCOUNTS_DDL, POSTS_DDL
 from feedlens.session import run_jobs
 from feedlens.sources.feed import parse_feed
@@ -39,12 +39,14 @@ def validate_batch(feed_lines: DataFrame, store: AppendStore, batch_id: int) ->
         "arrival_seq",
         F.when(F.col("reason").isNull() | (F.col("reason") == "missing_field"), F.col("msg.id")).alias("id"),
         F.col("reason").isNull().alias("valid"), "reason", "line")
-    path = store.append("_verdicts", verdicts, batch_id)
+    store.append("_verdicts", verdicts, batch_id)
     staged = store.read_batch("_verdicts", batch_id)
-    return run_jobs({
+    written = run_jobs({
         "verdicts": lambda: store.append("verdicts", staged.drop("line"), batch_id),
         "rejects": lambda: store.append("rejects", staged.filter(~F.col("valid")), batch_id),
-    }) | {"_verdicts": path}
+    })
+    store.empty("_verdicts", batch_id)
+    return written
 
 
 def ingest_batch(feed_lines: DataFrame, posts: DataFrame, accounts: DataFrame,
@@ -54,27 +56,28 @@ def ingest_batch(feed_lines: DataFrame, posts: DataFrame, accounts: DataFrame,
     ``posts`` and ``accounts`` are the tables as stored before the store's
     appends; batches of ``store`` earlier than ``batch_id`` count as stored.
     """
-    staged_path = store.append(
+    store.append(
         "_parsed",
         with_verdict(parse_feed(feed_lines)).select("arrival_seq", "received_at", "line", "msg", "reason"),
         batch_id)
     staged = store.read_batch("_parsed", batch_id)
-    written = {"_parsed": staged_path}
 
     rejects = staged.filter(F.col("reason").isNotNull()).select(
         "arrival_seq",
         F.when(F.col("reason") == "missing_field", F.col("msg.id")).alias("id"),
         F.lit(False).alias("valid"), "reason", "line")
     valid = staged.filter(F.col("reason").isNull())
-    known_posts = stored_with_appends(posts, store, "posts", POSTS_DDL, batch_id)
-    known_accounts = stored_with_appends(accounts, store, "accounts", ACCOUNTS_DDL, batch_id)
-    written.update(run_jobs({
+    known_posts = within_ranges(stored_with_appends(posts, store, "posts", POSTS_DDL, batch_id), "id",
+                                valid.select(F.col("msg.id").alias("_key")))
+    known_accounts = within_ranges(stored_with_appends(accounts, store, "accounts", ACCOUNTS_DDL, batch_id), "id",
+                                   valid.select(F.col("msg.user.id").alias("_key")))
+    written = run_jobs({
         "rejects": lambda: store.append("rejects", rejects, batch_id),
         "raw": lambda: store.append("raw", raw_rows(staged), batch_id),
         "_accepted": lambda: store.append(
             "_accepted", new_statuses(valid, known_posts).select("arrival_seq", "msg"), batch_id),
         "accounts": lambda: store.append("accounts", new_authors(valid, known_accounts), batch_id),
-    }))
+    })
     accepted = store.read_batch("_accepted", batch_id)
     written.update(run_jobs({
         "posts": lambda: store.append("posts", accepted.select(*status_columns()), batch_id),
@@ -82,5 +85,8 @@ def ingest_batch(feed_lines: DataFrame, posts: DataFrame, accounts: DataFrame,
         "hashtags": lambda: store.append("hashtags", hashtags_of(accepted), batch_id),
         "mentions": lambda: store.append("mentions", mentions_of(accepted), batch_id),
     }))
+    del written["_accepted"]
+    for name in ("_parsed", "_accepted"):
+        store.empty(name, batch_id)
     return written
 

@@ -134,6 +134,25 @@ def first_deliveries(valid: DataFrame) -> DataFrame:
     return first.select("d.*")
 
 
+def within_ranges(stored: DataFrame, column: str, keys: DataFrame, most: int = 32) -> DataFrame:
+    """The rows of ``stored`` whose id lies in one of the stretches that hold the ids ``keys._key``.
+
+    Ids grow with time, and a batch has those of some hours and a few older ones. The stretches reach the scan
+    as filters, so it skips the files and row groups of all other times. Counts the keys in a job of its own.
+    """
+    # Stretches of about 19 hours; at most 32,768 exist.
+    found = keys.groupBy(F.shiftright("_key", 48)).agg(F.min("_key").alias("low"), F.max("_key").alias("high")).orderBy("low").collect()
+    ranges = [(r["low"], r["high"]) for r in found if r["low"] is not None]
+    if len(ranges) > most:
+        gaps = sorted(range(1, len(ranges)), key=lambda i: ranges[i - 1][1] - ranges[i][0])[:most - 1]
+        edges = [0, *sorted(gaps), len(ranges)]
+        ranges = [(ranges[a][0], ranges[b - 1][1]) for a, b in zip(edges, edges[1:])]
+    near = F.lit(False)
+    for low, high in ranges:
+        near = near | F.col(column).between(low, high)
+    return stored.where(near)
+
+
 def stored_among(keys: DataFrame, stored: DataFrame, stored_keys: Column) -> DataFrame:
     """``_known``: the keys of ``keys._key`` that the stored table already holds."""
     return stored.select(stored_keys.alias("_known")).join(keys.distinct(), F.col("_known") == F.col("_key"), "left_semi")
@@ -156,12 +175,10 @@ def without_stored(batch: DataFrame, key: Column, stored_keys: Column, stored: D
 def new_statuses(valid: DataFrame, stored_posts: DataFrame) -> DataFrame:
     """First deliveries of ids that are not stored yet (``msg`` kept for entities).
 
-    The raw line is left out of the per-id aggregate; the parsed message holds
-    everything the stored tables need, and the shuffle stays half as wide.
+    Stored ids go first, so only new messages are compared with each other. The raw line is
+    left out; the parsed message holds everything the stored tables need.
     """
-    first = first_deliveries(valid.drop("line"))
-    return without_stored(first, first["msg.id"], F.col("id"), stored_posts,
-                          keys=valid.select(F.col("msg.id").alias("_key")))
+    return first_deliveries(without_stored(valid.drop("line"), F.col("msg.id"), F.col("id"), stored_posts))
 
 
 def status_append_new(stored_posts: DataFrame, feed_lines: DataFrame) -> DataFrame:

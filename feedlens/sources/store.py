@@ -55,3 +55,7 @@ class AppendStore:
         df.write.mode("overwrite").parquet(target)
         return target
 
+    def empty(self, name: str, batch_id: int) -> None:
+        """Give back the space of a batch that was written in this run and isn't needed any more."""
+        schema = self.read_batch(name, batch_id).schema
+        self.append(name, self.spark.createDataFrame([], schema), batch_id)

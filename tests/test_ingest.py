@@ -174,3 +174,17 @@ def test_validation_quarantines_rejects(spark, sf0001, tmp_dir):
     rejects = store.read("rejects", "arrival_seq bigint, id bigint, valid boolean, reason string, line string")
     assert rejects.count() == verdicts.filter("not valid").count() > 0
     assert rejects.filter("line is null or reason is null").count() == 0
+
+
+def test_lookup_reads_only_the_times_of_the_batch(spark, tmp_dir):
+    """Posts of 60 distant times are stored; ids of a batch reach the scan as bounds, at most so many."""
+    stored = [(t << 50) + i for t in range(1, 61) for i in range(10)]
+    spark.createDataFrame([(i,) for i in stored], "id bigint").write.parquet(os.path.join(tmp_dir, "posts"))
+    posts = spark.read.parquet(os.path.join(tmp_dir, "posts"))
+    batch = [(5 << 50) + 2, (5 << 50) + 4, (9 << 50) + 1]
+    near = ops.within_ranges(posts, "id", spark.createDataFrame([(i,) for i in batch + [None]], "_key bigint"))
+    assert sorted(r["id"] for r in near.collect()) == [(5 << 50) + 2, (5 << 50) + 3, (5 << 50) + 4, (9 << 50) + 1]
+    assert f"GreaterThanOrEqual(id,{batch[0]})" in near._jdf.queryExecution().toString()
+    few = ops.within_ranges(posts, "id", spark.createDataFrame([(i,) for i in stored[::10]], "_key bigint"), most=3)
+    assert set(stored[::10]) <= {r["id"] for r in few.collect()}
+    assert ops.within_ranges(posts, "id", spark.createDataFrame([], "_key bigint")).count() == 0
