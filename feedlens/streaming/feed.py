@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.operators.feed_job import ingest_batch
 from feedlens.functions.timefmt import wire_timestamp
 from feedlens.operators.ingest import doc_rows, latest_documents, new_statuses, valid_lines
-from feedlens.operators.votes import collect_poll_rules, unfold_votes, vote_rows, votes_in
+from feedlens.operators.votes import collect_poll_rules, unfold_votes, votes_in
 from feedlens.schemas import DOCS_DDL, FEED_LINES_DDL, POSTS_DDL
 from feedlens.sources.feed import parse_feed
 from feedlens.sources.store import AppendStore
@@ -98,12 +98,6 @@ def snapshot_documents(spark: SparkSession, root: str, path: str) -> str:
 
 # ---------------------------------------------------------------- votes
 
-def _statuses(stream: DataFrame) -> DataFrame:
-    """(id, text, created_at) of the valid status lines of a feed stream."""
-    return valid_lines(stream).select(F.col("msg.id").alias("id"), F.col("msg.text").alias("text"),
-                                      wire_timestamp(F.col("msg.created_at")).alias("created_at"))
-
-
 def start_vote_log(stream: DataFrame, rules: DataFrame, root: str, checkpoint: str,
                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Votes of every poll, from the first delivery of each status id.
@@ -130,42 +124,36 @@ def vote_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_vote_buckets(stream: DataFrame, rules: DataFrame, event: str, root: str, checkpoint: str,
-                       freq: int = 600, watermark: str = "10 minutes", available_now: bool = True,
+                       freq: int = 600, late_seconds: int = 600, available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
     """Keep one event's vote counts per centred bucket current as statuses arrive.
 
-    Each status counts once (deduplicated within the watermark); lines older
-    than the watermark may be dropped. Buckets are tumbling windows of
-    ``freq`` seconds shifted by half a bucket and labelled by their centre.
-    Every micro-batch writes the counts it changed under its batch id.
+    Each status counts once, by its delivery of smallest arrival_seq. Statuses created more than ``late_seconds`` before the
+    newest of earlier micro-batches are dropped, so only the ids of that time need to be looked up.
+    Every micro-batch writes what it adds to the buckets under its batch id.
     """
     chosen = collect_poll_rules(rules, event)
     if not chosen:
         raise ValueError(f"unknown poll event {event!r}")
-    statuses = (_statuses(stream)
-                .withWatermark("created_at", watermark)
-                .dropDuplicatesWithinWatermark(["id"]))
-    votes = vote_rows(statuses, chosen)
-    half = freq // 2
-    counts = (votes.groupBy("tag", "sentiment",
-                            F.window("created_at", f"{freq} seconds", startTime=f"{half} seconds").alias("w"))
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select("tag", "sentiment",
-                      (F.col("w.start") + F.make_dt_interval(secs=F.lit(half))).alias("sample"), "count"))
     store = AppendStore(stream.sparkSession, root)
+    created = wire_timestamp(F.col("msg.created_at"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        store.append("bucket_updates", batch, batch_id)
+        lines, seen = valid_lines(batch), store.read("statuses", VOTED_DDL, before=batch_id)
+        newest = seen.agg(F.max("created_at") - F.make_dt_interval(secs=F.lit(late_seconds))).first()[0]
+        if newest is not None:
+            lines, seen = lines.where(created >= F.lit(newest)), seen.where(F.col("created_at") >= F.lit(newest))
+        store.append("statuses", new_statuses(lines, seen).select(
+            F.col("msg.id").alias("id"), votes_in(F.col("msg.text"), chosen).alias("votes"), created.alias("created_at")), batch_id)
+        sample = F.timestamp_seconds(F.floor((F.unix_seconds("created_at") + freq // 2) / freq) * freq)
+        votes = unfold_votes(store.read_batch("statuses", batch_id))
+        store.append("bucket_updates", votes.groupBy("tag", "sentiment", sample.alias("sample")).agg(F.count("*").alias("count")), batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(each)
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
 def vote_bucket_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Current counts: the latest update of each (tag, sentiment, sample)."""
-    updates = AppendStore(spark, root).read(
-        "bucket_updates", "tag string, sentiment int, sample timestamp, count bigint", keep_batch=True)
-    latest = updates.groupBy("tag", "sentiment", "sample").agg(
-        F.max_by("count", "batch").alias("count"))
-    return latest
+    """Current counts: the sum of what all micro-batches added to each (tag, sentiment, sample)."""
+    updates = AppendStore(spark, root).read("bucket_updates", "tag string, sentiment int, sample timestamp, count bigint")
+    return updates.groupBy("tag", "sentiment", "sample").agg(F.sum("count").alias("count"))

@@ -11,7 +11,9 @@ filter by these, also after a restart.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +23,12 @@ from feedlens.operators.feed_job import ingest_batch, stored_with_appends
 from feedlens.operators.ingest import valid_lines
 from feedlens.operators.reports import dragnet_candidates
 from feedlens.operators.subscribe import (collect_terms, dragnet_follow_set, follow_ids,
-                                          subscription_flags, track_terms)
+                                          subscription_flags, track_filter, track_terms)
 from feedlens.schemas import ACCOUNTS_DDL, MENTIONS_DDL, POSTS_DDL
 from feedlens.sources.store import AppendStore
 
 ACCEPTED_DDL = "arrival_seq bigint, id bigint, hour timestamp, by_track boolean, by_follow boolean"
+MATCHED_DDL = "arrival_seq bigint, id bigint, saved_at timestamp, matched_terms array<string>"
 
 
 def current_follow_set(sheet: DataFrame, lists: DataFrame, posts: DataFrame, accounts: DataFrame,
@@ -40,7 +43,49 @@ def current_follow_set(sheet: DataFrame, lists: DataFrame, posts: DataFrame, acc
     return dragnet_follow_set(base, dragnet_candidates(m, a, p))
 
 
-def start_subscription_refresh(stream: DataFrame, read_sheet: Callable[[], DataFrame], lists: DataFrame, posts: DataFrame,
+def sheet_at(saves: DataFrame, instant: datetime) -> DataFrame:
+    """The sheet as last saved at or before an instant: (row_no, type, filter, label), without rows before the first save."""
+    earlier = saves.where(F.col("saved_at") <= F.lit(instant))
+    last = earlier.agg(F.max("saved_at")).first()[0]
+    return earlier.where(F.col("saved_at") == F.lit(last)).select(F.col("entry_no").alias("row_no"), "type", "filter", "label")
+
+
+def start_term_filter(stream: DataFrame, read_saves: Callable[[], DataFrame], root: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep the status lines that match a tracked term of their hour.
+
+    An hour (of ``received_at``) has the terms of the last save of the sheet at or before its start. ``read_saves`` gives the saves so
+    far, a small table, and is called for each micro-batch. Lines of several hours in one batch are each held
+    against their own terms, so neither the batches' bounds nor a restart matter.
+    """
+    store = AppendStore(stream.sparkSession, root)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        lines = valid_lines(batch).withColumn("hour", F.date_trunc("hour", "received_at"))
+        saves = read_saves()
+        saved = sorted(r[0] for r in saves.select("saved_at").distinct().collect())
+        hours: dict[datetime, list[datetime]] = {}
+        for (hour,) in batch.select(F.date_trunc("hour", "received_at")).distinct().collect():
+            if saved and saved[0] <= hour:
+                hours.setdefault(saved[bisect_right(saved, hour) - 1], []).append(hour)
+        kept = stream.sparkSession.createDataFrame([], MATCHED_DDL)
+        for at, its_hours in hours.items():
+            terms = collect_terms(track_terms(sheet_at(saves, at)))
+            found = track_filter(lines.where(F.col("hour").isin(its_hours)), terms)
+            kept = kept.unionByName(found.withColumn("saved_at", F.lit(at)))
+        store.append("matched", kept, batch_id)
+
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def matched(spark: SparkSession, root: str) -> DataFrame:
+    return AppendStore(spark, root).read("matched", MATCHED_DDL)
+
+
+def start_subscription_refresh(stream: DataFrame, read_sheet: Callable[[datetime], DataFrame], lists: DataFrame, posts: DataFrame,
                                accounts: DataFrame, mentions: DataFrame, root: str, checkpoint: str,
                                lang: str | None = "de", dragnet: bool = True,
                                available_now: bool = True, every_seconds: int = 3600) -> StreamingQuery:
@@ -48,13 +93,13 @@ def start_subscription_refresh(stream: DataFrame, read_sheet: Callable[[], DataF
 
     Periods are aligned multiples of ``every_seconds`` of ``received_at``
     (hours by default); a batch reaching a new period reloads first, from the
-    sheet that ``read_sheet`` gives then.
+    sheet that ``read_sheet`` gives for the period's start (see :func:`sheet_at`).
     """
     spark = stream.sparkSession
     store = AppendStore(spark, root)
 
     def reload(period: int, batch_id: int) -> None:
-        sheet = read_sheet()
+        sheet = read_sheet(datetime.fromtimestamp(period * every_seconds, timezone.utc))
         store.append("terms", track_terms(sheet), batch_id)
         store.append("follow_sets", current_follow_set(sheet, lists, posts, accounts, mentions, store,
                                                        batch_id, dragnet), batch_id)

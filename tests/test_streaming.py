@@ -119,7 +119,7 @@ def test_live_filter_takes_new_terms_with_the_next_hour(spark, tmp_dir):
         n += len(texts)
         sheet = spark.createDataFrame([(1, "track", term, None)], SHEET)
         src = streams.feed_stream(spark, os.path.join(landing, "*"), files_per_trigger=1)
-        subscription.start_subscription_refresh(src, lambda sheet=sheet: sheet, lists, posts, accounts, mentions,
+        subscription.start_subscription_refresh(src, lambda hour, sheet=sheet: sheet, lists, posts, accounts, mentions,
                                                 root, ckpt, lang=None, dragnet=False).awaitTermination()
     assert sorted(r["id"] for r in subscription.accepted(spark, root).collect()) == [1, 2, 5]
 
@@ -147,3 +147,34 @@ def test_dragnet_widens_from_accepted_statuses(spark, tmp_dir):
     assert sorted((r["id"], str(r["hour"])[-8:], r["by_follow"]) for r in got.collect()) == [
         (100, "18:00:00", True), (102, "19:00:00", True)]
     assert ops.valid_lines(lines).count() == 3
+
+
+def test_a_redelivery_in_the_same_batch_changes_no_bucket(spark, tmp_dir):
+    """Made-up deliveries: the text of status 1 changes, the later one stands first in its file; status 2 comes again in a later batch."""
+    landing, root, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "store", "ckpt"))
+    rules = votes.poll_rules(spark.createDataFrame([(1, "event", "e", "E"), (2, "track", "bu", "BU")], SHEET))
+    land(spark, landing, 0, [(5, "2025-02-16 20:00:05", status_line(1, text="#bu-", created=wire(0))),
+                             (4, "2025-02-16 20:00:04", status_line(1, text="#bu+", created=wire(0))),
+                             (6, "2025-02-16 20:00:06", status_line(2, text="nichts", created=wire(1)))])
+    land(spark, landing, 1, [(7, "2025-02-16 20:00:07", status_line(2, text="#bu+", created=wire(1)))])
+    src = streams.feed_stream(spark, os.path.join(landing, "*"), files_per_trigger=1)
+    streams.start_vote_buckets(src, rules, "e", root, ckpt).awaitTermination()
+    assert [(r["sentiment"], r["count"]) for r in streams.vote_bucket_counts(spark, root).collect()] == [(1, 1)]
+
+
+def test_each_hour_has_the_terms_of_its_last_save(spark, tmp_dir):
+    """Two saves in one hour, one exactly on an hour, one nearly empty, and no save before the first hour."""
+    landing, root, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "store", "ckpt"))
+    saves = spark.createDataFrame([
+        (1, "2025-02-26 18:10:00", "track", "", None), (2, "2025-02-26 18:20:00", "track", "Alt, wahl", None),
+        (3, "2025-02-26 20:00:00", "track", "neu", None), (4, "2025-02-26 20:30:00", "event", "x", None)],
+        "entry_no bigint, saved_at string, type string, filter string, label string").selectExpr(
+            "entry_no", "cast(saved_at as timestamp) as saved_at", "type", "filter", "label")
+    rows = [(i, f"2025-02-26 {time}", status_line(i % 3 + 1, text="#Alt neu wahl")) for i, time in
+            enumerate(["18:30:00", "19:00:00", "19:59:59", "20:00:00", "20:45:00", "21:00:00"])]
+    for part, some in enumerate((rows[:1], rows[1:4], rows[4:])):
+        land(spark, landing, part, some)
+        src = streams.feed_stream(spark, os.path.join(landing, "*"), files_per_trigger=1)
+        subscription.start_term_filter(src, lambda: saves, root, ckpt).awaitTermination()
+    got = {r["arrival_seq"]: (str(r["saved_at"])[-8:], r["matched_terms"]) for r in subscription.matched(spark, root).collect()}
+    assert got == {1: ("18:20:00", ["alt", "wahl"]), 2: ("18:20:00", ["alt", "wahl"]), 3: ("20:00:00", ["neu"]), 4: ("20:00:00", ["neu"])}
