@@ -2,17 +2,16 @@
 
 The corpus is cut into shards, each with an index of both reading directions over its word ids. From a word's
 range in the index, all phrases that have one word more on the left or right follow with their counts, so
-phrases are found by growing shorter ones. Counts are added up over the shards. Only phrases that are
-frequent in the whole corpus are grown further: a first pass counts words and pairs,
-a second grows the frequent pairs to three words.
+phrases are found by growing shorter ones. Counts are added up over the shards after each length, and only phrases
+that are frequent in the whole corpus are grown further. So there are three passes: words, pairs, and phrases of three words.
 
-Words and pairs are told apart by 64-bit hashes, longer phrases by two of them.
+Words are told apart by 64-bit hashes, longer phrases by the hashes of their two longest parts.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -31,8 +30,8 @@ SHARD_WORDS = 1_000_000
 BITS_EACH = 16
 MOST_BITS = 31
 
-GRAMS_DDL = "key bigint, n bigint"
-PHRASES_DDL = "a bigint, b bigint, key bigint, lang string, word string, n bigint"
+WORDS_DDL = "key bigint, lang string, word string, n bigint"
+PHRASES_DDL = "a bigint, b bigint, n bigint"
 
 # Phrases end at these characters, and words at spaces and tabs too. A-Z become small.
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -41,8 +40,26 @@ _CHARS[list(_BREAKS)] = ord("\n")
 _CHARS[ord("A"):ord("Z") + 1] += 32
 
 
+# The primes of the xxHash64 function.
+_PRIMES = [np.uint64(x) for x in (11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261)]
+
+
+def _turn(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def _hash(value: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    p1, p2, p3, p4, p5 = _PRIMES
+    x = seed + p5 + np.uint64(8) ^ _turn(value * p2, 31) * p1
+    x = _turn(x, 27) * p1 + p4
+    x = (x ^ x >> np.uint64(33)) * p2
+    x = (x ^ x >> np.uint64(29)) * p3
+    return x ^ x >> np.uint64(32)
+
+
 def pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(3) + second)
+    """A key for each two keys, the same as that of Spark's ``xxhash64`` function."""
+    return _hash(second, _hash(first, np.full(len(first), 42, np.uint64)))
 
 
 class Side:
@@ -144,16 +161,18 @@ def shards(batches: Iterator[pa.RecordBatch], spelled: bool = False) -> Iterator
         yield done(shard)
 
 
-def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shard's words and pairs of words, with their counts."""
-    for _, names, index in shards(batches):
-        word, left, _, _, n = index.extend(index.forwards, index.low[1:], index.low[1:], index.size[1:])
-        keys = np.concatenate([names[1:], pair(names[left], names[word + 1])])
-        yield pa.record_batch([keys.view(np.int64), np.concatenate([index.size[1:], n])], ["key", "n"])
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's words, and for each language a row without word that counts all of its words."""
+    for shard, names, index in shards(batches, spelled=True):
+        spelled = [shard.words[h] for h in names[1:].tolist()]
+        keys = np.append(names[1:], np.array([_salt(lang) for lang in shard.langs], np.uint64))
+        yield pa.record_batch([keys.view(np.int64), pa.array([x for x, _ in spelled] + list(shard.langs), pa.string()),
+                               pa.array([x for _, x in spelled] + [None] * len(shard.langs), pa.string()),
+                               np.append(index.size[1:], list(shard.langs.values()))], ["key", "lang", "word", "n"])
 
 
 class Frequent:
-    """The set of frequent words and pairs as one bit for each hash; some others seem to be in it."""
+    """The set of frequent words or pairs as one bit for each key; some others seem to be in it."""
 
     def __init__(self, keys: DataFrame) -> None:
         self.bits = min(MOST_BITS, max(10, (keys.count() * BITS_EACH).bit_length()))
@@ -167,53 +186,52 @@ class Frequent:
         return self.words[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
 
 
-def _phrases(shard: Shard, names: np.ndarray, index: PhraseIndex, frequent: Frequent) -> Iterator[pa.RecordBatch]:
-    """A shard's frequent words, pairs, phrases of three whose pairs are both frequent, and the number of all words of each language."""
-    def rows(a, b=None, key=None, lang=None, word=None, n=None) -> pa.RecordBatch:
-        given = [a, b, key, lang, word, n]
-        types = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.int64()]
-        return pa.record_batch([pa.nulls(len(a), t) if x is None else pa.array(x, t) for x, t in zip(given, types)],
-                               ["a", "b", "key", "lang", "word", "n"])
-
-    def signed(x: np.ndarray) -> np.ndarray:
-        return x.view(np.int64)
-
-    yield rows(signed(np.array([_salt(lang) for lang in shard.langs], np.uint64)), lang=list(shard.langs), n=list(shard.langs.values()))
-    words = 1 + np.flatnonzero(frequent.has(names[1:]))
-    spelled = [shard.words[h] for h in names[words].tolist()]
-    yield rows(signed(names[words]), key=signed(names[words]), lang=[x for x, _ in spelled], word=[x for _, x in spelled], n=index.size[words])
-    second, first, low, other, n = index.extend(index.forwards, index.low[words], index.low[words], index.size[words])
-    second = words[second]
-    keys = pair(names[first], names[second])
-    stay = np.flatnonzero(frequent.has(keys))
-    keys, first, second, low, other, n = (x[stay] for x in (keys, first, second, low, other, n))
-    yield rows(signed(names[first]), signed(names[second]), signed(keys), n=n)
-    grown, third, _, _, n = index.extend(index.backwards, other, low, n)
-    later = pair(names[second[grown]], names[third])
-    stay = np.flatnonzero(frequent.has(later))
-    yield rows(signed(keys[grown[stay]]), signed(later[stay]), n=n[stay])
+def _rows(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([first.view(np.int64), second.view(np.int64), n], ["a", "b", "n"])
 
 
-def _frequent_phrases(docs: DataFrame) -> DataFrame:
-    """Every phrase of up to three words that occurs ``LEAST`` times, see ``PHRASES_DDL``, and a row for each language's words.
+def _pairs(names: np.ndarray, index: PhraseIndex, words: Frequent) -> pa.RecordBatch:
+    """A shard's pairs of frequent words, as the keys of both."""
+    known = np.flatnonzero(words.has(names) & (names > 0))
+    second, first, _, _, n = index.extend(index.forwards, index.low[known], index.low[known], index.size[known])
+    stay = words.has(names[first])
+    return _rows(names[first[stay]], names[known[second[stay]]], n[stay])
 
-    Words have their hash as ``a`` and ``key``, pairs the keys of their words as ``a`` and ``b``, and phrases
-    of three words those of their pairs.
-    """
+
+def _triples(names: np.ndarray, index: PhraseIndex, pairs: Frequent) -> pa.RecordBatch:
+    """A shard's phrases of three words whose pairs are both frequent, as the keys of these. Pairs are found to the left of words, and grown to the right."""
+    second, first, low, other, n = index.extend(index.forwards, index.low[1:], index.low[1:], index.size[1:])
+    keys = pair(names[first], names[second + 1])
+    stay = np.flatnonzero(pairs.has(keys))
+    keys, second = keys[stay], second[stay] + 1
+    grown, third, _, _, n = index.extend(index.backwards, other[stay], low[stay], n[stay])
+    later = pair(names[second[grown]], names[third])
+    stay = pairs.has(later)
+    return _rows(keys[grown[stay]], later[stay], n[stay])
+
+
+def _frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Words (see ``WORDS_DDL``), pairs (with a ``key``) and phrases of three words (see ``PHRASES_DDL``) that occur ``LEAST`` times."""
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "phrases")
-    # A shard has each phrase once, so nothing is gained by adding up before the exchange.
-    grams = docs.mapInArrow(count_grams, GRAMS_DDL).repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
-    grams.where(F.col("n") >= LEAST).select("key").write.parquet(f"{folder}/frequent")
-    frequent = spark.sparkContext.broadcast(Frequent(spark.read.parquet(f"{folder}/frequent")))
 
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, spelled=True):
-            yield from _phrases(*shard, frequent.value)
+    def kept(found: DataFrame, keys: list[str], name: str, always: Column) -> DataFrame:
+        # A shard has each phrase once, so nothing is gained by adding up before the exchange.
+        counted = found.repartition(*keys).groupBy(*found.columns[:-1]).agg(F.sum("n").alias("n"))
+        counted.where((F.col("n") >= LEAST) | always).write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def grown(shorter: DataFrame, grow: Callable[[np.ndarray, PhraseIndex, Frequent], pa.RecordBatch], name: str) -> DataFrame:
+        frequent = spark.sparkContext.broadcast(Frequent(shorter))
+
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, names, index in shards(batches):
+                yield grow(names, index, frequent.value)
+
+        return kept(docs.mapInArrow(each, PHRASES_DDL), ["a", "b"], name, F.lit(False))
 
-    found = docs.mapInArrow(grow, PHRASES_DDL).repartition("a", "b").groupBy("a", "b").agg(
-        F.sum("n").alias("n"), *[F.first(c, ignorenulls=True).alias(c) for c in ("key", "lang", "word")])
-    found.where((F.col("n") >= LEAST) | F.col("key").isNull() & F.col("b").isNull()).write.parquet(f"{folder}/counted")
-    return spark.read.parquet(f"{folder}/counted")
+    words = kept(docs.mapInArrow(count_words, WORDS_DDL), ["key"], "words", F.col("word").isNull())
+    pairs = grown(words.where("word is not null").select("key"), _pairs, "pairs").withColumn("key", F.xxhash64("a", "b"))
+    return words, pairs, grown(pairs.select("key"), _triples, "triples")
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -230,14 +248,13 @@ def mine_phrases(docs: DataFrame, top: int = TOP) -> DataFrame:
     covers half of its occurrences. Texts are cut at punctuation and line breaks, A-Z count as small letters. Null texts have no
     words, a null language counts as ``und``; repeated rows count each time. Other columns aren't read.
     """
-    found = _frequent_phrases(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")))
-    words = found.where("word is not null").select("key", "lang", "word", "n")
+    counted, pairs, triples = _frequent_phrases(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")))
+    words = counted.where("word is not null")
     x, y = (words.select(*[F.col(c).alias(f"{side}_{c}") for c in words.columns]) for side in "xy")
-    pairs = (found.where("word is null and key is not null").select("key", "a", "b", "n")
-             .join(x, F.col("a") == F.col("x_key")).join(y, F.col("b") == F.col("y_key"))
+    pairs = (pairs.join(x, F.col("a") == F.col("x_key")).join(y, F.col("b") == F.col("y_key"))
              .select("key", F.col("x_lang").alias("lang"), F.col("x_word").alias("first"), F.col("y_word").alias("last"),
                      F.col("n").alias("a"), F.col("x_n").alias("l"), F.col("y_n").alias("r")))
-    triples = found.where("key is null and b is not null").select(F.col("a").alias("left"), F.col("b").alias("right"), F.col("n").alias("m"))
+    triples = triples.select(F.col("a").alias("left"), F.col("b").alias("right"), F.col("n").alias("m"))
     covers = (triples.select(F.explode(F.array("left", "right")).alias("inner"), "m").groupBy("inner").agg(F.max("m").alias("m")))
     twos = (pairs.join(covers, pairs["key"] == covers["inner"], "left").where(F.coalesce(F.col("m"), F.lit(0)) * 100 < F.col("a") * COVERED)
             .select("lang", F.concat_ws(" ", "first", "last").alias("phrase"), "a", "l", "r", _score(F.col("a"), F.col("l"), F.col("r")).alias("score")))
@@ -250,5 +267,5 @@ def mine_phrases(docs: DataFrame, top: int = TOP) -> DataFrame:
               .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = twos.unionByName(threes).withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= top)
-    totals = found.where("key is null and b is null").select("lang", "n")
+    totals = counted.where("word is null").select("lang", "n")
     return ranked.join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
