@@ -13,7 +13,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.ingest import RAW_STORE_SQL
@@ -41,20 +41,13 @@ def write_report(df: DataFrame, path: str, fmt: str) -> None:
         raise ValueError(f"unknown report format {fmt!r}")
 
 
-def count_written(spark: SparkSession, path: str, fmt: str, schema) -> int:
-    if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path).count()
-    return spark.read.schema(schema).json(path).count()
-
-
 def export_reports(spark: SparkSession, reports: list[Report], out_dir: str,
                    with_titles: bool = False) -> DataFrame:
     """Write every report under ``out_dir``; returns the manifest of files."""
     def one(r: Report):
-        df = r.build()
-        path = os.path.join(out_dir, r.filename)
-        write_report(df, path, r.fmt)
-        return (r.filename, r.fmt, r.title, r.description, count_written(spark, path, r.fmt, df.schema))
+        written = Observation()
+        write_report(r.build().observe(written, F.count(F.lit(1)).alias("rows")), os.path.join(out_dir, r.filename), r.fmt)
+        return (r.filename, r.fmt, r.title, r.description, written.get["rows"])
 
     done = run_jobs({r.filename: (lambda r=r: one(r)) for r in reports})
     rows = [done[r.filename] for r in reports]
@@ -97,7 +90,8 @@ def raw_archive(spark: SparkSession, raw: DataFrame, out_dir: str, batch_size: i
 
     Writes ``out_dir/archive/min_id=<lowest id>/`` text files (one JSON line
     per row) for each full batch and ``out_dir/raw`` with the rows of the
-    final partial batch. Returns (archived rows with min_id, remaining rows).
+    final partial batch. Returns (archived rows with min_id, remaining rows), both
+    as read back from there.
     """
     n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = raw.select("arrival_seq", "id", "json")
@@ -115,7 +109,9 @@ def raw_archive(spark: SparkSession, raw: DataFrame, out_dir: str, batch_size: i
     archived.select("min_id", "json").write.mode("overwrite").partitionBy("min_id").text(
         os.path.join(out_dir, "archive"))
     remaining.write.mode("overwrite").parquet(os.path.join(out_dir, "raw"))
-    return archived, remaining
+    files = spark.read.schema("value string, min_id bigint").text(os.path.join(out_dir, "archive"))
+    return (files.select("min_id", F.from_json("value", "id bigint")["id"].alias("id"), F.col("value").alias("json")),
+            spark.read.schema("arrival_seq bigint, id bigint, json string").parquet(os.path.join(out_dir, "raw")))
 
 
 # ---------------------------------------------------------------- hashtag dump
@@ -134,10 +130,10 @@ def hashtag_rows(hashtags: DataFrame, posts: DataFrame, accounts: DataFrame, pat
 
 def hashtag_export(hashtags: DataFrame, posts: DataFrame, accounts: DataFrame, pattern: str,
                    path: str) -> DataFrame:
-    """Write the matching statuses as JSON lines, null fields kept, by status id."""
+    """Write the matching statuses as JSON lines, null fields kept, by status id; returns them as read back."""
     rows = hashtag_rows(hashtags, posts, accounts, pattern)
     rows.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-    return rows
+    return posts.sparkSession.read.schema(rows.schema).json(path).orderBy("status_id")
 
 
 HASHTAG_EXPORT_SQL = (

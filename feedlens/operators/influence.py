@@ -51,6 +51,24 @@ def account_impact(posts: DataFrame, mentions: DataFrame, followed: DataFrame) -
                  F.count_distinct("author").alias("audience")))
 
 
+def audience_overlap(posts: DataFrame, mentions: DataFrame, followed: DataFrame) -> DataFrame:
+    """Every two followed accounts that people react to in common, with the sizes of both audiences and their overlap (1: the same people).
+
+    An account's audience is everyone behind its reactions. A person adds one pair for every two followed accounts that they
+    react to; pairs are counted before they are exchanged.
+    """
+    spark, folder = posts.sparkSession, new_work_dir(posts.sparkSession, "audience")
+    reactions(posts, mentions, F.broadcast(followed.select("user_id").distinct())).select("account", "author").distinct().write.parquet(folder)
+    audience = spark.read.schema("account bigint, author bigint").parquet(folder)
+    sizes = audience.groupBy("account").agg(F.count("*").alias("size"))
+    a, b = (audience.select(F.col("account").alias(f"user_{x}"), "author") for x in "ab")
+    shared = a.join(b, "author").where("user_a < user_b").groupBy("user_a", "user_b").agg(F.count("*").alias("shared"))
+    for x in "ab":
+        shared = shared.join(sizes.select(F.col("account").alias(f"user_{x}"), F.col("size").alias(f"audience_{x}")), f"user_{x}")
+    return shared.select("user_a", "user_b", "audience_a", "audience_b", "shared",
+                         (F.col("shared") / (F.col("audience_a") + F.col("audience_b") - F.col("shared"))).alias("overlap"))
+
+
 def attention(posts: DataFrame, mentions: DataFrame) -> DataFrame:
     """(source, target, weight): the posts of one account that react to another, each counted once for all its kinds of reaction."""
     once = reactions(posts, mentions).select("post", "author", "account").distinct()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import influence, terms, threads
+from feedlens.operators import influence, profiles, terms, threads
+from feedlens.operators.ingest import valid_lines
 from feedlens.operators.subscribe import follow_ids
 from feedlens.plans import settings as S
 from feedlens.plans.settings import open_tables
@@ -36,3 +37,15 @@ def account_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's terms against what the week before would lead one to expect."""
     return terms.trending_terms(open_tables(spark, data_dir).posts, S.LANGUAGE)
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which followed accounts reach the same people."""
+    t = open_tables(spark, data_dir)
+    return influence.audience_overlap(t.posts, t.post_mentions, follow_ids(t.sheet_rows, t.list_members))
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each account's profile."""
+    t = open_tables(spark, data_dir)
+    return profiles.profile_history(t.accounts, valid_lines(t.feed_lines))

@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from feedlens.operators.influence import account_impact, attention, influence_rank
+from feedlens.operators.influence import account_impact, attention, audience_overlap, influence_rank
+from feedlens.operators import profiles
+from feedlens.operators.profiles import profile_history
 from feedlens.operators.terms import account_terms, trending_terms
 from feedlens.operators.threads import reply_threads
 
@@ -124,6 +126,37 @@ def test_impact_counts_each_kind_once(spark):
     assert got == {(10, first, 2, 1, 1, 1, 1), (10, second, 1, 1, 1, 1, 3), (60, second, 0, 0, 0, 1, 1)}
 
 
+def test_audiences_overlap_as_in_brute_force(spark):
+    rnd = random.Random(8)
+    posts = [post(i, rnd.randint(1, 25), to=rnd.choice([None, 1, 2, 3, 4])) for i in range(150)]
+    mentions = [(rnd.randint(0, 160), rnd.randint(1, 6)) for _ in range(80)] * 2
+    author, audience = {p[0]: p[1] for p in posts}, defaultdict(set)
+    for account, by in [(p[6], p[1]) for p in posts] + [(m, author.get(i)) for i, m in mentions]:
+        if account in (1, 2, 3, 5, 30) and by not in (None, account):
+            audience[account].add(by)
+    expected = {(a, b, len(audience[a]), len(audience[b]), len(audience[a] & audience[b]), round(len(audience[a] & audience[b]) / len(audience[a] | audience[b]), 9))
+                for a in audience for b in audience if a < b and audience[a] & audience[b]}
+    followed = spark.createDataFrame([(i,) for i in (1, 2, 3, 5, 30, 1)], "user_id bigint")
+    got = audience_overlap(spark.createDataFrame(posts, POSTS), spark.createDataFrame(mentions, MENTIONS), followed).collect()
+    assert {(*tuple(r)[:5], round(r["overlap"], 9)) for r in got} == expected and len(got) == len(expected) == 6
+
+
+@pytest.mark.parametrize("stretch", [10_000, 2])
+def test_profiles_that_change_and_change_back(spark, stretch, monkeypatch):
+    """Made up: account 1 is renamed and renamed back, 2 is only stored, 3 is new and has no location at first."""
+    monkeypatch.setattr(profiles, "STRETCH", stretch)
+    accounts = spark.createDataFrame([(1, "A", "a", None, "", 5), (2, "B", "b", "x", "y", None)],
+                                     "id bigint, name string, screen_name string, location string, description string, followers_count int")
+    seen = [(1, "A", None, 6), (1, "A2", None, 7), (1, "A2", None, None), (3, "C", None, 1), (1, "A", None, 9), (3, "C", "", 2), (1, "A", None, 8), (3, "C", "", 3)]
+    rows = [(i, at(1 + i), (((user, name, {1: "a", 3: "c"}[user], place, "", n),))) for i, (user, name, place, n) in enumerate(seen)]
+    valid = spark.createDataFrame(rows, "arrival_seq bigint, received_at timestamp, msg struct<user: struct<id: bigint, name: string, "
+                                        "screen_name: string, location: string, description: string, followers_count: int>>")
+    got = {(r["user_id"], r["version"]): (r["name"], r["location"], r["since"], r["until"], r["followers_first"], r["followers_last"])
+           for r in profile_history(accounts, valid).collect()}
+    assert got == {(1, 1): ("A", None, None, at(2), 5, 6), (1, 2): ("A2", None, at(2), at(5), 7, None), (1, 3): ("A", None, at(5), None, 9, 8),
+                   (2, 1): ("B", "x", None, None, None, None), (3, 1): ("C", None, at(4), at(6), 1, 1), (3, 2): ("C", "", at(6), None, 2, 3)}
+
+
 # ---------------------------------------------------------------- terms
 
 def test_terms_of_accounts_worked_by_hand(spark):
