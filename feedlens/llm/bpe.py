@@ -7,7 +7,9 @@ token's bytes in their place, and a span of tokens can be traced to its text.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,21 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 from feedlens.llm.vocab import encoder, read_tokenizer
+from feedlens.llm.words import groups
 
 ENCODED = "struct<ids: array<int>, offsets: array<int>>"
+# Texts that are put together at once, so that the working arrays stay small.
+DECODED_ROWS = 256
+
+
+@lru_cache(maxsize=1)
+def token_bytes(ranks: bytes) -> pa.Array:
+    """The bytes of each token id, all that decoding needs of a file of ranks."""
+    pairs = sorted((int(i), base64.b64decode(token)) for token, i in map(bytes.split, ranks.splitlines()))
+    tokens = [b""] * (pairs[-1][0] + 1)
+    for i, token in pairs:
+        tokens[i] = token
+    return pa.array(tokens, pa.large_binary())
 
 
 def encoding(spark: SparkSession, ranks_path: str) -> tuple[Callable[..., Column], Callable[..., Column]]:
@@ -28,10 +43,9 @@ def encoding(spark: SparkSession, ranks_path: str) -> tuple[Callable[..., Column
     """
     file = spark.sparkContext.broadcast(read_tokenizer(ranks_path))
 
-    @arrow_udf(ENCODED)
-    def encode(text: pa.Array) -> pa.Array:
+    def encoded(text: pa.Array) -> pa.Array:
         model = encoder(*file.value)
-        ids, first = model.encode(text.fill_null(""))
+        ids, first = model.encode(text)
         ends = np.concatenate([[0], np.cumsum(model.lengths[ids], dtype=np.int64)])
         counts = np.diff(first) + 1
         # A text's offsets are one more than its ids: both neighbours hold the byte between them.
@@ -41,10 +55,13 @@ def encoding(spark: SparkSession, ranks_path: str) -> tuple[Callable[..., Column
                  pa.ListArray.from_arrays(np.cumsum([0, *counts]).astype(np.int32), offsets)]
         return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
 
-    @arrow_udf("binary")
-    def decode(ids: pa.Array, offsets: pa.Array) -> pa.Array:
-        model = encoder(*file.value)
-        tokens = model.tokens.take(ids.flatten())
+    @arrow_udf(ENCODED)
+    def encode(text: pa.Array) -> pa.Array:
+        text = text.fill_null("")
+        return pa.concat_arrays([encoded(part) for _, part in groups(text)] or [encoded(text)])
+
+    def decoded(ids: pa.Array, offsets: pa.Array) -> pa.Array:
+        tokens = token_bytes(file.value.content).take(ids.flatten())
         data = tokens.buffers()[2] if len(tokens) else None
         last = np.cumsum(np.asarray(offsets.value_lengths().fill_null(0))) - 1
         sizes = np.zeros(len(ids), np.int64)
@@ -56,4 +73,9 @@ def encoding(spark: SparkSession, ranks_path: str) -> tuple[Callable[..., Column
         valid = None if there.all() else pa.array(there).buffers()[1]
         return pa.Array.from_buffers(pa.binary(), len(ids), [valid, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
 
+    @arrow_udf("binary")
+    def decode(ids: pa.Array, offsets: pa.Array) -> pa.Array:
+        begins = range(0, max(len(ids), 1), DECODED_ROWS)
+        return pa.concat_arrays([decoded(ids.slice(i, DECODED_ROWS), offsets.slice(i, DECODED_ROWS)) for i in begins])
+
     return encode, decode
