@@ -22,6 +22,7 @@ from feedlens.llm.words import groups
 ENCODED = "struct<ids: array<int>, offsets: array<int>>"
 # Texts that are put together at once, so that the working arrays stay small.
 DECODED_ROWS = 256
+BATCH_ROWS = 1_000
 
 
 @lru_cache(maxsize=1)
@@ -39,8 +40,10 @@ def encoding(spark: SparkSession, ranks_path: str) -> tuple[Callable[..., Column
 
     encode gives a struct: the token ids, and the byte at which each token begins, followed by
     the text's length in bytes. A null text counts as empty. decode gives the bytes;
-    null ids give null.
+    null ids give null. Ids and offsets take several times the space of their text, so the session's batches
+    for Python are set to ``BATCH_ROWS`` rows.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     file = spark.sparkContext.broadcast(read_tokenizer(ranks_path))
 
     def encoded(text: pa.Array) -> pa.Array:
