@@ -109,9 +109,11 @@ def raw_archive(spark: SparkSession, raw: DataFrame, out_dir: str, batch_size: i
     archived.select("min_id", "json").write.mode("overwrite").partitionBy("min_id").text(
         os.path.join(out_dir, "archive"))
     remaining.write.mode("overwrite").parquet(os.path.join(out_dir, "raw"))
+    remaining = spark.read.schema("arrival_seq bigint, id bigint, json string").parquet(os.path.join(out_dir, "raw"))
+    if not full:
+        return spark.createDataFrame([], "min_id bigint, id bigint, json string"), remaining
     files = spark.read.schema("value string, min_id bigint").text(os.path.join(out_dir, "archive"))
-    return (files.select("min_id", F.from_json("value", "id bigint")["id"].alias("id"), F.col("value").alias("json")),
-            spark.read.schema("arrival_seq bigint, id bigint, json string").parquet(os.path.join(out_dir, "raw")))
+    return files.select("min_id", F.from_json("value", "id bigint")["id"].alias("id"), F.col("value").alias("json")), remaining
 
 
 # ---------------------------------------------------------------- hashtag dump

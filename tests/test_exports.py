@@ -99,3 +99,9 @@ def test_saved_sql_reports(spark, sf0001, tmp_dir):
     got = {r["filename"]: (r["format"], r["title"], r["description"], r["rows"]) for r in manifest.collect()}
     assert got["authors.csv"] == ("csv", None, "nightly", t.posts.select("lang").distinct().count())
     assert got["tags.json"] == ("json", "Tags", "nightly", t.post_tags.select("tag").distinct().count())
+
+
+def test_a_partial_batch_stays(spark, tmp_dir):
+    raw = spark.createDataFrame([(i, i, f'{{"id": {i}}}') for i in range(5)], "arrival_seq bigint, id bigint, json string")
+    archived, remaining = ops.raw_archive(spark, raw, tmp_dir, batch_size=6, partitions=2)
+    assert archived.collect() == [] and sorted(r["id"] for r in remaining.collect()) == list(range(5))
