@@ -38,5 +38,7 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+    else:
+        raise RuntimeError("components did not settle")
     roots = links.select(F.col("b").alias("a"), "b")
     return links.unionByName(roots).distinct().select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -88,6 +88,11 @@ class Bands:
         self.low = np.array(low)
         self.most = (100 - percent) * 2 * (self.low[1:] - 1) // (100 + percent)
 
+    def differ(self, sizes: np.ndarray, band: np.ndarray) -> np.ndarray:
+        """How many hashes a set of each size and a similar one, neither above its band's largest size, may differ in."""
+        other = np.minimum(sizes * 100 // self.percent, self.low[band + 1] - 1)
+        return (100 - self.percent) * (sizes + other) // (100 + self.percent)
+
 
 def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """PartEnum signatures and the index of the set that each belongs to.
@@ -97,9 +102,10 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     signature over one choice of its other parts. A set has signatures for its band, and for the
     next if that can hold a similar set.
 
-    A choice of empty parts tells nothing, and is shared by many sets. There are some more groups than
-    needed, ``spare``, so that a similar pair agrees in at least one more than that. Empty choices are
-    left out unless a set has more than ``spare`` groups with one: no pair is lost.
+    A choice of empty parts tells nothing, and is shared by many sets. But similar sets agree in more
+    parts than one: in all but the hashes that they can differ in, which a set's own size limits further than its
+    band does, and some groups are added to those needed. A set with fewer empty parts than that agrees
+    in a full one too, so its empty choices are left out and no pair is lost.
     """
     sizes = np.diff(sets.first)
     bands = Bands(percent, int(sizes.max(initial=1)))
@@ -111,7 +117,7 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
         for skipped in (0, 1):
             rows = np.flatnonzero(reach & (np.minimum(bands.most[band], 1) == skipped))
             if len(rows):
-                found, row = _choices(sets, rows, band[rows], bands.most[band[rows]], skipped)
+                found, row = _choices(sets, rows, band[rows], bands, skipped)
                 out[0].append(found)
                 out[1].append(row)
     return np.concatenate(out[0]), np.concatenate(out[1])
@@ -120,10 +126,9 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
 PARTS = 2
 
 
-def _choices(sets: Sets, rows: np.ndarray, band: np.ndarray, most: np.ndarray, skipped: int) -> tuple[np.ndarray, np.ndarray]:
-    needed = most // (skipped + 1) + 1
-    spare = np.minimum(needed // 8, 2)
-    n_groups = needed + spare
+def _choices(sets: Sets, rows: np.ndarray, band: np.ndarray, bands: Bands, skipped: int) -> tuple[np.ndarray, np.ndarray]:
+    needed = bands.most[band] // (skipped + 1) + 1
+    n_groups = needed + skipped * (1 + needed // 16)
     base = np.cumsum(n_groups) - n_groups
     sizes = sets.first[rows + 1] - sets.first[rows]
     at = np.arange(sizes.sum()) + np.repeat(sets.first[rows] - (np.cumsum(sizes) - sizes), sizes)
@@ -135,9 +140,9 @@ def _choices(sets: Sets, rows: np.ndarray, band: np.ndarray, most: np.ndarray, s
     content = np.zeros(int(n_groups.sum()) * PARTS, np.uint64)
     content[cell[begins]] = np.add.reduceat(mix(hashes), begins)
     content = content.reshape(-1, PARTS)
-    thin = (content != 0).sum(1) <= skipped
     owner = np.repeat(np.arange(len(rows)), n_groups)
-    with_empty = np.bincount(owner[thin], minlength=len(rows)) > spare
+    empty = np.bincount(owner, (content == 0).sum(1), len(rows))
+    with_empty = empty >= n_groups * PARTS - bands.differ(sizes, band)
     group = np.arange(len(owner)) - base[owner]
     name = mix((band[owner] << 32 | group).astype(np.uint64))
     found, row = [], []

@@ -24,6 +24,7 @@ from feedlens.llm.near_dedup import link_similar
 from feedlens.llm.pretokens import pieces
 from feedlens.llm.severity import grade_texts, train
 from feedlens.llm.sharding import shard_by_bytes
+from feedlens.llm.shingle_sets import Sets, signatures
 from feedlens.llm.substring_dedup import remove_repeats
 from feedlens.llm.tiling import benchmark_overlaps, tiles
 from feedlens.llm.token_counts import count_tokens
@@ -145,6 +146,31 @@ def test_similar_documents_equal_all_pairs(docs, rows, nothing):
     assert len(got) == len(rows) and link_similar(nothing).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95, 100])
+def test_sets_at_the_threshold_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    while len(sets) < 1_000:
+        one = rng.integers(0, 1 << 52, int(np.exp(rng.uniform(0, 6))))
+        both = len(one) - int(rng.integers(0, len(one) * (100 - percent) // 100 + 1))
+        other = np.append(one[:both], rng.integers(0, 1 << 52, max(both * 100 // percent - len(one), 0)))
+        if both and 100 * both >= percent * (len(one) + len(other) - both):
+            sets += [np.sort(one), np.sort(other)]
+    given = Sets(np.concatenate(sets).astype(np.uint64), np.cumsum([0, *map(len, sets)]))
+    own = defaultdict(set)
+    for signature, row in zip(*map(np.ndarray.tolist, signatures(given, percent)), strict=True):
+        own[row].add(signature)
+    assert all(own[i] & own[i + 1] for i in range(0, len(sets), 2))
+
+
+def test_unrelated_sets_rarely_share_a_signature():
+    rng = np.random.default_rng(1)
+    sets = [np.sort(rng.integers(0, 1 << 52, 500)) for _ in range(400)]
+    found, _ = signatures(Sets(np.concatenate(sets).astype(np.uint64), np.arange(401) * 500), 80)
+    shared = np.unique(found, return_counts=True)[1]
+    assert (shared * (shared - 1) // 2).sum() < 10
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a bigint, b bigint")
     assert {r.node: r.component for r in components(links).collect()} == {i: 0 for i in range(61)} | {100: 100, 101: 100}
