@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.columns import with_others
 from feedlens.llm.slots import bits, slot_of, with_flag
 
 PREFIX_CHARS = 256
@@ -42,8 +43,12 @@ def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     for each of them. A null id stays only if its group has no other. Columns of ``docs`` with
     one of the three names are replaced.
     """
+    return with_others(docs, [doc_id, text], lambda given: _mark(given, doc_id, text))
+
+
+def _mark(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     # Texts without an equal have a key of their own, so they don't meet in one task.
-    rows = (_digested(docs, text).drop(text, "keep_id", "group_size", "kept")
+    rows = (_digested(docs, text).drop(text)
             .withColumn("_digest", F.coalesce("_digest", F.concat(F.lit("id "), F.col(doc_id)), F.lit("id"))))
     groups = (_digested(docs.select(doc_id, text), text).where("_digest is not null").groupBy("_digest")
               .agg(F.max(doc_id).alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
@@ -58,6 +63,10 @@ def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Of rows that repeat both id and text, any one stays. Only texts that may have an equal are moved.
     """
+    return with_others(docs, [doc_id, text], lambda given: _drop(given, doc_id, text))
+
+
+def _drop(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     found = _digested(docs, text)
     alone = found.where("_digest is null").select(docs.columns)
     rank = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(-2**63))

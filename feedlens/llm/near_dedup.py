@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from feedlens.llm.columns import with_others
 from feedlens.llm.components import components
 from feedlens.llm.shingle_sets import digests, intersections, shingle_sets, signatures, sketches
 from feedlens.llm.shuffles import free_shuffles
@@ -166,6 +167,10 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
     with a null id. Rows with one id are taken as one document that has all their texts' links.
     Columns of ``docs`` with one of the two names are replaced.
     """
+    return with_others(docs, [doc_id, text], lambda given: _link(given, words, percent, doc_id, text))
+
+
+def _link(docs: DataFrame, words: int, percent: int, doc_id: str, text: str) -> DataFrame:
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-duplicates")
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
@@ -195,5 +200,5 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
 
     sized = features.groupBy("doc").agg(F.max("n").alias("n_shingles")).join(found.withColumnRenamed("node", "doc"), "doc", "left")
     result = sized.select(F.col("doc").alias("_doc"), "n_shingles", F.coalesce("component", "doc").alias("component_id"))
-    rest = docs.drop(text, "n_shingles", "component_id")
+    rest = docs.drop(text)
     return rest.join(result, rest[doc_id] == result["_doc"], "left").drop("_doc")

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from feedlens.llm.columns import with_others
 from feedlens.llm.words import groups, split_words
 from feedlens.llm.words_in import Wanted
 
 MOST_LABELLED = 20_000
-MOST_WORDS = 1_000
 # How much likelier, as a logarithm, the grades of a word's documents must be under its own rate.
 LEAST_EVIDENCE = 8.0
 
@@ -69,6 +69,7 @@ def train(docs: DataFrame, grades: DataFrame, doc_id: str = "doc_id", text: str
                for w in [split_words(g, lower=True)] for h in np.split(w.hashes, w.first[1:-1])]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, out)]).astype(np.int32), np.concatenate([np.zeros(0, int), *out]))
 
+    docs = docs.select(doc_id, text)
     sample = docs.join(F.broadcast(chosen), docs[doc_id] == F.col("_id")).where(F.col(text).isNotNull())
     bags = sample.select("_id", "_grade", distinct_words(bare(text)).alias("words"))
     grade_of = {r._id: r._grade for r in bags.select("_id", "_grade").distinct().collect()}
@@ -79,14 +80,13 @@ def train(docs: DataFrame, grades: DataFrame, doc_id: str = "doc_id", text: str
     counts = pairs.groupBy("word").agg(F.sum((F.col("_grade") > 0).cast("double")).alias("bad"), F.count("*").alias("n"))
     own = F.greatest(F.least(F.expr("bad / n"), F.lit(1 - 1e-9)), F.lit(1e-9))
     evidence = F.col("bad") * F.log(own / rate) + (F.col("n") - F.col("bad")) * F.log((1 - own) / (1 - rate))
-    telling = (counts.withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
-               .orderBy(F.desc("evidence"), "word").limit(MOST_WORDS).select("word"))
-    words = np.array([r.word for r in telling.collect()], np.int64)
-    if not len(words):
+    telling = counts.where(evidence >= LEAST_EVIDENCE).select("word")
+    found = pairs.join(telling, "word").select("_id", "word").distinct().toPandas()
+    if not len(found):
         return Severity(np.zeros(0, np.uint64), np.zeros(0), np.array([30.0]))
-    place = {w: n for n, w in enumerate(words.tolist())}
-    found = pairs.where(F.col("word").isin(words.tolist())).select("_id", "word").distinct().toPandas()
-    weights, thresholds = fit(found["_id"].map(ids).to_numpy(int), found["word"].map(place).to_numpy(int), values, len(words))
+    found = found.sort_values(["_id", "word"])
+    words, place = np.unique(found["word"].to_numpy(np.int64), return_inverse=True)
+    weights, thresholds = fit(found["_id"].map(ids).to_numpy(int), place, values, len(words))
     return Severity(words.view(np.uint64), weights, thresholds)
 
 
@@ -119,6 +119,9 @@ def grade_texts(docs: DataFrame, model: Severity, text: str = "text") -> DataFra
         chance = 1 / (1 + np.exp(np.clip(thresholds - np.concatenate(scores)[:, None], -30, 30)))
         return pa.ListArray.from_arrays(np.arange(len(chance) + 1, dtype=np.int32) * len(thresholds), chance.ravel())
 
-    graded = docs.drop("severity", "toxic").withColumn("_above", above(bare(text)))
-    return (graded.withColumn("severity", F.aggregate("_above", F.lit(0.0), lambda a, b: a + b))
-            .withColumn("toxic", F.col("_above")[0] >= 0.5).drop("_above"))
+    def graded(given: DataFrame) -> DataFrame:
+        chances = given.withColumn("_above", above(bare(text)))
+        return (chances.withColumn("severity", F.aggregate("_above", F.lit(0.0), lambda a, b: a + b))
+                .withColumn("toxic", F.col("_above")[0] >= 0.5).drop("_above"))
+
+    return with_others(docs, [text], graded)

@@ -14,6 +14,7 @@ from os.path import commonprefix
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.llm.columns import with_others
 from feedlens.session import new_work_dir
 
 # Each probe looks at two more hexadecimal digits of the key.
@@ -82,8 +83,12 @@ def shard_by_bytes(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: s
     repeat both id and text stay together. A null text has size 1. Columns of ``docs``
     with one of the three names are replaced. Each shard is put in order by several tasks, ``parts_per_shard``.
     """
+    return with_others(docs, [doc_id, text], lambda given: _shard(given, shards, doc_id, text, tolerance, parts_per_shard))
+
+
+def _shard(docs: DataFrame, shards: int, doc_id: str, text: str, tolerance: float, parts_per_shard: int) -> DataFrame:
     content = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.withColumns({"size": F.octet_length(content).cast("bigint") + 1, "_key": _key(doc_id, content)}).drop("shard", "slot")
+    keyed = docs.withColumns({"size": F.octet_length(content).cast("bigint") + 1, "_key": _key(doc_id, content)})
     spark = docs.sparkSession
     narrow = new_work_dir(spark, "shard-keys")
     keyed.select(F.col("_key").alias("key"), "size").write.parquet(narrow)

@@ -3,7 +3,9 @@
 A window is ``WINDOW`` consecutive words. Each belongs to the shard that its rarest-looking run of ``SEED`` words names,
 so equal windows meet in one shard, and each part of a document is streamed past one index only. Windows
 whose seed occurs in one document alone are left out before anything is moved. Equal passages are put
-together before they are indexed; so a passage that very many documents share is indexed once.
+together before they are indexed; so a passage that very many documents share is indexed once. Where the
+passages of one seed are too many for a shard, as those around a frequent line, their windows are
+put together and dealt one by one.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from feedlens.llm.columns import with_others
 from feedlens.llm.fm_index import FmIndex
 from feedlens.llm.shuffles import free_shuffles
 from feedlens.llm.words import Words, groups, mix, shingles, split_words, whole_runs
@@ -127,6 +130,19 @@ def _earliest(table: pa.Table) -> pa.Table:
     return pa.table({"passage": table["passage"], "earliest": pa.ListArray.from_arrays(np.cumsum([0, *windows]).astype(np.int32), out)})
 
 
+def _together(passages: DataFrame) -> DataFrame:
+    """Each distinct passage once, with the lowest document that holds it."""
+    return passages.groupBy("passage").agg(F.min("doc").alias("doc"), F.min("seed").alias("seed"), F.first("words").alias("words"))
+
+
+def _windows(passages: DataFrame) -> DataFrame:
+    """Each window of the passages as a passage of its own, which names its own shard."""
+    parts = F.expr(f"transform(sequence(0, size(words) - {WINDOW}), i -> slice(words, i + 1, {WINDOW}))")
+    windows = passages.select("doc", "begin", F.posexplode(parts).alias("at", "words"))
+    digest = F.xxhash64("words")
+    return windows.select(digest.alias("passage"), digest.alias("seed"), "doc", F.expr("begin + at").alias("begin"), "words")
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``text`` reduced to the words kept, joined by one space, and with ``n_words`` and ``n_removed``.
 
@@ -135,6 +151,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Rows with a null id neither lose words nor cause others to. Rows with one id are taken as one document,
     and each loses what any of them repeats. Columns of ``docs`` named n_words or n_removed are replaced.
     """
+    return with_others(docs, [doc_id, text], lambda given: _remove(given, doc_id, text))
+
+
+def _remove(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     spark = docs.sparkSession
     folder = new_work_dir(spark, "repeats")
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
@@ -145,9 +165,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sent = spark.sparkContext.broadcast((_slots(seeds), _slots(seeds.where(F.col("n") > COMMON))))
     texts.mapInArrow(_passages(sent), PASSAGES_DDL).write.parquet(f"{folder}/passages")
     passages = spark.read.parquet(f"{folder}/passages")
-    (passages.groupBy("passage").agg(F.min("doc").alias("doc"), F.min("seed").alias("seed"), F.first("words").alias("words"))
-     .write.parquet(f"{folder}/distinct"))
+    _together(passages).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
+    distinct.groupBy("seed").agg(F.sum(F.size("words")).alias("n")).where(F.col("n") > SHARD_WORDS).select("seed").write.parquet(f"{folder}/heavy")
+    heavy = spark.read.parquet(f"{folder}/heavy")
+    _windows(passages.join(heavy, "seed", "left_semi")).write.parquet(f"{folder}/windows")
+    windows = spark.read.parquet(f"{folder}/windows")
+    passages = passages.join(heavy, "seed", "left_anti").unionByName(windows)
+    distinct = distinct.join(heavy, "seed", "left_anti").unionByName(_together(windows))
     free_shuffles(spark)
     shards = (distinct.agg(F.sum(F.size("words"))).first()[0] or 0) // SHARD_WORDS + 1
     found = (distinct.withColumn("shard", F.pmod(F.xxhash64("seed"), F.lit(shards))).groupBy("shard")
@@ -180,6 +205,6 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return pa.StructArray.from_arrays([pa.array(out, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()), pa.array(removed, pa.int64())],
                                           ["text", "n_words", "n_removed"])
 
-    joined = docs.join(repeated.withColumnRenamed("doc", "_doc"), docs[doc_id] == F.col("_doc"), "left").drop("_doc", "n_words", "n_removed")
+    joined = docs.join(repeated.withColumnRenamed("doc", "_doc"), docs[doc_id] == F.col("_doc"), "left").drop("_doc")
     kept = joined.withColumn("_kept", keep(F.coalesce(text, F.lit("")), "_at"))
     return kept.withColumn(text, F.col("_kept.text")).select("*", "_kept.n_words", "_kept.n_removed").drop("_kept", "_at")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from feedlens.llm.columns import with_others
 from feedlens.llm.vocab import encoder, read_tokenizer
 
 CACHE_DDL = "content string, n_tokens bigint, tokenizer string"
@@ -51,6 +52,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str, text: str
     (distinct.join(stored(), "content", "left_anti")
      .select("content", n_tokens("text").alias("n_tokens"), F.lit(file.digest).alias("tokenizer"))
      .write.partitionBy("tokenizer").mode("append").parquet(cache_dir))
-    keyed = docs.withColumn("_content", content_digest(F.col(text))).drop(text, "n_tokens")
-    counts = stored().withColumnRenamed("content", "_content")
-    return keyed.join(counts, "_content", "left").drop("_content")
+
+    def counted(given: DataFrame) -> DataFrame:
+        keyed = given.withColumn("_content", content_digest(F.col(text))).drop(text)
+        return keyed.join(stored().withColumnRenamed("content", "_content"), "_content", "left").drop("_content")
+
+    return with_others(docs, [text], counted)

@@ -95,4 +95,5 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                     [pa.array(ids[a:b]), pa.array(offsets[a:b] + row["base"]), pa.array(np.diff(offsets[a:b + 1])),
                      pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return based.repartition(F.col("part")).mapInArrow(read, DOCS_DDL)
+    # A task for each part: with their number given, they aren't merged for being few rows.
+    return based.repartitionByRange(max(parts.count(), 1), "part").mapInArrow(read, DOCS_DDL)

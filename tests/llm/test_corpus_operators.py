@@ -14,7 +14,8 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedlens.llm import language_model
+import corpus_pipeline
+from feedlens.llm import language_model, substring_dedup
 from feedlens.llm.bpe import encoding
 from feedlens.llm.components import components
 from feedlens.llm.exact_dedup import drop_duplicates, mark_duplicates
@@ -197,6 +198,53 @@ def test_repeated_passages_equal_brute_force(docs, rows, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_passages_around_a_frequent_line(spark, monkeypatch):
+    """Made-up documents with one line between words of their own, and shards that hold few of them."""
+    monkeypatch.setattr(substring_dedup, "SHARD_WORDS", 100)
+    line = [f"line{k}" for k in range(20)]
+    texts = [[f"a{i}x{k}" for k in range(15)] + line + [f"b{i}x{k}" for k in range(15)] for i in range(60)]
+    given = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    want = {i: " ".join(t if i == 0 else t[:15] + t[35:]) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.text for r in remove_repeats(given).collect()} == want
+
+
+CLASHING = ["_doc", "_digest", "_word", "_key", "_content", "_above", "_at", "_part", "component", "slot.1"]
+
+
+def test_other_columns_keep_their_values(spark, tmp_path):
+    rows = [(i, "one text" if i % 2 else f"text {i} of its own", *(f"{c}{i}" for c in CLASHING)) for i in range(6)]
+    given = spark.createDataFrame(rows, ["doc_id", "text", *CLASHING])
+    results = [link_similar(given), mark_duplicates(given), drop_duplicates(given), shard_by_bytes(given, 2), remove_repeats(given),
+               count_tokens(given, tokenizer("byte_bpe_50k.json"), str(tmp_path / "cache")),
+               grade_texts(given, train(given, given.select("doc_id", F.lit(0).alias("grade"))))]
+    for result in results:
+        found = result.collect()
+        assert len(found) in (4, 6)
+        assert all(r[c] == f"{c}{r.doc_id}" for r in found for c in CLASHING)
+
+
+def test_pipeline_keeps_clean_documents(spark, tmp_path):
+    """Made-up documents: copies, near copies and benchmark passages, also in rows without an id."""
+    rnd = random.Random(11)
+    words = ["".join(rnd.choices("klmnoprstu", k=6)) for _ in range(900)]
+    clean = [" ".join(rnd.choices(words, k=80)) for _ in range(8)]
+    exam = " ".join(rnd.choices(words, k=60))
+    near = [f"{t} end" for t in clean[:2]]
+    toxic = [" ".join([*rnd.choices(words, k=30), "vile", "nasty"]) for _ in range(40)]
+    fine = [" ".join(rnd.choices(words, k=30)) for _ in range(40)]
+    texts = [*enumerate([*clean, *near, clean[2], exam, *toxic, *fine, ""]), (None, f"{clean[3]} end"), (None, f"so {exam}"), (None, "alone here")]
+    spark.createDataFrame([(i, t, "web") for i, t in texts], "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(t in toxic), 1) for i, t in texts if t in toxic or t in fine],
+                          "doc_id bigint, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, exam)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    first = len(clean) + len(near) + 2 + len(toxic)
+    # Of equal texts the last stays, of near copies the first.
+    want = {0, 1, 3, 4, 5, 6, 7, 10, *range(first, first + len(fine) + 1)}
+    assert {r.doc_id for r in out} == want | {None}
+    assert sum(r.doc_id is None for r in out) == 1 and all(r.decodes for r in out)
+
+
 def test_tiles_find_reordered_passages(spark, nothing):
     a, b, c = np.arange(10, dtype=np.uint64), np.arange(20, 28, dtype=np.uint64), np.arange(50, 60, dtype=np.uint64)
     assert tiles(np.concatenate([a, b]), np.concatenate([b, c, a])) == [(0, 18, 10), (10, 0, 8)]
