@@ -7,7 +7,7 @@ return documents with all their columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import jobs
@@ -20,6 +20,18 @@ from feedlens.llm.tiling import benchmark_overlaps
 from feedlens.session import new_work_dir
 
 
+def _key() -> Column:
+    """The row's id. Rows without one are told apart by their texts; they come after all ids below 2^62."""
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id").cast("bigint"), by_text)
+
+
+def _less(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is in ``gone``."""
+    keyed = docs.select(_key().alias("key"), F.struct("*").alias("row"))
+    return without(keyed, gone, "key").select("row.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't more likely toxic than clean. Null texts stay."""
     model = train(docs, jobs.label_grades(spark, sf_dir))
@@ -33,14 +45,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that similarity of 0.8 or more in runs of five words holds together: the one of lowest id."""
-    linked = link_similar(docs.select("doc_id", "text"), words=5, percent=80)
-    return without(docs, linked.where("component_id != doc_id").select("doc_id"), "doc_id")
+    linked = link_similar(docs.select(_key().alias("doc_id"), "text"), words=5, percent=80)
+    return _less(docs, linked.where("component_id != doc_id").select("doc_id"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't hold most of a benchmark text."""
-    found = benchmark_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return without(docs, found.select("doc_id"), "doc_id")
+    found = benchmark_overlaps(docs.select(_key().alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _less(docs, found.select("doc_id"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
