@@ -5,6 +5,9 @@ Counts of words and word pairs are gathered over all training texts and rounded
 step, until one is missing, gives the count back. The filter is parted into sections by the n-grams' hashes. Their
 number grows with the texts and each is as large as its n-grams need, so every n-gram is held at any size of the corpus
 and no worker needs more than one section at a time: the texts' distinct n-grams are sent to the sections and the counts come back.
+
+The texts are split into words once and wait in a table meanwhile. Only n-grams and counts go through the sections: a worker that
+writes many megabytes while as many are still sent to it can stall for good once the buffers between it and Spark are full.
 """
 
 from __future__ import annotations
@@ -29,12 +32,14 @@ BITS_EACH = 16
 SECTION_TEXT = 1 << 21
 # Texts ask for their n-grams' counts in groups of about this many bytes.
 GROUP_TEXT = 1 << 22
+# A task splits about so many bytes of text into words, which the buffers to its worker can hold.
+TASK_TEXT = 1 << 23
 PAIR_WEIGHT = 0.1
 END = mix(np.array([1]))[0]
-# Rows of sections from 0 on ask for counts. Each group's texts travel with them in a row of a section of its own, below 0:
-# its distinct words, and as n each token's place among them.
-ASKED_DDL = "group bigint, section bigint, words binary, pairs binary, n binary, first binary"
-FOUND_DDL = "group bigint, section bigint, words binary, n binary, first binary, levels binary, train_tokens bigint, train_words bigint"
+# A group of texts: its distinct words, each token's place among them, where each text begins, and which texts are learned from.
+TEXTS_DDL = "group bigint, words binary, places binary, first binary, learned binary"
+ASKED_DDL = "group bigint, section bigint, words binary, pairs binary, n binary"
+FOUND_DDL = "group bigint, section bigint, levels binary, n binary, train_tokens bigint, train_words bigint"
 SCORES_DDL = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -73,12 +78,12 @@ def _long(data: bytes) -> np.ndarray:
 
 
 def _planes(places: np.ndarray) -> bytes:
-    """All lowest bytes, then all second ones and so on, which compresses better."""
-    return places.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Compressed: all lowest bytes, then all second ones and so on."""
+    return pa.compress(places.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+def _from_planes(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 4 * n, codec="zstd", asbytes=True), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
 
 
 def _places(grams: np.ndarray, step: int, size: int) -> Iterator[np.ndarray]:
@@ -113,29 +118,50 @@ def _probe(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return level
 
 
-def _look_up(table: pa.Table) -> pa.Table:
-    """Fills one section with what its rows have counted, and answers each row: all grams' levels, and the words' exact counts.
+def _ask(n_sections: int):
+    """Rows for the sections from groups of texts: the n-grams of each, and how often they occur in texts to learn from."""
 
-    Rows of texts are passed on.
-    """
-    kept, rows = table.select(["group", "section", "words", "n", "first", "docs"]), len(table)
-    levels, train = pa.nulls(rows, pa.binary()), np.zeros((2, rows), np.int64)
-    if table["section"][0].as_py() >= 0:
-        words = [np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()]
-        pairs = [_long(x) for x in table["pairs"].to_pylist()]
-        counts = [np.frombuffer(x, np.uint32) for x in table["n"].to_pylist()]
-        grams, at = np.unique(np.concatenate(words + pairs), return_inverse=True)
-        n = np.bincount(at, np.concatenate([c[:len(w)] for c, w in zip(counts, words, strict=True)]
-                                           + [c[len(w):] for c, w in zip(counts, words, strict=True)]), len(grams)).astype(np.int64)
-        each = np.split(at, np.cumsum([len(x) for x in words + pairs])[:-1])
-        known = n[np.unique(np.concatenate(each[:rows]))]
-        train[:, 0] = known.sum(), (known > 0).sum()
-        level = _probe(_build(grams[n > 0], n[n > 0]), grams)
-        levels = pa.array([level[w].tobytes() + level[p].tobytes() for w, p in zip(each[:rows], each[rows:], strict=True)], pa.binary())
-        kept = kept.set_column(2, "words", pa.nulls(rows, pa.binary())).set_column(3, "n", pa.array([n[w].tobytes() for w in each[:rows]], pa.binary()))
-    docs = kept["docs"]
-    return pa.table([*kept.drop_columns("docs").columns, levels, *train, docs],
-                    ["group", "section", "words", "n", "first", "levels", "train_tokens", "train_words", "docs"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                number, words, places, first, learned = (batch.column(k)[i].as_py() for k in range(5))
+                words, first = np.frombuffer(words, np.uint64), np.frombuffer(first, np.int64)
+                at = _from_planes(places, int(first[-1]))
+                pairs, pair_at = np.unique(_pairs(words[at], first), return_inverse=True)
+                of_training = np.repeat(np.frombuffer(learned, bool), np.diff(first))
+                pair_n = np.bincount(pair_at[of_training], minlength=len(pairs))
+                pair_n[pairs == 0] = 0
+                grams, n = np.append(words, pairs), np.append(np.bincount(at[of_training], minlength=len(words)), pair_n).astype(np.uint32)
+                order, sections, starts = _by_section(grams, n_sections)
+                n_words = np.add.reduceat(order < len(words), starts[:-1], dtype=np.int64)
+                grams, n = grams[order], n[order]
+                parts = list(zip(starts[:-1].tolist(), (starts[:-1] + n_words).tolist(), starts[1:].tolist(), strict=True))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(parts), number)), pa.array(sections.astype(np.int64)),
+                    pa.array([grams[a:b].tobytes() for a, b, _ in parts], pa.binary()),
+                    pa.array([_short(grams[b:c]) for _, b, c in parts], pa.binary()),
+                    pa.array([n[a:c].tobytes() for a, _, c in parts], pa.binary())],
+                    ["group", "section", "words", "pairs", "n"])
+
+    return run
+
+
+def _look_up(table: pa.Table) -> pa.Table:
+    """Fills one section with what its rows have counted, and answers each row: all grams' levels, and the words' exact counts."""
+    rows, train = len(table), np.zeros((2, len(table)), np.int64)
+    words = [np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()]
+    pairs = [_long(x) for x in table["pairs"].to_pylist()]
+    counts = [np.frombuffer(x, np.uint32) for x in table["n"].to_pylist()]
+    grams, at = np.unique(np.concatenate(words + pairs), return_inverse=True)
+    n = np.bincount(at, np.concatenate([c[:len(w)] for c, w in zip(counts, words, strict=True)]
+                                       + [c[len(w):] for c, w in zip(counts, words, strict=True)]), len(grams)).astype(np.int64)
+    each = np.split(at, np.cumsum([len(x) for x in words + pairs])[:-1])
+    known = n[np.unique(np.concatenate(each[:rows]))]
+    train[:, 0] = known.sum(), (known > 0).sum()
+    level = _probe(_build(grams[n > 0], n[n > 0]), grams)
+    levels = pa.array([level[w].tobytes() + level[p].tobytes() for w, p in zip(each[:rows], each[rows:], strict=True)], pa.binary())
+    exact = pa.array([n[w].tobytes() for w in each[:rows]], pa.binary())
+    return pa.table([table["group"], table["section"], levels, exact, *train], ["group", "section", "levels", "n", "train_tokens", "train_words"])
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
@@ -154,36 +180,28 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     given = docs.select(rest.alias("doc"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     doc_type = given.schema["doc"].dataType
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for begin, group in groups(batch.column(1), GROUP_TEXT):
                 tokens, first = _tokens(group)
-                words, at = np.unique(tokens, return_inverse=True)
-                pairs, pair_at = np.unique(_pairs(tokens, first), return_inverse=True)
-                learned = np.repeat(np.asarray(batch.column(2).slice(begin, len(group)).to_numpy(zero_copy_only=False)), np.diff(first))
-                pair_n = np.bincount(pair_at[learned], minlength=len(pairs))
-                pair_n[pairs == 0] = 0
-                grams, n = np.append(words, pairs), np.append(np.bincount(at[learned], minlength=len(words)), pair_n).astype(np.uint32)
-                order, sections, starts = _by_section(grams, n_sections)
-                n_words = np.add.reduceat(order < len(words), starts[:-1], dtype=np.int64)
-                grams, n = grams[order], n[order]
-                parts = list(zip(starts[:-1].tolist(), (starts[:-1] + n_words).tolist(), starts[1:].tolist(), strict=True))
+                words, at, n = np.unique(tokens, return_inverse=True, return_counts=True)
+                # Frequent words come first, so that most places are small numbers.
+                order = np.argsort(-n, kind="stable")
+                words, at = words[order], np.argsort(order)[at]
+                learned = np.asarray(batch.column(2).slice(begin, len(group)).to_numpy(zero_copy_only=False), bool)
+                binary = [pa.array([x], pa.binary()) for x in (words.tobytes(), _planes(at), first.astype(np.int64).tobytes(), learned.tobytes())]
                 own = pa.ListArray.from_arrays(pa.array([0, len(group)], pa.int32()), batch.column(0).slice(begin, len(group)))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(parts) + 1, number)), pa.array(np.append(sections.astype(np.int64), -1 - number)),
-                    pa.array([*(grams[a:b].tobytes() for a, b, _ in parts), words.tobytes()], pa.binary()),
-                    pa.array([*(_short(grams[b:c]) for _, b, c in parts), None], pa.binary()),
-                    pa.array([*(n[a:c].tobytes() for a, _, c in parts), _planes(at)], pa.binary()),
-                    pa.array([None] * len(parts) + [first.astype(np.int64).tobytes()], pa.binary()),
-                    pa.concat_arrays([pa.nulls(len(parts), own.type), own])],
-                    ["group", "section", "words", "pairs", "n", "first", "docs"])
+                yield pa.RecordBatch.from_arrays([pa.array([number]), *binary, own], ["group", "words", "places", "first", "learned", "docs"])
                 number += 1
 
-    asked = given.mapInArrow(ask, StructType.fromDDL(ASKED_DDL).add("docs", ArrayType(doc_type)))
-    (asked.groupBy("section").applyInArrow(_look_up, StructType.fromDDL(FOUND_DDL).add("docs", ArrayType(doc_type)))
-     .write.parquet(f"{folder}/found"))
-    found = spark.read.parquet(f"{folder}/found")
+    texts_type = StructType.fromDDL(TEXTS_DDL).add("docs", ArrayType(doc_type))
+    given.repartition(n_sections * SECTION_TEXT // TASK_TEXT + 1).mapInArrow(read, texts_type).write.option("compression", "zstd").parquet(f"{folder}/texts")
+    texts = spark.read.schema(texts_type).parquet(f"{folder}/texts")
+    free_shuffles(spark)
+    asked = texts.drop("docs").mapInArrow(_ask(n_sections), ASKED_DDL)
+    asked.groupBy("section").applyInArrow(_look_up, FOUND_DDL).write.option("compression", "zstd").parquet(f"{folder}/found")
+    found = spark.read.schema(FOUND_DDL).parquet(f"{folder}/found")
     free_shuffles(spark)
     train_tokens, train_words = (int(x or 0) for x in found.agg(F.sum("train_tokens"), F.sum("train_words")).first())
     total = train_tokens + train_words + 1
@@ -194,7 +212,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         rows = np.argsort(np.asarray(table["section"]))
         texts, answers = table.slice(rows[0], 1), table.select(["levels", "n"]).take(rows[1:])
         words, first = np.frombuffer(texts["words"][0].as_py(), np.uint64), np.frombuffer(texts["first"][0].as_py(), np.int64)
-        at = _from_planes(texts["n"][0].as_py())
+        at = _from_planes(texts["places"][0].as_py(), int(first[-1]))
         pairs, pair_at = np.unique(_pairs(words[at], first), return_inverse=True)
         order, _, _ = _by_section(np.append(words, pairs), n_sections)
         level, exact = np.zeros(len(order), np.uint8), np.zeros(len(words), np.int64)
@@ -210,5 +228,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         sums = [np.add.reduceat(x, first[:-1]) for x in ((exact > 0).astype(np.int64)[at], np.log10((exact + 1) / total)[at], scores)]
         return pa.table([texts["docs"].combine_chunks().flatten(), np.diff(first), *sums], ["doc", "n_tokens", "n_known", "base_score", "score"])
 
-    scored = found.groupBy("group").applyInArrow(score, StructType([StructField("doc", doc_type), *StructType.fromDDL(SCORES_DDL)]))
+    both = texts.drop("learned").withColumn("section", F.lit(-1).cast("bigint")).unionByName(
+        found.drop("train_tokens", "train_words"), allowMissingColumns=True)
+    scored = both.groupBy("group").applyInArrow(score, StructType([StructField("doc", doc_type), *StructType.fromDDL(SCORES_DDL)]))
     return scored.select("doc.*", "n_tokens", "n_known", F.lit(train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -325,6 +325,15 @@ def test_text_scores_leave_no_ngram_out(spark, monkeypatch):
     assert np.mean(close) > 0.9
 
 
+def test_text_scores_send_sections_no_texts(spark, tmp_path, monkeypatch):
+    """What goes through the filter's sections doesn't grow with the texts' other columns."""
+    monkeypatch.setattr(language_model, "new_work_dir", lambda *_: str(tmp_path / "model"))
+    docs = spark.createDataFrame([(i, f"a b c{i}", "x" * 100) for i in range(20)], "doc_id bigint, text string, note string")
+    assert {r.note for r in score_texts(docs, F.lit(True)).collect()} == {"x" * 100}
+    answers = spark.read.parquet(str(tmp_path / "model" / "found"))
+    assert set(answers.columns) == {"group", "section", "levels", "n", "train_tokens", "train_words"}
+
+
 def test_text_scores_credit_pairs_seen_once(spark):
     """Held-out texts that repeat made-up training texts, in which most pairs occur once."""
     rnd = random.Random(11)
