@@ -6,15 +6,10 @@ times) computed over the stored tables plus everything accepted in earlier
 hours, capped at 99,998 ids. Lines of the hour are then filtered with that
 follow set. The result depends on the hour boundaries by design.
 
-The replay is incremental. The stored tables are reduced once to the
-counts the candidates need (mentions per (screen_name, id), posts per
-author, account names); each hour then adds only the deltas of the
-statuses accepted so far, in one small job that yields the capped id list.
-Filtering is speculative: a round filters all remaining hours with the
-current follow set, and its rows stand until the follow set changes, when
-a new round starts at that hour. So there are as many filtering jobs as
-follow-set changes, not one per hour, and the result equals an
-hour-by-hour replay. Nothing grows on the driver beyond the capped set.
+The replay is incremental. The feed is read, and held against the tracked terms, once; each hour's lines
+then only meet the hour's follow set. Counts never fall, so the candidates of the stored tables stay candidates and are found
+once. Each hour adds those that the statuses accepted so far have lifted over the bound; as only accounts that occur in the feed
+can be, the hourly job reads the stored counts of these alone. Nothing grows on the driver beyond the capped sets.
 """
 
 from __future__ import annotations
@@ -24,17 +19,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators.ingest import first_deliveries, stored_among, valid_lines
-from feedlens.operators.subscribe import (MAX_DRAGNET, MAX_FOLLOW, collect_terms, follow_ids,
-                                          subscription_flags, track_terms)
+from feedlens.operators.ingest import stored_among, valid_lines
+from feedlens.operators.subscribe import (MAX_DRAGNET, MAX_FOLLOW, collect_terms, follow_ids, matched_terms,
+                                          status_tokens, track_terms)
+from feedlens.session import run_jobs
 from feedlens.sources.store import AppendStore
 
 DRAGNET_MORE_THAN = 5
+ROLES = ("user_id", "retweeted_user_id", "replied_user_id")
+ACCEPTED_DDL = ("arrival_seq bigint, id bigint, hour timestamp, by_track boolean, by_follow boolean, user_id bigint, "
+                "user_screen_name string, new_post boolean, author_known boolean, mentions array<struct<screen_name:string,id:bigint>>")
 
 
 def _candidates(mention_counts: DataFrame, account_names: DataFrame, post_counts: DataFrame,
-                more_than: int, limit: int) -> list[int]:
-    """Ids of the dragnet candidates in (id, name) order, capped."""
+                more_than: int, limit: int) -> list[tuple[int | None, str | None]]:
+    """The dragnet candidates as (id, name), in this order, capped."""
     m = (mention_counts.groupBy("screen_name", "id").agg(F.sum("n").alias("n"))
          .filter(F.col("n") > more_than).select(F.col("screen_name").alias("name"), "id"))
     p = post_counts.groupBy("user_id").agg(F.sum("n").alias("n"))
@@ -43,7 +42,29 @@ def _candidates(mention_counts: DataFrame, account_names: DataFrame, post_counts
          .select(F.col("screen_name").alias("name"), "id"))
     both = m.unionByName(a).distinct()
     rows = both.orderBy(F.col("id").asc_nulls_first(), F.col("name").asc_nulls_first()).limit(limit).collect()
-    return [r["id"] for r in rows]
+    return [(r["id"], r["name"]) for r in rows]
+
+
+def _in_order(candidate: tuple[int | None, str | None]) -> tuple:
+    uid, name = candidate
+    return uid is not None, uid or 0, name is not None, name or ""
+
+
+def _feed(valid: DataFrame, terms: list[str], lang: str | None) -> DataFrame:
+    """The first delivery of each status, if in the language, with what the replay needs of it."""
+    mentions = F.coalesce(F.col("msg.entities.user_mentions"),
+                          F.array().cast("array<struct<screen_name:string,name:string,id:bigint,id_str:string,indices:array<int>>>"))
+    read = valid.withColumn("_toks", status_tokens()).select(
+        F.col("msg.id").alias("id"),
+        F.struct("arrival_seq", F.date_trunc("hour", "received_at").alias("hour"), F.col("msg.lang").alias("lang"),
+                 (F.size(matched_terms(F.col("_toks"), terms)) > 0).alias("by_track"),
+                 F.col("msg.user.id").alias("user_id"), F.col("msg.user.screen_name").alias("user_screen_name"),
+                 F.col("msg.retweeted_status.user.id").alias("retweeted_user_id"),
+                 F.col("msg.in_reply_to_user_id").alias("replied_user_id"),
+                 F.transform(mentions, lambda m: F.struct(m["screen_name"].alias("screen_name"), m["id"].alias("id"))).alias("mentions")
+                 ).alias("d"))
+    first = read.groupBy("id").agg(F.min_by("d", "d.arrival_seq").alias("d")).select("id", "d.*").where("hour is not null")
+    return first.where(F.col("lang") == lang) if lang else first
 
 
 def replay_hourly(spark: SparkSession, feed_lines: DataFrame, posts: DataFrame, accounts: DataFrame,
@@ -53,62 +74,39 @@ def replay_hourly(spark: SparkSession, feed_lines: DataFrame, posts: DataFrame,
     terms = collect_terms(track_terms(sheet))
     base_follow = [r["user_id"] for r in follow_ids(sheet, lists).orderBy("first_row", "user_id").collect()]
 
-    # Lines of the replay, parsed once, with the facts the deltas need.
-    valid = valid_lines(feed_lines)
-    first = first_deliveries(valid)
-    known_posts = stored_among(valid.select(F.col("msg.id").alias("_key")), posts, F.col("id")) \
-        .select(F.col("_known").alias("_pid"))
-    known_authors = stored_among(valid.select(F.col("msg.user.id").alias("_key")), accounts, F.col("id")) \
-        .select(F.col("_known").alias("_aid"))
-    lines = (first.withColumn("hour", F.date_trunc("hour", "received_at"))
-             .join(known_posts, F.col("msg.id") == F.col("_pid"), "left")
-             .join(known_authors, F.col("msg.user.id") == F.col("_aid"), "left")
-             .select("arrival_seq", "hour", "msg",
-                     F.col("_pid").isNull().alias("new_post"),
-                     F.col("_aid").isNotNull().alias("author_known")))
-    lines_path = os.path.join(work_dir, "lines")
-    lines.write.mode("overwrite").parquet(lines_path)
-    lines = spark.read.parquet(lines_path)
-
-    # Stored counts, reduced once.
-    base_path = os.path.join(work_dir, "base")
-    mentions.groupBy("screen_name", "id").agg(F.count(F.lit(1)).alias("n")) \
-        .write.mode("overwrite").parquet(f"{base_path}/mentions")
-    posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")) \
-        .write.mode("overwrite").parquet(f"{base_path}/posts")
-    accounts.select("id", "screen_name").write.mode("overwrite").parquet(f"{base_path}/accounts")
-    base_m = spark.read.parquet(f"{base_path}/mentions")
-    base_p = spark.read.parquet(f"{base_path}/posts")
-    base_a = spark.read.parquet(f"{base_path}/accounts")
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(os.path.join(work_dir, name))
+        return spark.read.schema(rows.schema).parquet(os.path.join(work_dir, name))
+
+    # Read once, then put in order, so that an hour's lines lie together.
+    feed = written("feed", _feed(valid_lines(feed_lines), terms, lang))
+    known_posts = stored_among(feed.select(F.col("id").alias("_key")), posts, F.col("id")).select(F.col("_known").alias("_pid")).distinct()
+    known_authors = (stored_among(feed.select(F.col("user_id").alias("_key")), accounts, F.col("id"))
+                     .select(F.col("_known").alias("_aid")).distinct())
+    lines = written("lines", feed.join(known_posts, F.col("id") == F.col("_pid"), "left")
+                    .join(known_authors, F.col("user_id") == F.col("_aid"), "left")
+                    .withColumn("new_post", F.col("_pid").isNull()).withColumn("author_known", F.col("_aid").isNotNull())
+                    .drop("_pid", "_aid", "lang").repartitionByRange("hour", "arrival_seq").sortWithinPartitions("hour"))
+
+    # Stored counts, reduced once; then those that the feed can change.
+    base = run_jobs({
+        "mentions": lambda: written("base/mentions", mentions.groupBy("screen_name", "id").agg(F.count(F.lit(1)).alias("n"))),
+        "posts": lambda: written("base/posts", posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))),
+    })
+    names = accounts.select("id", "screen_name")
+    stored = _candidates(base["mentions"], names, base["posts"], more_than, MAX_DRAGNET)
+    named = lines.where("new_post").select(F.explode("mentions").alias("m")).select(F.col("m.screen_name").alias("_name"), F.col("m.id").alias("_id"))
+    authors = lines.select(F.col("user_id").alias("_author")).distinct()
+    met = run_jobs({
+        "mentions": lambda: written("met/mentions", base["mentions"].join(
+            named.distinct(), F.col("screen_name").eqNullSafe(F.col("_name")) & F.col("id").eqNullSafe(F.col("_id")), "left_semi")),
+        "posts": lambda: written("met/posts", base["posts"].join(authors, F.col("user_id") == F.col("_author"), "left_semi")),
+        "accounts": lambda: written("met/accounts", names.join(authors, F.col("id") == F.col("_author"), "left_semi")),
+    })
 
     store = AppendStore(spark, os.path.join(work_dir, "accepted"))
-    accepted_ddl = ("arrival_seq bigint, id bigint, hour timestamp, by_track boolean, by_follow boolean, "
-                    "user_id bigint, user_screen_name string, new_post boolean, author_known boolean, "
-                    "mentions array<struct<screen_name:string,id:bigint>>")
-    hours = [r["hour"] for r in lines.select("hour").distinct().orderBy("hour").collect()]
-
-    # Rounds: a round filters every remaining hour with one follow set; its
-    # rows stand for the hours until the follow set next changes.
-    rounds: list[tuple[int, int]] = []       # (round id, first hour index)
-    current: list[int] | None = None
-
-    def settled(upto: int):
-        """Accepted rows of hours before index ``upto``, each from its round."""
-        rows = store.read("accepted", accepted_ddl, keep_batch=True)
-        keep = F.lit(False)
-        for k, (rid, start) in enumerate(rounds):
-            end = rounds[k + 1][1] if k + 1 < len(rounds) else upto
-            end = min(end, upto)
-            if end <= start:
-                continue
-            cond = (F.col("batch") == rid) & (F.col("hour") >= F.lit(hours[start]))
-            if end < len(hours):
-                cond = cond & (F.col("hour") < F.lit(hours[end]))
-            keep = keep | cond
-        return rows.filter(keep)
-
-    for i in range(len(hours)):
-        so_far = settled(i)
+    for i, hour in enumerate(r["hour"] for r in lines.select("hour").distinct().orderBy("hour").collect()):
+        so_far = store.read("accepted", ACCEPTED_DDL, before=i)
         new = so_far.filter("new_post")
         d_m = (new.select(F.explode("mentions").alias("m"))
                .groupBy(F.col("m.screen_name").alias("screen_name"), F.col("m.id").alias("id"))
@@ -117,30 +115,14 @@ def replay_hourly(spark: SparkSession, feed_lines: DataFrame, posts: DataFrame,
         d_a = (so_far.filter(~F.col("author_known"))
                .groupBy(F.col("user_id").alias("id"))
                .agg(F.min_by("user_screen_name", "arrival_seq").alias("screen_name")))
-        extra = _candidates(base_m.unionByName(d_m), base_a.unionByName(d_a),
-                            base_p.unionByName(d_p), more_than, MAX_DRAGNET)
-        follow, seen = [], set()
-        for uid in base_follow + extra:
-            if uid is not None and uid not in seen:
-                seen.add(uid)
-                follow.append(uid)
-        follow = follow[:MAX_FOLLOW]
-        if follow == current:
-            continue
-        current = follow
-        rid = len(rounds)
-        rounds.append((rid, i))
-        followed = spark.createDataFrame([(u,) for u in follow], "user_id bigint")
-        remaining = lines.filter(F.col("hour") >= F.lit(hours[i]))
-        flags = subscription_flags(remaining, terms, followed, lang)
-        kept = flags.filter(F.col("by_track") | F.col("by_follow")).select(
-            "arrival_seq", F.col("msg.id").alias("id"), "hour", "by_track", "by_follow",
-            F.col("msg.user.id").alias("user_id"), F.col("msg.user.screen_name").alias("user_screen_name"),
-            "new_post", "author_known",
-            F.transform(F.coalesce(F.col("msg.entities.user_mentions"),
-                                   F.array().cast("array<struct<screen_name:string,name:string,id:bigint,"
-                                                  "id_str:string,indices:array<int>>>")),
-                        lambda m: F.struct(m["screen_name"].alias("screen_name"),
-                                           m["id"].alias("id"))).alias("mentions"))
-        store.append("accepted", kept, rid)
-    return settled(len(hours)).select("id", "hour", "by_track", "by_follow")
+        lifted = _candidates(met["mentions"].unionByName(d_m), met["accounts"].unionByName(d_a),
+                             met["posts"].unionByName(d_p), more_than, MAX_DRAGNET) if i else []
+        extra = sorted({*stored, *lifted}, key=_in_order)[:MAX_DRAGNET]
+        follow = list(dict.fromkeys(uid for uid in (*base_follow, *(uid for uid, _ in extra)) if uid is not None))[:MAX_FOLLOW]
+        followed = F.broadcast(spark.createDataFrame([(u,) for u in follow], "_fid bigint"))
+        flags = lines.where(F.col("hour") == F.lit(hour)).withColumn("by_follow", F.lit(False))
+        for role in ROLES:
+            flags = (flags.join(followed, F.col(role) == F.col("_fid"), "left")
+                     .withColumn("by_follow", F.col("by_follow") | F.col("_fid").isNotNull()).drop("_fid"))
+        store.append("accepted", flags.where("by_track or by_follow").drop(*ROLES[1:]), i)
+    return store.read("accepted", ACCEPTED_DDL).select("id", "hour", "by_track", "by_follow")

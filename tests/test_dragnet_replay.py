@@ -7,6 +7,7 @@ import re
 import duckdb
 import regex
 
+from feedlens.operators import dragnet
 from feedlens.plans import subscribe
 
 import sqlcheck
@@ -119,3 +120,24 @@ def test_replay_matches_simulation(spark, sf0001):
     want = simulate(sf0001)
     got = sqlcheck.spark_rows(subscribe.subscription_refresh_hourly(spark, sf0001))
     assert want and sqlcheck.same_rows(got, want), sqlcheck.diff(got, want)
+
+
+def status(sid, user, text):
+    """A made-up feed line."""
+    return json.dumps({"id": sid, "id_str": str(sid), "text": text, "source": "web", "lang": "de",
+                       "created_at": "Sat Feb 01 10:00:00 +0000 2025", "user": {"id": user, "screen_name": f"u{user}"}})
+
+
+def test_replay_reads_the_feed_once(spark, tmp_path):
+    """Six statuses with a tracked term make their author followed in the next hour; later hours don't read messages again."""
+    at = dt.datetime(2025, 2, 1, 10, tzinfo=dt.timezone.utc)
+    lines = [(i, at, status(i, 7, "wahl")) for i in range(6)]
+    lines += [(10 + i, at + dt.timedelta(hours=1), status(10 + i, 7 + i, "nichts")) for i in range(2)]
+    frame = spark.createDataFrame
+    got = dragnet.replay_hourly(
+        spark, frame(lines, "arrival_seq bigint, received_at timestamp, line string"), frame([], "id bigint, user_id bigint"),
+        frame([], "id bigint, screen_name string"), frame([], "screen_name string, id bigint"),
+        frame([], "user_id bigint, list_user string, list_name string"),
+        frame([(1, "track", "wahl")], "row_no int, type string, filter string"), str(tmp_path))
+    assert sorted((r.id, r.by_track, r.by_follow) for r in got.collect()) == [*((i, True, False) for i in range(6)), (10, False, True)]
+    assert not {"msg", "line"} & set(spark.read.parquet(str(tmp_path / "lines")).columns)
