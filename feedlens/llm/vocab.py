@@ -14,6 +14,7 @@ import heapq
 import json
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -57,30 +58,52 @@ def _joined(parts: list[Encoded]) -> Encoded:
     return Encoded(np.concatenate([np.zeros(0, np.uint32), *(p.ids for p in parts)]), np.cumsum(sizes).astype(np.int64))
 
 
+def _with_room(values: np.ndarray, needed: int) -> np.ndarray:
+    """The array itself if it is long enough, else a copy of at least twice its length."""
+    return values if needed <= len(values) else np.append(values, np.zeros(max(needed - len(values), len(values)), values.dtype))
+
+
 class PieceCache:
     """Encodes texts piece by piece; ``encode_new`` gives the ids of pieces not met before."""
 
     def __init__(self, encode_new: Callable[[list[bytes]], list[list[int]]]) -> None:
         self._encode_new = encode_new
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids_of(self, distinct: list[bytes]) -> list[bytes]:
-        if len(self._known) > CACHED_PIECES:
-            self._known.clear()
-        known = self._known
-        new = [p for p in distinct if p not in known]
-        for p, ids in zip(new, self._encode_new(new), strict=True):
-            known[p] = np.array(ids, np.uint32).tobytes()
-        return [known[p] for p in distinct]
+        self._clear()
+
+    def _clear(self) -> None:
+        """Forgets all pieces: the place of each, all their ids one after the other, and where each one's begin.
+
+        Both arrays have room to spare, so that they are seldom copied.
+        """
+        self._places: dict[bytes, int] = {}
+        self._known = Encoded(np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64))
+
+    def _places_of(self, distinct: list[bytes]) -> np.ndarray:
+        if len(self._places) > CACHED_PIECES:
+            self._clear()
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            new = [distinct[i] for i in missing.tolist()]
+            ids = self._encode_new(new)
+            n = len(self._places)
+            begin = int(self._known.first[n])
+            ends = begin + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+            self._known = Encoded(_with_room(self._known.ids, int(ends[-1])), _with_room(self._known.first, n + len(new) + 1))
+            self._known.ids[begin:ends[-1]] = np.fromiter(chain.from_iterable(ids), np.uint32, int(ends[-1]) - begin)
+            self._known.first[n + 1:n + len(new) + 1] = ends
+            places[missing] = np.arange(n, n + len(new))
+            self._places.update(zip(new, places[missing].tolist(), strict=True))
+        return places
 
     def encode(self, texts: pa.Array) -> Encoded:
         out = []
         for _, group in groups(texts):
             values, first = pieces(group)
             coded = values.dictionary_encode()
-            ids = self._ids_of(coded.dictionary.to_pylist())
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int64)
-            lists = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.uint32))
+            places = self._places_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+            # The distinct pieces' ids are taken first: they lie close together then, which makes it faster.
+            lists = pa.LargeListArray.from_arrays(self._known.first[:len(self._places) + 1], self._known.ids).take(pa.array(places))
             taken = lists.take(coded.indices)
             ends = np.asarray(taken.offsets) if len(taken) else np.zeros(1, np.int64)
             out.append(Encoded(np.asarray(taken.flatten()), ends[first] - ends[0]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from feedlens.llm import language_model, substring_dedup
+from feedlens.llm import language_model, substring_dedup, vocab
 from feedlens.llm.bpe import encoding
 from feedlens.llm.components import components
 from feedlens.llm.exact_dedup import drop_duplicates, mark_duplicates
@@ -83,6 +83,17 @@ def test_bpe_equals_the_library_and_decodes(spark, docs, rows, nothing):
     assert nothing.select(encode("text")).count() == 0
 
 
+def test_kept_pieces_give_the_library_ids(monkeypatch):
+    monkeypatch.setattr(vocab, "CACHED_PIECES", 100_000)
+    rnd = random.Random(5)
+    texts = [" ".join(f"{rnd.randrange(10**9):x}" for _ in range(1_000)) for _ in range(120)]
+    model = vocab.encoder(*vocab.read_tokenizer(tokenizer("byte_bpe_50k.json")))
+    whole = [e.ids for e in Tokenizer.from_file(tokenizer("byte_bpe_50k.json")).encode_batch(texts, add_special_tokens=False)]
+    for begin in (0, 40, 80, 0):
+        ids, first = model.encode(pa.array(texts[begin:begin + 40]))
+        assert [ids[a:b].tolist() for a, b in zip(first, first[1:], strict=False)] == whole[begin:begin + 40]
+
+
 def test_token_counts_use_and_fill_the_cache(spark, docs, rows, tmp_path):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     cache = str(tmp_path / "cache")
