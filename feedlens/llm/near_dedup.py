@@ -2,8 +2,8 @@
 
 Two documents that are similar enough share a signature (see ``shingle_sets``), so only documents that
 share one are compared, by whole texts. Where many share one, not all pairs are made: each is
-compared with the first, and only documents that are not in one component by then
-are compared with each other. A pair is left out only if its two documents are linked already.
+compared with the first, then those of different components with a neighbour, and only documents that are not in one
+component by then are compared with each other. A pair is left out only if its two documents are linked already.
 """
 
 from __future__ import annotations
@@ -31,18 +31,34 @@ AT_ONCE = 4 << 20
 SHORT_BITS = 512
 # Documents that meet their leader in one batch are dealt to so many groups of their own.
 SALTS = 1 << 16
+# Signatures that a worker sorts at once; the texts of one group may have more.
+SIGNED_AT_ONCE = 1 << 19
+# Documents of one signature that are put in order together.
+AT_A_TIME = 10_000
+
+
+def _portions(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Signatures and the document of each, about ``SIGNED_AT_ONCE`` at a time."""
+    parts, size = [], 0
+    for batch in batches:
+        ids = np.asarray(batch.column(0))
+        for begin, _, sets in shingle_sets(batch.column(1), words):
+            found, row = signatures(sets, percent)
+            parts.append((found, ids[row + begin]))
+            size += len(found)
+            if size >= SIGNED_AT_ONCE:
+                yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+                parts, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
 def _signed(words: int, percent: int):
-    """Rows of (signature, document). Of documents that share a signature in one batch, only the lowest has
-    salt 0, which goes on to meet those of other batches; so no signature gathers all its documents in one task."""
+    """Rows of (signature, document). Of documents that share a signature in one portion, only the lowest has
+    salt 0, which goes on to meet those of other portions; so no signature gathers all its documents in one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = np.asarray(batch.column(0))
-            parts = [(found, ids[row + begin]) for begin, _, sets in shingle_sets(batch.column(1), words)
-                     for found, row in [signatures(sets, percent)]]
-            signature, doc = map(np.concatenate, zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64), np.zeros(0, int))
+        for signature, doc in _portions(batches, words, percent):
             order = np.lexsort((doc, signature))
             new = np.append(True, np.diff(signature[order]) != 0)[:len(doc)]
             at = np.flatnonzero(new)
@@ -142,18 +158,33 @@ def _similar(pairs: DataFrame, texts: DataFrame, features: DataFrame, words: int
     return left.where("equal").select("a", "b").union(with_texts.where(similar("text_a", "text_b")).select("a", "b"))
 
 
-def _across(shared: DataFrame, found: DataFrame, features: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a signature, lie in different components and can be similar by size and sketch."""
+def _open(shared: DataFrame, found: DataFrame, features: DataFrame) -> DataFrame:
+    """The documents ``b`` of signatures that several components share, with each signature's largest component and number of documents."""
     own = found.withColumnsRenamed({"node": "doc", "component": "root"})
     members = shared.join(own, "doc", "left").select("signature", "doc", F.coalesce("root", "doc").alias("root"))
     parts = members.groupBy("signature", "root").count().groupBy("signature").agg(
-        F.max_by("root", "count").alias("main"), F.count("*").alias("n_parts")).where("n_parts > 1").drop("n_parts")
-    # Every pair has a side that isn't in the signature's largest component.
+        F.max_by("root", "count").alias("main"), F.sum("count").alias("n_docs"), F.count("*").alias("n_parts")).where("n_parts > 1").drop("n_parts")
     short = features.select("doc", "n", "short")
-    open_rows = members.join(parts, "signature").join(short, "doc").select("signature", "main", F.struct("doc", "root", "n", "short").alias("b"))
+    return members.join(parts, "signature").join(short, "doc").select("signature", "main", "n_docs", F.struct("doc", "root", "n", "short").alias("b"))
+
+
+def _neighbours(open_rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs that lie side by side among a signature's documents in random order, so no more of them than documents.
+
+    They join most of what is left of a large group of near copies, before all its pairs across components are made.
+    """
+    heap = F.pmod(F.xxhash64("b.doc"), F.expr(f"n_docs div {AT_A_TIME} + 1"))
+    order = Window.partitionBy("signature", heap).orderBy(F.xxhash64("b.doc", "signature"), "b.doc")
+    return (open_rows.withColumn("a", F.lag("b").over(order)).where(F.expr("a.root != b.root") & _possible("short", percent))
+            .select(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b")).distinct())
+
+
+def _across(open_rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a signature, lie in different components and can be similar by size and sketch."""
+    # Every pair has a side that isn't in the signature's largest component.
     left = open_rows.where("b.root != main").select("signature", F.col("b").alias("a"))
     apart = F.expr("a.root != b.root and (b.root = main or a.doc < b.doc)")
-    return (left.join(open_rows, "signature").where(apart & _possible("short", percent))
+    return (left.join(open_rows.select("signature", "main", "b"), "signature").where(apart & _possible("short", percent))
             .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct())
 
 
@@ -191,12 +222,14 @@ def _link(docs: DataFrame, words: int, percent: int, doc_id: str, text: str) ->
     links = spark.read.parquet(f"{folder}/links")
     free_shuffles(spark)
     found = components(links)
-    across = _across(shared, found, features, percent)
-    _similar(across, texts, features, words, percent, f"{folder}/across").write.parquet(f"{folder}/more")
-    more = spark.read.parquet(f"{folder}/more")
-    free_shuffles(spark)
-    if not more.isEmpty():
-        found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    for name, candidates in (("neighbours", _neighbours), ("across", _across)):
+        _open(shared, found, features).write.parquet(f"{folder}/{name}-open")
+        pairs = candidates(spark.read.parquet(f"{folder}/{name}-open"), percent)
+        _similar(pairs, texts, features, words, percent, f"{folder}/{name}").write.parquet(f"{folder}/{name}-links")
+        more = spark.read.parquet(f"{folder}/{name}-links")
+        free_shuffles(spark)
+        if not more.isEmpty():
+            found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     sized = features.groupBy("doc").agg(F.max("n").alias("n_shingles")).join(found.withColumnRenamed("node", "doc"), "doc", "left")
     result = sized.select(F.col("doc").alias("_doc"), "n_shingles", F.coalesce("component", "doc").alias("component_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from feedlens.llm import language_model, substring_dedup, vocab
+from feedlens.llm import language_model, near_dedup, substring_dedup, vocab
 from feedlens.llm.bpe import encoding
 from feedlens.llm.components import components
 from feedlens.llm.exact_dedup import drop_duplicates, mark_duplicates
@@ -183,6 +183,23 @@ def test_unrelated_sets_rarely_share_a_signature():
     assert (shared * (shared - 1) // 2).sum() < 10
 
 
+def test_signatures_come_in_bounded_portions(monkeypatch):
+    monkeypatch.setattr(near_dedup, "SIGNED_AT_ONCE", 1_000)
+    rnd = random.Random(4)
+    texts = [" ".join(str(rnd.randrange(10**6)) for _ in range(200)) for _ in range(2_500)]
+    batch = pa.RecordBatch.from_pydict({"doc": range(len(texts)), "text": texts})
+    found = list(near_dedup._portions(iter([batch]), 5, 80))
+    assert len(found) > 2 and set(np.concatenate([doc for _, doc in found])) == set(range(len(texts)))
+
+
+def test_neighbours_of_a_large_group_are_no_more_than_its_documents(spark):
+    rows = spark.range(300).selectExpr("1L as signature", "0L as main", "300L as n_docs",
+                                       "struct(id as doc, id as root, 10L as n, array(0L) as short) as b")
+    found = near_dedup._neighbours(rows, 80)
+    assert found.count() == 299 and near_dedup._across(rows, 80).count() == 300 * 299 // 2
+    assert components(found).select("component").distinct().count() == 1
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a bigint, b bigint")
     assert {r.node: r.component for r in components(links).collect()} == {i: 0 for i in range(61)} | {100: 100, 101: 100}
