@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import jobs
-from feedlens.llm.bpe import encoding
+from feedlens.llm.bpe import BATCH_ROWS, encoding
 from feedlens.llm.exact_dedup import drop_duplicates
 from feedlens.llm.near_dedup import link_similar
 from feedlens.llm.severity import grade_texts, train
@@ -73,7 +73,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents; what each returns is written, and read by the next."""
+    """All stages over the folder's documents; what each returns is written, and read by the next.
+
+    Python workers live on from stage to stage, so all stages send them texts in the small batches that encoding needs.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     folder = new_work_dir(spark, "corpus")
     docs = jobs.documents(spark, sf_dir)
     for i, (_, stage) in enumerate(STAGES):
