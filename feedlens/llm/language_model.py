@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from feedlens.llm.shuffles import free_shuffles
+from feedlens.llm.shuffles import TASK_TEXT, free_shuffles
 from feedlens.llm.words import groups, mix, split_words
 from feedlens.session import new_work_dir
 
@@ -32,8 +32,6 @@ BITS_EACH = 16
 SECTION_TEXT = 1 << 21
 # Texts ask for their n-grams' counts in groups of about this many bytes.
 GROUP_TEXT = 1 << 22
-# A task splits about so many bytes of text into words, which the buffers to its worker can hold.
-TASK_TEXT = 1 << 23
 PAIR_WEIGHT = 0.1
 END = mix(np.array([1]))[0]
 # A group of texts: its distinct words, each token's place among them, where each text begins, and which texts are learned from.
@@ -67,14 +65,23 @@ def _by_section(grams: np.ndarray, n_sections: int) -> tuple[np.ndarray, np.ndar
 
 
 def _short(pairs: np.ndarray) -> bytes:
-    """The lower 40 bits of each hash, enough to tell the pairs of one section apart."""
-    return pairs.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+    """The lower 32 bits of each hash. In a section of some 400,000 pairs one in 10,000 has the same as another,
+    about as seldom as the filter finds a pair that it doesn't hold."""
+    return pairs.astype(np.uint32).tobytes()
 
 
 def _long(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.view(np.uint64).ravel()
+    return np.frombuffer(data, np.uint32).astype(np.uint64)
+
+
+def _narrow(counts: np.ndarray) -> bytes:
+    """The counts with 1, 2, 4 or 8 bytes each, whatever the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _counts(data: bytes, n: int) -> np.ndarray:
+    """``n`` counts from their narrow form."""
+    return np.frombuffer(data, f"u{len(data) // n}").astype(np.int64) if n else np.zeros(0, np.int64)
 
 
 def _planes(places: np.ndarray) -> bytes:
@@ -140,7 +147,7 @@ def _ask(n_sections: int):
                     pa.array(np.full(len(parts), number)), pa.array(sections.astype(np.int64)),
                     pa.array([grams[a:b].tobytes() for a, b, _ in parts], pa.binary()),
                     pa.array([_short(grams[b:c]) for _, b, c in parts], pa.binary()),
-                    pa.array([n[a:c].tobytes() for a, _, c in parts], pa.binary())],
+                    pa.array([_narrow(n[a:c]) for a, _, c in parts], pa.binary())],
                     ["group", "section", "words", "pairs", "n"])
 
     return run
@@ -151,7 +158,7 @@ def _look_up(table: pa.Table) -> pa.Table:
     rows, train = len(table), np.zeros((2, len(table)), np.int64)
     words = [np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()]
     pairs = [_long(x) for x in table["pairs"].to_pylist()]
-    counts = [np.frombuffer(x, np.uint32) for x in table["n"].to_pylist()]
+    counts = [_counts(x, len(w) + len(p)) for x, w, p in zip(table["n"].to_pylist(), words, pairs, strict=True)]
     grams, at = np.unique(np.concatenate(words + pairs), return_inverse=True)
     n = np.bincount(at, np.concatenate([c[:len(w)] for c, w in zip(counts, words, strict=True)]
                                        + [c[len(w):] for c, w in zip(counts, words, strict=True)]), len(grams)).astype(np.int64)
@@ -160,7 +167,7 @@ def _look_up(table: pa.Table) -> pa.Table:
     train[:, 0] = known.sum(), (known > 0).sum()
     level = _probe(_build(grams[n > 0], n[n > 0]), grams)
     levels = pa.array([level[w].tobytes() + level[p].tobytes() for w, p in zip(each[:rows], each[rows:], strict=True)], pa.binary())
-    exact = pa.array([n[w].tobytes() for w in each[:rows]], pa.binary())
+    exact = pa.array([_narrow(n[w]) for w in each[:rows]], pa.binary())
     return pa.table([table["group"], table["section"], levels, exact, *train], ["group", "section", "levels", "n", "train_tokens", "train_words"])
 
 
@@ -214,10 +221,11 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         words, first = np.frombuffer(texts["words"][0].as_py(), np.uint64), np.frombuffer(texts["first"][0].as_py(), np.int64)
         at = _from_planes(texts["places"][0].as_py(), int(first[-1]))
         pairs, pair_at = np.unique(_pairs(words[at], first), return_inverse=True)
-        order, _, _ = _by_section(np.append(words, pairs), n_sections)
+        order, _, starts = _by_section(np.append(words, pairs), n_sections)
+        n_words = np.add.reduceat(order < len(words), starts[:-1], dtype=np.int64).tolist()
         level, exact = np.zeros(len(order), np.uint8), np.zeros(len(words), np.int64)
         level[order] = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8)
-        exact[order[order < len(words)]] = np.frombuffer(b"".join(answers["n"].to_pylist()), np.int64)
+        exact[order[order < len(words)]] = np.concatenate([_counts(x, k) for x, k in zip(answers["n"].to_pylist(), n_words, strict=True)])
         n = middle[level[:len(words)]][at]
         pair_level = level[len(words):][pair_at]
         before = np.append(1.0, n[:-1])

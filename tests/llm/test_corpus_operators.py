@@ -362,6 +362,17 @@ def test_text_scores_send_sections_no_texts(spark, tmp_path, monkeypatch):
     assert set(answers.columns) == {"group", "section", "levels", "n", "train_tokens", "train_words"}
 
 
+def test_text_scores_send_counts_in_few_bytes(spark, tmp_path, monkeypatch):
+    """Small counts take one byte each on their way back from the sections; large ones stay whole."""
+    monkeypatch.setattr(language_model, "new_work_dir", lambda *_: str(tmp_path / "model"))
+    docs = spark.createDataFrame([(i, f"a b c{i}") for i in range(20)], "doc_id bigint, text string")
+    assert {r.n_known for r in score_texts(docs, F.lit(True)).collect()} == {4}
+    sizes = spark.read.parquet(str(tmp_path / "model" / "found")).agg(F.sum(F.length("n")), F.sum(F.length("levels"))).first()
+    assert 0 < sizes[0] < sizes[1]
+    counts = np.array([0, 3, 70_000, 5_000_000_000])
+    assert all((language_model._counts(language_model._narrow(counts[:n]), n) == counts[:n]).all() for n in range(5))
+
+
 def test_text_scores_credit_pairs_seen_once(spark):
     """Held-out texts that repeat made-up training texts, in which most pairs occur once."""
     rnd = random.Random(11)
