@@ -15,6 +15,7 @@ from feedlens.llm.bpe import BATCH_ROWS, encoding
 from feedlens.llm.exact_dedup import drop_duplicates
 from feedlens.llm.near_dedup import link_similar
 from feedlens.llm.severity import grade_texts, train
+from feedlens.llm.shuffles import small_tasks
 from feedlens.llm.slots import without
 from feedlens.llm.tiling import benchmark_overlaps
 from feedlens.session import new_work_dir
@@ -58,7 +59,8 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its very text. Null texts have no tokens."""
     encode, decode = encoding(spark, jobs.tokenizer("byte_bpe_50k.tiktoken"))
-    coded = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("code", encode("text"))
+    texts = small_tasks(docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")))
+    coded = texts.withColumn("code", encode("text"))
     return coded.select("doc_id", "source", F.size("code.ids").alias("n_tokens"), F.col("code.ids").alias("token_ids"),
                         (decode("code.ids", "code.offsets") == F.col("text").cast("binary")).alias("decodes"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 from feedlens.llm.vocab import encoder, read_tokenizer
-from feedlens.llm.words import groups
+from feedlens.llm.words import groups, release_memory
 
 ENCODED = "struct<ids: array<int>, offsets: array<int>>"
 # Texts that are put together at once, so that the working arrays stay small.
@@ -61,7 +61,9 @@ def encoding(spark: SparkSession, ranks_path: str) -> tuple[Callable[..., Column
     @arrow_udf(ENCODED)
     def encode(text: pa.Array) -> pa.Array:
         text = text.fill_null("")
-        return pa.concat_arrays([encoded(part) for _, part in groups(text)] or [encoded(text)])
+        coded = pa.concat_arrays([encoded(part) for _, part in groups(text)] or [encoded(text)])
+        release_memory()
+        return coded
 
     def decoded(ids: pa.Array, offsets: pa.Array) -> pa.Array:
         tokens = token_bytes(file.value.content).take(ids.flatten())
@@ -79,6 +81,8 @@ def encoding(spark: SparkSession, ranks_path: str) -> tuple[Callable[..., Column
     @arrow_udf("binary")
     def decode(ids: pa.Array, offsets: pa.Array) -> pa.Array:
         begins = range(0, max(len(ids), 1), DECODED_ROWS)
-        return pa.concat_arrays([decoded(ids.slice(i, DECODED_ROWS), offsets.slice(i, DECODED_ROWS)) for i in begins])
+        texts = pa.concat_arrays([decoded(ids.slice(i, DECODED_ROWS), offsets.slice(i, DECODED_ROWS)) for i in begins])
+        release_memory()
+        return texts
 
     return encode, decode

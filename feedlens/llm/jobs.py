@@ -19,6 +19,7 @@ from feedlens.llm.near_dedup import link_similar
 from feedlens.llm.phrases import mine_phrases
 from feedlens.llm.severity import grade_texts, train
 from feedlens.llm.sharding import shard_by_bytes
+from feedlens.llm.shuffles import small_tasks
 from feedlens.llm.substring_dedup import remove_repeats
 from feedlens.llm.tiling import benchmark_overlaps
 from feedlens.llm.token_counts import count_tokens
@@ -56,7 +57,7 @@ def token_store(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's BPE token ids, and of the bytes that they decode to."""
     encode, decode = encoding(spark, tokenizer("byte_bpe_50k.tiktoken"))
-    coded = documents(spark, folder).select("doc_id", encode("text").alias("code"))
+    coded = small_tasks(documents(spark, folder).select("doc_id", "text")).select("doc_id", encode("text").alias("code"))
     return coded.select(
         "doc_id", F.size("code.ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("code.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -31,6 +31,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Give back what Arrow has no more use for. A worker outlives its task, and would keep it from all others on the machine."""
+    pa.default_memory_pool().release_unused()
+
+
 _BYTE_VALUE = mix(np.arange(256))
 _position_factor = mix(np.arange(1 << 10) + (1 << 20)) | np.uint64(1)
 

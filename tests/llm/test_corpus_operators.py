@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from feedlens.llm import language_model, near_dedup, substring_dedup, vocab
+from feedlens.llm import jobs, language_model, near_dedup, shuffles, substring_dedup, vocab
 from feedlens.llm.bpe import encoding
 from feedlens.llm.components import components
 from feedlens.llm.exact_dedup import drop_duplicates, mark_duplicates
@@ -83,6 +83,28 @@ def test_bpe_equals_the_library_and_decodes(spark, docs, rows, nothing):
     assert nothing.select(encode("text")).count() == 0
 
 
+def test_bpe_jobs_deal_large_files_to_small_tasks(spark, docs, tmp_path, monkeypatch):
+    docs.select("doc_id", "text", F.lit("web").alias("source")).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(shuffles, "TASK_TEXT", 20_000)
+    given = jobs.documents(spark, str(tmp_path))
+    for coded in (jobs.bpe_round_trip(spark, str(tmp_path)), corpus_pipeline.encode_texts(spark, given, str(tmp_path))):
+        tasks = coded.select("doc_id", "n_tokens", F.spark_partition_id().alias("task")).collect()
+        assert len({r.task for r in tasks}) > 5 and sorted(r.doc_id for r in tasks) == sorted(r.doc_id for r in docs.collect())
+
+
+def test_encoding_keeps_no_unused_memory(spark):
+    """What a batch of made-up texts needed on the way is given back once it is encoded."""
+    rnd = random.Random(9)
+    encode, _ = encoding(spark, tokenizer("byte_bpe_50k.tiktoken"))
+    given = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("feedlens.llm.bpe.release_memory", lambda: given.append(pa.total_allocated_bytes()))
+        texts = pa.array([" ".join(rnd.choices(["one", "two", "three"], k=2_000)) for _ in range(300)])
+        before = pa.total_allocated_bytes()
+        coded = encode.func(texts)
+    assert len(given) == 1 and given[0] - before < 2 * coded.nbytes
+
+
 def test_kept_pieces_give_the_library_ids(monkeypatch):
     monkeypatch.setattr(vocab, "CACHED_PIECES", 100_000)
     rnd = random.Random(5)
