@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from feedlens.llm.columns import with_others
-from feedlens.llm.words import groups, split_words
+from feedlens.llm.words import groups, release_memory, split_words
 from feedlens.llm.words_in import Wanted
 
 MOST_LABELLED = 20_000
@@ -116,6 +116,7 @@ def grade_texts(docs: DataFrame, model: Severity, text: str = "text") -> DataFra
             row = np.searchsorted(found.first, hits, "right") - 1
             once = np.unique(row * len(weights) + place[hits]) if len(hits) else hits
             scores.append(np.bincount(once // max(len(weights), 1), weights[once % max(len(weights), 1)], len(group)))
+        release_memory()
         chance = 1 / (1 + np.exp(np.clip(thresholds - np.concatenate(scores)[:, None], -30, 30)))
         return pa.ListArray.from_arrays(np.arange(len(chance) + 1, dtype=np.int32) * len(thresholds), chance.ravel())
 
