@@ -30,8 +30,8 @@ PROBES = 8
 BITS_EACH = 16
 # There is one section for so many bytes of text.
 SECTION_TEXT = 1 << 21
-# Texts ask for their n-grams' counts in groups of about this many bytes.
-GROUP_TEXT = 1 << 22
+# Texts ask for their n-grams' counts in groups of up to this many bytes: mostly all of a task at once, so that each n-gram is sent once.
+GROUP_TEXT = TASK_TEXT * 3 // 2
 PAIR_WEIGHT = 0.1
 END = mix(np.array([1]))[0]
 # A group of texts: its distinct words, each token's place among them, where each text begins, and which texts are learned from.
@@ -65,13 +65,14 @@ def _by_section(grams: np.ndarray, n_sections: int) -> tuple[np.ndarray, np.ndar
 
 
 def _short(pairs: np.ndarray) -> bytes:
-    """The lower 32 bits of each hash. In a section of some 400,000 pairs one in 10,000 has the same as another,
-    about as seldom as the filter finds a pair that it doesn't hold."""
-    return pairs.astype(np.uint32).tobytes()
+    """The lower 40 bits of each hash, enough to tell the pairs of one section apart."""
+    return pairs.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
 
 def _long(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint32).astype(np.uint64)
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view(np.uint64).ravel()
 
 
 def _narrow(counts: np.ndarray) -> bytes:
