@@ -6,13 +6,15 @@ A reaction is a post by someone else that retweets a stored post of an account,
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.session import new_work_dir
 
 DAMPING = 0.85
 TOLERANCE = 1e-6
+# One row holds about so many links of an account at most.
+LINKS_IN_A_ROW = 10_000
 RANKS_DDL = "user_id bigint, total double, last double, before double"
 
 
@@ -75,34 +77,62 @@ def attention(posts: DataFrame, mentions: DataFrame) -> DataFrame:
     return once.groupBy(F.col("author").alias("source"), F.col("account").alias("target")).agg(F.count("*").alias("weight"))
 
 
+def _passed_on(links: DataFrame, damping: float) -> DataFrame:
+    """``links`` with ``share``, the part of the source's rank that each passes on, and ``part``, which parts the links of a source with very many."""
+    out = links.groupBy("source").agg(F.sum("weight").alias("out"), F.count("*").alias("n"))
+    part = F.pmod(F.xxhash64("target"), F.expr(f"n div {LINKS_IN_A_ROW} + 1"))
+    return links.join(out, "source").select("source", "target", "weight", (F.col("weight") / F.col("out") * damping).alias("share"), part.alias("part"))
+
+
+def _round(ranks: DataFrame, shares: DataFrame) -> DataFrame:
+    """``ranks`` after one more round: each account's row and what it passes on are added up by account, in one exchange."""
+    once = F.coalesce("first", F.lit(True))
+    own = F.struct("user_id", F.lit(0.0).alias("last"), F.when(once, F.col("total")).otherwise(0.0).alias("total"),
+                   F.when(once, F.col("last")).otherwise(0.0).alias("before"))
+    given = F.transform("links", lambda x: F.struct(x["target"].alias("user_id"), (F.col("last") * x["share"]).alias("last"),
+                                                    F.lit(0.0).alias("total"), F.lit(0.0).alias("before")))
+    rows = F.when(F.col("links").isNull() | (F.col("last") == 0), F.array(own)).otherwise(F.concat(F.array(own), given))
+    return (ranks.join(shares, F.col("user_id") == F.col("source"), "left").select(F.inline(rows)).groupBy("user_id")
+            .agg((F.sum("total") + F.sum("last")).alias("total"), F.sum("last").alias("last"), F.sum("before").alias("before")))
+
+
 def influence_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """PageRank over weighted ``links`` (source, target, weight): user_id, rank and attention, the weight that points to the account.
 
     The rank of accounts that point to nobody goes to all alike, which only scales the result; so it is left out of the
-    rounds and the ranks are scaled to a sum of 1 at the end. What is left to add to a rank after a round lies between
+    rounds and the ranks are scaled to a sum of 1 at the end. Only accounts that both draw and give attention take part in the
+    rounds: the others pass nothing on after the first, and get their ranks from the settled ones at the end.
+
+    What is left to add to a rank after a round lies between
     what the smallest and the largest rate of decline of any account give: all later rounds keep to these rates. The rounds end once that
     leaves no rank open by more than ``tolerance``, relative to the rank.
     """
     spark, folder = links.sparkSession, new_work_dir(links.sparkSession, "influence")
     links.write.parquet(f"{folder}/links")
     links = spark.read.schema("source bigint, target bigint, weight bigint").parquet(f"{folder}/links")
-    out = links.groupBy("source").agg(F.sum("weight").alias("out"))
-    shares = (links.join(out, "source").select("source", "target", (F.col("weight") / F.col("out") * damping).alias("share"))
-              .repartition("source").persist(StorageLevel.MEMORY_AND_DISK))
-    nodes = links.select(F.explode(F.array("source", "target")).alias("user_id")).distinct()
-    ranks = nodes.selectExpr("user_id", "1D as total", "1D as last", "1D as before")
+    _passed_on(links, damping).write.parquet(f"{folder}/shares")
+    passed = spark.read.schema("source bigint, target bigint, weight bigint, share double, part bigint").parquet(f"{folder}/shares")
+    sources = links.select(F.col("source").alias("user_id")).distinct()
+    ranks = (passed.groupBy(F.col("target").alias("user_id")).agg(F.sum("share").alias("last")).join(sources, "user_id", "left_semi")
+             .selectExpr("user_id", "1 + last as total", "last", "1D as before"))
+    ranks.write.parquet(f"{folder}/0")
+    ranks = spark.read.schema(RANKS_DDL).parquet(f"{folder}/0")
+    taking_part = ranks.select("user_id")
+    # Kept as they are joined in every round, so that only ranks are moved.
+    shares = (passed.join(taking_part, F.col("source") == F.col("user_id"), "left_semi").join(taking_part, F.col("target") == F.col("user_id"), "left_semi")
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source")
+              .groupBy("source", "part").agg(F.collect_list(F.struct("target", "share")).alias("links"))
+              .withColumn("first", F.row_number().over(Window.partitionBy("source").orderBy("part")) == 1).drop("part")
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
+        shares.count()
         i = 0
         while True:
             for _ in range(4):  # rounds for each table that is written
-                given = (shares.join(ranks.select(F.col("user_id").alias("source"), "last"), "source")
-                         .groupBy("target").agg(F.sum(F.col("last") * F.col("share")).alias("new")))
-                ranks = ranks.join(given, F.col("user_id") == F.col("target"), "left").select(
-                    "user_id", (F.col("total") + F.coalesce("new", F.lit(0.0))).alias("total"), F.coalesce("new", F.lit(0.0)).alias("last"),
-                    F.col("last").alias("before"))
-            ranks.write.parquet(f"{folder}/{i}")
-            ranks = spark.read.schema(RANKS_DDL).parquet(f"{folder}/{i}")
+                ranks = _round(ranks, shares)
             i += 1
+            ranks.select("user_id", "total", "last", "before").write.parquet(f"{folder}/{i}")
+            ranks = spark.read.schema(RANKS_DDL).parquet(f"{folder}/{i}")
             rate = F.when(F.col("before") > 0, F.col("last") / F.col("before"))
             low, high, left, relative = ranks.agg(F.min(rate), F.max(rate), F.sum("last"), F.max(F.col("last") / F.col("total"))).first()
             if not left:
@@ -119,8 +149,11 @@ def influence_rank(links: DataFrame, damping: float = DAMPING, tolerance: float
                     break
     finally:
         shares.unpersist()
-    final = ranks.select("user_id", (F.col("total") + F.col("last") * factor).alias("rank"))
+    settled = ranks.select(F.col("user_id").alias("source"), (F.col("total") + F.col("last") * factor).alias("rank"))
+    drawn = (passed.join(settled, "source", "left").groupBy(F.col("target").alias("user_id"))
+             .agg((F.sum(F.coalesce("rank", F.lit(1.0)) * F.col("share")) + 1).alias("rank"), F.sum("weight").alias("attention")))
+    drawn.unionByName(sources.selectExpr("user_id", "1D as rank", "0L as attention")).groupBy("user_id").agg(
+        F.max("rank").alias("rank"), F.max("attention").alias("attention")).write.parquet(f"{folder}/ranks")
+    final = spark.read.schema("user_id bigint, rank double, attention bigint").parquet(f"{folder}/ranks")
     whole = final.agg(F.sum("rank")).first()[0]
-    drawn = links.groupBy(F.col("target").alias("user_id")).agg(F.sum("weight").alias("attention"))
-    return final.join(drawn, "user_id", "left").select("user_id", (F.col("rank") / (whole or 1.0)).alias("rank"),
-                                                       F.coalesce("attention", F.lit(0)).cast("bigint").alias("attention"))
+    return final.select("user_id", (F.col("rank") / (whole or 1.0)).alias("rank"), "attention")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from feedlens.operators.influence import account_impact, attention, audience_overlap, influence_rank
-from feedlens.operators import profiles
+from feedlens.operators import influence, profiles
 from feedlens.operators.profiles import profile_history
 from feedlens.operators.terms import account_terms, trending_terms
 from feedlens.operators.threads import reply_threads
@@ -107,6 +107,17 @@ def test_ranks_solve_the_equation(spark, name):
     assert all(got[x]["attention"] == drawn[x] for x in got)
 
 
+def test_only_accounts_that_draw_and_give_attention_take_part_in_rounds(spark, tmp_path, monkeypatch):
+    """A circle of three accounts, with 40 that only point to it and 40 that it only points to; links are kept three to a row or so."""
+    monkeypatch.setattr(influence, "new_work_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(influence, "LINKS_IN_A_ROW", 3)
+    links = {(i, (i + 1) % 3): 1 for i in range(3)} | {(100 + i, i % 3): 1 + i for i in range(40)} | {(i % 3, 200 + i): 1 + i % 4 for i in range(40)}
+    rows = spark.createDataFrame([(a, b, w) for (a, b), w in links.items()], "source bigint, target bigint, weight bigint")
+    got = {r["user_id"]: r["rank"] for r in influence_rank(rows).collect()}
+    assert got == pytest.approx(solved(links), rel=1e-6)
+    assert {r["user_id"] for r in spark.read.parquet(f"{tmp_path}/1").collect()} == {0, 1, 2}
+
+
 def test_a_post_points_to_an_account_once(spark):
     """Post 2 retweets, answers and twice mentions account 1; post 3 is by account 1 itself; post 4 retweets an unknown status."""
     posts = spark.createDataFrame([post(1, 1), post(2, 2, to=1, retweet=1), post(3, 1, to=1, retweet=1), post(4, 2, retweet=99)], POSTS)
