@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import jobs
-from feedlens.llm.bpe import BATCH_ROWS, encoding
+from feedlens.llm.bpe import BATCH_ROWS, round_trip
 from feedlens.llm.exact_dedup import drop_duplicates
 from feedlens.llm.near_dedup import link_similar
 from feedlens.llm.severity import grade_texts, train
@@ -58,11 +58,11 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its very text. Null texts have no tokens."""
-    encode, decode = encoding(spark, jobs.tokenizer("byte_bpe_50k.tiktoken"))
+    code = round_trip(spark, jobs.tokenizer("byte_bpe_50k.tiktoken"))
     texts = small_tasks(docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")))
-    coded = texts.withColumn("code", encode("text"))
+    coded = texts.withColumn("code", code("text"))
     return coded.select("doc_id", "source", F.size("code.ids").alias("n_tokens"), F.col("code.ids").alias("token_ids"),
-                        (decode("code.ids", "code.offsets") == F.col("text").cast("binary")).alias("decodes"))
+                        (F.col("code.decoded") == F.col("text").cast("binary")).alias("decodes"))
 
 
 STAGES = [

@@ -86,3 +86,18 @@ def encoding(spark: SparkSession, ranks_path: str) -> tuple[Callable[..., Column
         return texts
 
     return encode, decode
+
+
+def round_trip(spark: SparkSession, ranks_path: str) -> Callable[..., Column]:
+    """``code(text)``: a struct of each text's token ids and the bytes that they decode to, by the two functions of ``encoding``.
+
+    One worker does both. As two expressions they take two workers for each task, which live on with their memory.
+    """
+    encode, decode = (f.func for f in encoding(spark, ranks_path))
+
+    @arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def code(text: pa.Array) -> pa.Array:
+        ids, offsets = encode(text).flatten()
+        return pa.StructArray.from_arrays([ids, decode(ids, offsets)], ["ids", "decoded"])
+
+    return code

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.bpe import encoding
+from feedlens.llm.bpe import round_trip
 from feedlens.llm.exact_dedup import mark_duplicates
 from feedlens.llm.language_model import score_texts
 from feedlens.llm.line_rules import check_lines
@@ -56,12 +56,12 @@ def token_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's BPE token ids, and of the bytes that they decode to."""
-    encode, decode = encoding(spark, tokenizer("byte_bpe_50k.tiktoken"))
-    coded = small_tasks(documents(spark, folder).select("doc_id", "text")).select("doc_id", encode("text").alias("code"))
+    code = round_trip(spark, tokenizer("byte_bpe_50k.tiktoken"))
+    coded = small_tasks(documents(spark, folder).select("doc_id", "text")).select("doc_id", code("text").alias("code"))
     return coded.select(
         "doc_id", F.size("code.ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("code.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode("code.ids", "code.offsets"), 256).alias("decoded_sha256"))
+        F.sha2("code.decoded", 256).alias("decoded_sha256"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

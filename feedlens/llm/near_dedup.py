@@ -22,6 +22,7 @@ from feedlens.llm.components import components
 from feedlens.llm.shingle_sets import digests, intersections, shingle_sets, signatures, sketches
 from feedlens.llm.shuffles import free_shuffles
 from feedlens.llm.slots import bits, slot_of, with_flag
+from feedlens.llm.words import release_memory
 from feedlens.session import new_work_dir
 
 SIGNED_DDL = "signature bigint, salt int, doc bigint, leader bigint, leads boolean"
@@ -51,29 +52,35 @@ def _portions(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
                 parts, size = [], 0
     if size:
         yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+        parts.clear()
 
 
 def _signed(words: int, percent: int):
     """Rows of (signature, document). Of documents that share a signature in one portion, only the lowest has
     salt 0, which goes on to meet those of other portions; so no signature gathers all its documents in one task."""
 
+    def rows(signature: np.ndarray, doc: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort((doc, signature))
+        new = np.append(True, np.diff(signature[order]) != 0)[:len(doc)]
+        at = np.flatnonzero(new)
+        shared = np.diff(np.append(at, len(doc)))
+        # Back in the order of documents, in which the rows compress better.
+        leader, leads, first = np.empty_like(doc), np.zeros(len(doc), bool), np.zeros(len(doc), bool)
+        leader[order] = np.repeat(doc[order][at], shared)
+        leads[order[at]] = shared > 1
+        first[order[at]] = True
+        salt = np.where(first, 0, 1 + doc % SALTS).astype(np.int32)
+        for a in range(0, len(doc), 100_000):
+            b = slice(a, a + 100_000)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(signature[b].view(np.int64)), pa.array(salt[b]), pa.array(doc[b]), pa.array(leader[b], mask=first[b]), pa.array(leads[b])],
+                ["signature", "salt", "doc", "leader", "leads"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for signature, doc in _portions(batches, words, percent):
-            order = np.lexsort((doc, signature))
-            new = np.append(True, np.diff(signature[order]) != 0)[:len(doc)]
-            at = np.flatnonzero(new)
-            shared = np.diff(np.append(at, len(doc)))
-            # Back in the order of documents, in which the rows compress better.
-            leader, leads, first = np.empty_like(doc), np.zeros(len(doc), bool), np.zeros(len(doc), bool)
-            leader[order] = np.repeat(doc[order][at], shared)
-            leads[order[at]] = shared > 1
-            first[order[at]] = True
-            salt = np.where(first, 0, 1 + doc % SALTS).astype(np.int32)
-            for a in range(0, len(doc), 100_000):
-                b = slice(a, a + 100_000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signature[b].view(np.int64)), pa.array(salt[b]), pa.array(doc[b]), pa.array(leader[b], mask=first[b]), pa.array(leads[b])],
-                    ["signature", "salt", "doc", "leader", "leads"])
+        for portion in _portions(batches, words, percent):
+            yield from rows(*portion)
+            del portion
+            release_memory()
 
     return run
 
@@ -88,6 +95,7 @@ def _features(words: int):
                      for bits, first in (sketches(sets), sketches(sets, SHORT_BITS))]
             for part, column in zip(parts, [pa.array(np.diff(sets.first)), pa.array(digests(sets)), *lists], strict=True):
                 part.append(column)
+        release_memory()
         return pa.StructArray.from_arrays([pa.concat_arrays(p) for p in parts], ["n", "digest", "sketch", "short"])
 
     return features
@@ -138,6 +146,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, features: DataFrame, words: int
                     both = intersections(part, b)
                     union = np.diff(first) + np.diff(b.first) - both
                     out.append((100 * both >= percent * union) & (both > 0))
+        release_memory()
         return pa.array(np.concatenate(out))
 
     sized = F.struct("doc", "n", "digest", "sketch")

@@ -18,6 +18,7 @@ from pyspark.sql.functions import arrow_udf
 from feedlens.llm.columns import with_others
 from feedlens.llm.words import groups, release_memory, split_words
 from feedlens.llm.words_in import Wanted
+from feedlens.session import new_work_dir
 
 MOST_LABELLED = 20_000
 # How much likelier, as a logarithm, the grades of a word's documents must be under its own rate.
@@ -67,11 +68,16 @@ def train(docs: DataFrame, grades: DataFrame, doc_id: str = "doc_id", text: str
     def distinct_words(texts: pa.Array) -> pa.Array:
         out = [np.unique(h).view(np.int64) for _, g in groups(texts)
                for w in [split_words(g, lower=True)] for h in np.split(w.hashes, w.first[1:-1])]
+        release_memory()
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, out)]).astype(np.int32), np.concatenate([np.zeros(0, int), *out]))
 
     docs = docs.select(doc_id, text)
     sample = docs.join(F.broadcast(chosen), docs[doc_id] == F.col("_id")).where(F.col(text).isNotNull())
+    # Written, so that the texts are read once, and by one worker for each task: the filter that Spark puts before explode would take another.
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "severity")
     bags = sample.select("_id", "_grade", distinct_words(bare(text)).alias("words"))
+    bags.write.parquet(folder)
+    bags = spark.read.schema(bags.schema).parquet(folder)
     grade_of = {r._id: r._grade for r in bags.select("_id", "_grade").distinct().collect()}
     ids = {i: n for n, i in enumerate(grade_of)}
     values = np.array(list(grade_of.values()), int)

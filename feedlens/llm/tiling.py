@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.words import groups, mix, shingles, split_words
+from feedlens.llm.words import groups, mix, release_memory, shingles, split_words
 from feedlens.llm.words_in import Wanted
 
 SHORTEST = 5
@@ -124,6 +124,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: float = 0.6
             find = _overlaps(np.split(words.hashes, words.first[1:-1]) if texts else [], ids, least)
             for batch in batches:
                 found = list(zip(*find(batch.column(0), batch.column(1)), strict=True)) or [()] * 5
+                release_memory()
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(found, kinds, strict=True)],
                                                  ["doc_id", "item_id", "n_words", "n_covered", "coverage"])

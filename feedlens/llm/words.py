@@ -7,6 +7,7 @@ character belongs to a word. Null texts have no words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,9 +32,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
 def release_memory() -> None:
-    """Give back what Arrow has no more use for. A worker outlives its task, and would keep it from all others on the machine."""
+    """Give back what Arrow and numpy have no more use for. A worker outlives its task, and would keep it from all others on the machine.
+
+    numpy's arrays come from the C library, which keeps many megabytes of freed ones; glibc can be told not to.
+    """
     pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 _BYTE_VALUE = mix(np.arange(256))

@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import resource
 import zlib
 from collections import defaultdict
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from feedlens.llm import jobs, language_model, near_dedup, shuffles, substring_dedup, vocab
+from feedlens.llm import jobs, language_model, near_dedup, severity, shuffles, substring_dedup, vocab
 from feedlens.llm.bpe import encoding
 from feedlens.llm.components import components
 from feedlens.llm.exact_dedup import drop_duplicates, mark_duplicates
@@ -30,6 +31,7 @@ from feedlens.llm.substring_dedup import remove_repeats
 from feedlens.llm.tiling import benchmark_overlaps, tiles
 from feedlens.llm.token_counts import count_tokens
 from feedlens.llm.token_files import read_documents, write_tokens
+from feedlens.llm.words import release_memory
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 DDL = "doc_id bigint, text string, kept string, _digest int"
@@ -105,6 +107,35 @@ def test_encoding_keeps_no_unused_memory(spark):
     assert len(given) == 1 and given[0] - before < 2 * coded.nbytes
 
 
+def test_bpe_jobs_take_one_worker_for_each_task(spark, docs, tmp_path):
+    docs.select("doc_id", "text", F.lit("web").alias("source")).write.parquet(f"{tmp_path}/documents.parquet")
+    given = jobs.documents(spark, str(tmp_path))
+    for coded in (jobs.bpe_round_trip(spark, str(tmp_path)), corpus_pipeline.encode_texts(spark, given, str(tmp_path))):
+        assert coded._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_severity_reads_labelled_texts_once(spark, tmp_path, monkeypatch):
+    """Only the jobs that follow the written words look at them again. The texts are made up."""
+    monkeypatch.setattr(severity, "new_work_dir", lambda *_: f"{tmp_path}/words")
+    docs = spark.createDataFrame([(i, "awful words" if i % 2 else "kind words") for i in range(60)], "doc_id bigint, text string")
+    model = train(docs, docs.selectExpr("doc_id", "doc_id % 2 as grade").where("doc_id < 50"))
+    assert spark.read.parquet(f"{tmp_path}/words").count() == 50 and len(model.words) == 2
+
+
+def test_workers_give_back_the_memory_of_freed_arrays():
+    def held() -> int:
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * resource.getpagesize()
+
+    before, kept = held(), []
+    for _ in range(20):
+        arrays = [np.ones(n) for n in (100_000, 1_000_000, 3_000_000, 2_000_000, 10_000) * 2]
+        kept.append(np.ones(3_000))
+        del arrays
+    release_memory()
+    assert held() - before < 40 << 20
+
+
 def test_kept_pieces_give_the_library_ids(monkeypatch):
     monkeypatch.setattr(vocab, "CACHED_PIECES", 100_000)
     rnd = random.Random(5)
